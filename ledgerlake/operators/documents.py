@@ -361,3 +361,15 @@ def snapshot_rejects(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     quarantine = tagged.filter("not_json").select("collection", "raw")
     return result, quarantine
+
+
+def invoice_changes(lines: DataFrame) -> DataFrame:
+    """Every invoice document, deleted ones included, as change records keyed by account."""
+    d = documents(lines, "invoices", ["AccountId", "CreatedTime", "TotalAmount", "IsDeleted"])
+    return d.select(
+        F.col("_id").alias("id"),
+        F.lower(X.string("AccountId")).alias("account_id"),
+        X.bounded(X.timestamp("CreatedTime")).alias("modified"),
+        F.coalesce(X.boolean("IsDeleted"), F.lit(False)).alias("deleted"),
+        X.number("TotalAmount").alias("total_amount"),
+    )

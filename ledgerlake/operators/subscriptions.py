@@ -36,8 +36,11 @@ def _param_text(key: str) -> F.Column:
     return F.coalesce(v["string_value"], v["int_value"].cast("string"))
 
 
-def normalize_billing_events(events: DataFrame, month_days: int = 31) -> DataFrame:
-    """Lifecycle events with their parameters lifted to typed columns; repeated rows are kept."""
+def normalize_billing_events(events: DataFrame, month_days: int = 31, extra_params: dict | None = None) -> DataFrame:
+    """Lifecycle events with their parameters lifted to typed columns; repeated rows are kept.
+
+    ``extra_params`` maps further output columns to parameter keys, read as text.
+    """
     ev = events.filter(F.col("event_name").isin(LIFECYCLE_EVENTS))
     out = ev.select(
         "app_name",
@@ -58,6 +61,7 @@ def normalize_billing_events(events: DataFrame, month_days: int = 31) -> DataFra
         _param_text("offer_metadata.trial_price").alias("trial_price_cents"),
         _param_text("promotional_offer_id").alias("coupon_id"),
         _param_text("customer_id").alias("customer_id"),
+        *[_param_text(k).alias(n) for n, k in (extra_params or {}).items()],
     ).filter(F.col("account_id").isNotNull() & F.col("original_transaction_id").isNotNull())
     cols = out.columns
     out = out.withColumn("duration_days", duration_days("duration_text", month_days))

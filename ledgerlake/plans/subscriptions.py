@@ -62,7 +62,7 @@ def sku_catalog_merge(spark: SparkSession, root: str) -> DataFrame:
     path = store.table_path(spark, warehouse_dir(spark, root), "sku_catalog")
     target = store.read_current(spark, path)
     merged = S.merge_sku_catalog(target, S.sku_catalog(b.norm), b.as_of)
-    if target is not None and merged.exceptAll(target).isEmpty() and target.exceptAll(merged).isEmpty():
+    if target is not None and store.same_rows(merged, target):
         return target
     table, _ = store.replace_table(merged, path)
     return table

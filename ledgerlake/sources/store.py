@@ -125,12 +125,25 @@ def upsert(
     if order_by:
         stale = updates.alias("u").join(current.alias("c"), key).filter(F.col(f"u.{order_by}") < F.col(f"c.{order_by}"))
         updates = updates.join(stale.select(*[F.col(f"u.{k}").alias(k) for k in key]), key, "left_anti")
-    changed = updates.exceptAll(current)
+    hashed = current.select(*key, row_hash(current).alias("_h"))
+    changed = updates.withColumn("_h", row_hash(updates)).join(hashed, [*key, "_h"], "left_anti").drop("_h")
     if changed.isEmpty():
         return current, False
     merged = current.join(changed.select(*key), key, "left_anti").unionByName(changed)
     return replace_table(merged, table_path, tag)
 
 
+def row_hash(df: DataFrame) -> F.Column:
+    """SHA-256 of a row's JSON form; equal rows hash equally, NULL fields included by name."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two frames hold the same multiset of rows (by row hash)."""
+    ha = a.select(row_hash(a).alias("h")).groupBy("h").count()
+    hb = b.select(row_hash(b).alias("h")).groupBy("h").count()
+    return ha.join(hb, ["h", "count"], "full_outer").join(ha.join(hb, ["h", "count"]), ["h", "count"], "left_anti").isEmpty()
+
+
 def table_path(spark: SparkSession, base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
