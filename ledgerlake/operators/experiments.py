@@ -106,7 +106,7 @@ def state_funnel(payouts: DataFrame, as_of: str, young_days: int = 14) -> DataFr
     counts = p.groupBy("cohort", "stage").agg(F.count(F.lit(1)).alias("accounts"))
     grid = sizes.select("cohort", F.explode(F.array(*[F.lit(s) for s in STAGES])).alias("stage"))
     j = grid.join(counts, ["cohort", "stage"], "left").join(sizes, "cohort")
-    start = F.try_to_date(F.concat(F.col("cohort"), F.lit("-01")), F.lit("yyyy-MM-dd"))
+    start = F.try_to_date(F.concat(F.col("cohort"), F.lit("-01")), "yyyy-MM-dd")
     lo = F.to_date(F.timestamp_add("DAY", F.lit(-young_days), ts(as_of)))
     hi = F.to_date(ts(as_of))
     young = (F.col("cohort") != "all") & (F.last_day(start) >= lo) & (start < hi)
