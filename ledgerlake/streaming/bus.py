@@ -95,3 +95,47 @@ def route_totals(routed: DataFrame) -> DataFrame:
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("total_value"),
         F.max("occurred_at").alias("last_occurred_at"),
     )
+
+
+def run_event_stream(
+    source: DataFrame,
+    events_path: str,
+    quarantine_path: str,
+    counts_path: str,
+    checkpoint: str,
+    watermark: str = "3 days",
+):
+    """Start the bus stream: typed events appended once per ``message_id``, unreadable payloads to
+    a quarantine table, and per-batch counts per event type as a side output.
+
+    Redeliveries are removed by state (``dropDuplicatesWithinWatermark`` on ``message_id``) and,
+    for copies older than the watermark, by an anti-join against the events already written, so a
+    replayed micro-batch adds nothing. Counts are written to their batch's partition with dynamic
+    overwrite, so a replayed batch replaces its own counts. Returns the started query.
+    """
+    parsed = parse_envelopes(source).withWatermark("publish_time", watermark)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        good = batch.filter("readable").dropDuplicates(["message_id"]).select(*EVENT_COLUMNS)
+        try:
+            seen = spark.read.parquet(events_path).select("message_id")
+            good = good.join(seen, "message_id", "left_anti")
+        except Exception as exc:
+            # Before the first batch the events table does not exist yet.
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+        good.write.mode("append").parquet(events_path)
+        batch.filter(~F.col("readable")).select("message_id", "publish_time", "data", F.lit(batch_id).alias("batch_id")).write.mode(
+            "append"
+        ).parquet(quarantine_path)
+        counts = good.groupBy("event_type").agg(F.count(F.lit(1)).alias("events")).withColumn("batch_id", F.lit(batch_id))
+        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(counts_path)
+
+    deduped = parsed.dropDuplicatesWithinWatermark(["message_id"])
+    return deduped.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def running_counts(spark, counts_path: str) -> DataFrame:
+    """Running count per event type over all processed batches."""
+    return spark.read.parquet(counts_path).groupBy("event_type").agg(F.sum("events").alias("events"))
