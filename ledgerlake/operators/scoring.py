@@ -362,3 +362,55 @@ def top_items_by_segment(items: DataFrame, dimension: DataFrame, k: int = 10) ->
     g = j.groupBy("industry", "name").agg(F.count(F.lit(1)).alias("line_count"), F.count_distinct("account_id").alias("accounts"))
     r = g.withColumn("rank", F.row_number().over(Window.partitionBy("industry").orderBy(F.col("line_count").desc(), "name")).cast("int"))
     return r.filter(F.col("rank") <= k).select("industry", "rank", "name", "line_count", "accounts")
+
+
+def tune_rule(labels: DataFrame, metrics: DataFrame, step: int = 5, folds: int = 5, penalty: float = 0.05, top: int = 20) -> DataFrame:
+    """Rank alternative weight sets by cross-validated tier macro-F1 against gold labels.
+
+    Candidates vary each of the eight signal weights by -step, 0 or +step hundredths (3^8 sets).
+    Labelled accounts are first reduced to counts per (signal pattern, industry bonus, gold tier,
+    fold); every candidate is then scored against those patterns with plain aggregates, so the
+    work is candidates x patterns, not candidates x accounts. The objective is the mean fold
+    macro-F1 minus ``penalty`` times the squared distance (in points) from the baseline.
+    """
+    names = list(WEIGHTS)
+    base = [WEIGHTS[n] for n in names]
+    gold_raw = labels.filter(F.col("source") == "gold").dropDuplicates(["account_id", "source"]).select(
+        F.lower("account_id").alias("account_id"), "industry", *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in FLAGS]
+    )
+    gold = resolve_conflict(gold_raw, metrics).withColumn("_h", score_hundredths()).select("account_id", tier_of(F.col("_h")).alias("gold_tier"))
+    pred = resolve_conflict(evidence(labels, "run_a"), metrics)
+    sig = pred.join(gold, "account_id").select(
+        "account_id", "gold_tier",
+        *[F.coalesce(F.col(n), F.lit(False)).cast("int").alias(n) for n in names],
+        F.when(F.col("industry").isin(FSM_INDUSTRIES), F.lit(INDUSTRY_BONUS)).otherwise(F.lit(0)).alias("bonus"),
+        F.pmod(F.crc32(F.col("account_id")), F.lit(folds)).alias("fold"),
+    )
+    patterns = sig.groupBy("gold_tier", "fold", "bonus", *names).agg(F.count(F.lit(1)).alias("n"))
+    n_cand = 3 ** len(names)
+    cand = patterns.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_cand - 1))).alias("cand"))
+    weights = [F.lit(b) + F.lit(step) * (F.floor(F.col("cand") / (3 ** k)) % 3 - 1) for k, b in enumerate(base)]
+    score = F.lit(0)
+    for n, w in zip(names, weights):
+        score = score + F.col(n) * w
+    score = F.least(score + F.col("bonus"), F.lit(100))
+    cand = cand.withColumn("pred_tier", tier_of(score))
+    tiers = ["none", "weak", "strong"]
+    per_fold = cand.groupBy("cand", "fold").agg(
+        *[F.sum(F.when((F.col("gold_tier") == t) & (F.col("pred_tier") == t), F.col("n")).otherwise(0)).alias(f"tp_{t}") for t in tiers],
+        *[F.sum(F.when((F.col("gold_tier") != t) & (F.col("pred_tier") == t), F.col("n")).otherwise(0)).alias(f"fp_{t}") for t in tiers],
+        *[F.sum(F.when((F.col("gold_tier") == t) & (F.col("pred_tier") != t), F.col("n")).otherwise(0)).alias(f"fn_{t}") for t in tiers],
+    )
+    present = [F.col(f"tp_{t}") + F.col(f"fn_{t}") > 0 for t in tiers]
+    f1 = [F.try_divide(2.0 * F.col(f"tp_{t}"), 2 * F.col(f"tp_{t}") + F.col(f"fp_{t}") + F.col(f"fn_{t}")) for t in tiers]
+    num = sum((F.when(p, F.coalesce(f, F.lit(0.0))).otherwise(0.0) for p, f in zip(present, f1)), F.lit(0.0))
+    den = sum((F.when(p, 1).otherwise(0) for p in present), F.lit(0))
+    per_fold = per_fold.withColumn("macro_f1", F.try_divide(num, den))
+    per_cand = per_fold.filter(F.col("macro_f1").isNotNull()).groupBy("cand").agg(F.avg("macro_f1").alias("mean_macro_f1"))
+    dist = sum(((F.lit(step) * (F.floor(F.col("cand") / (3 ** k)) % 3 - 1)) / 100.0) ** 2 for k in range(len(names)))
+    w_arr = F.array(*[(w / 100.0).cast("double") for w in weights])
+    ranked = per_cand.select("cand", "mean_macro_f1", (F.col("mean_macro_f1") - F.lit(penalty) * dist).alias("objective"), w_arr.alias("weights"))
+    top_rows = ranked.orderBy(F.col("objective").desc(), F.col("weights")).limit(top)
+    return top_rows.withColumn("rank", F.row_number().over(Window.orderBy(F.col("objective").desc(), F.col("weights"))).cast("int")).select(
+        "rank", "weights", "mean_macro_f1", "objective"
+    )

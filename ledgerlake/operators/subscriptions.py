@@ -8,7 +8,7 @@ in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.durations import duration_days
@@ -231,16 +231,20 @@ SUBSCRIPTION_COLUMNS = [
 ]
 
 
-def subscription_status(subs: DataFrame, skus: DataFrame, tiers: DataFrame, as_of: str, default_trial_days: int = 7) -> DataFrame:
+def subscription_status(
+    subs: DataFrame, skus: DataFrame, tiers: DataFrame, as_of: str | None, default_trial_days: int = 7, as_of_col: str | None = None
+) -> DataFrame:
     """Expiry, status and tier of resolved subscriptions at ``as_of``.
 
     Base expiry is the last payment plus the length, else trial start plus the catalogue's trial
     days (0 or unknown means ``default_trial_days``). A refund, then an expiry event, overrides
     it. Status order: refunded, expired, trial, active. The catalogue and tier tables are small
-    (one row per product) and broadcast.
+    (one row per product) and broadcast. With ``as_of_col`` each row is evaluated at its own
+    instant and the catalogue is matched on that column too (one catalogue state per instant).
     """
-    sku = skus.select("app_name", "product_id", "trial_days")
-    j = subs.join(F.broadcast(sku), ["app_name", "product_id"], "left").join(
+    sku_keys = ["app_name", "product_id"] + ([as_of_col] if as_of_col else [])
+    sku = skus.select(*sku_keys, "trial_days")
+    j = subs.join(F.broadcast(sku), sku_keys, "left").join(
         F.broadcast(tiers.select("app_name", "product_id", "tier")), ["app_name", "product_id"], "left"
     )
     trial_days = F.coalesce(F.when(F.col("trial_days") > 0, F.col("trial_days")), F.lit(default_trial_days))
@@ -248,7 +252,7 @@ def subscription_status(subs: DataFrame, skus: DataFrame, tiers: DataFrame, as_o
         F.timestamp_add("DAY", F.col("sub_length_days"), F.col("last_paid_at")),
         F.timestamp_add("DAY", trial_days, F.col("trial_started_at")),
     )
-    now = ts(as_of)
+    now = F.col(as_of_col) if as_of_col else ts(as_of)
     j = j.withColumn("_base", base)
     status = (
         F.when(F.col("refunded_at").isNotNull(), "refunded")
@@ -268,7 +272,76 @@ def subscription_status(subs: DataFrame, skus: DataFrame, tiers: DataFrame, as_o
             "tier": tier,
         }
     )
-    return out.select(*SUBSCRIPTION_COLUMNS)
+    return out.select(*SUBSCRIPTION_COLUMNS, *([as_of_col] if as_of_col else []))
+
+
+def daily_subscription_states(norm: DataFrame, resolve, tiers: DataFrame, start: str, end: str, default_trial_days: int = 7) -> DataFrame:
+    """The subscriptions table as of each day ``d`` in ``[start, end]`` over the events before ``d``,
+    for all days in one job.
+
+    Each event falls in the first day after it (earlier events in ``start``); the fold's parts are
+    aggregated per (subscription, day) and combined cumulatively over days with running windows,
+    which gives for every day exactly the fold over the events before it. ``resolve`` maps the
+    distinct subscription keys to their resolved identities once, outside the day grid.
+    """
+    d0, d1 = F.lit(start).cast("date"), F.lit(end).cast("date")
+    day = F.greatest(d0, F.date_add(F.to_date("event_time"), 1))
+    ev = norm.withColumn("day", day).filter(F.col("day") <= d1)
+    name = F.col("event_name")
+    paid, trial = name == "subscription_paid", name == "trial_started"
+    t = F.col("event_time")
+
+    def latest(cond, value):
+        return F.max(F.when(cond & F.col(value).isNotNull(), F.struct(t.alias("t"), F.col(value).alias("v"))))
+
+    parts = ev.groupBy(*SUB_KEY, "day").agg(
+        latest(paid, "product_id").alias("paid_product"),
+        latest(trial, "product_id").alias("trial_product"),
+        *[latest(F.lit(True), c).alias(c) for c in ["store_country", "firebase_id", "appsflyer_id", "idfa"]],
+        F.max(F.when(name == "renew_state_changed", F.struct(t.alias("t"), F.col("renew_enabled").alias("v")))).alias("renew"),
+        F.max("duration_days").alias("sub_length_days"),
+        F.min(F.when(paid | trial, t)).alias("started_at"),
+        F.min(F.when(trial, t)).alias("trial_started_at"),
+        F.max(F.when(paid, t)).alias("last_paid_at"),
+        F.max(F.when(name == "subscription_expired", t)).alias("expired_at"),
+        F.max(F.when(name == "subscription_cancelled", t)).alias("refunded_at"),
+        F.max(t).alias("last_event_at"),
+        F.count_if(paid).alias("paid_count"),
+    )
+    first = parts.groupBy(*SUB_KEY).agg(F.min("day").alias("first_day"))
+    grid = first.select(*SUB_KEY, F.explode(F.sequence("first_day", d1)).alias("day"))
+    g = grid.join(parts, [*SUB_KEY, "day"], "left")
+    w = Window.partitionBy(*SUB_KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    maxes = ["paid_product", "trial_product", "store_country", "firebase_id", "appsflyer_id", "idfa", "renew", "sub_length_days", "last_paid_at", "expired_at", "refunded_at", "last_event_at"]
+    mins = ["started_at", "trial_started_at"]
+    g = g.select(
+        *SUB_KEY, "day",
+        *[F.max(c).over(w).alias(c) for c in maxes],
+        *[F.min(c).over(w).alias(c) for c in mins],
+        F.coalesce(F.sum("paid_count").over(w), F.lit(0)).cast("bigint").alias("paid_count"),
+    )
+    rolled = g.select(
+        *SUB_KEY, "day",
+        F.coalesce(F.col("paid_product.v"), F.col("trial_product.v")).alias("product_id"),
+        *[F.col(f"{c}.v").alias(c) for c in ["store_country", "firebase_id", "appsflyer_id", "idfa"]],
+        F.when(F.col("renew").isNotNull(), F.col("renew.v") == 1).alias("auto_renew_enabled"),
+        "sub_length_days", "started_at", "trial_started_at", "last_paid_at", "expired_at", "refunded_at", "last_event_at", "paid_count",
+    )
+    identities = resolve(first.select(*SUB_KEY))
+    rolled = rolled.join(identities, SUB_KEY, "left")
+    cat = ev.filter(paid | trial).filter(F.col("product_id").isNotNull()).groupBy("app_name", "product_id", "day").agg(
+        F.max(duration_days("trial_duration")).alias("td")
+    )
+    cat_first = cat.groupBy("app_name", "product_id").agg(F.min("day").alias("first_day"))
+    cat_grid = cat_first.select("app_name", "product_id", F.explode(F.sequence("first_day", d1)).alias("day")).join(
+        cat, ["app_name", "product_id", "day"], "left"
+    )
+    cw = Window.partitionBy("app_name", "product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    skus = cat_grid.select("app_name", "product_id", "day", F.coalesce(F.max("td").over(cw), F.lit(0)).cast("bigint").alias("trial_days"))
+    rolled = rolled.withColumn("as_of_ts", F.to_timestamp("day"))
+    skus = skus.withColumn("as_of_ts", F.to_timestamp("day")).drop("day")
+    out = subscription_status(rolled, skus, tiers, None, default_trial_days, as_of_col="as_of_ts")
+    return out.withColumn("day", F.to_date("as_of_ts")).drop("as_of_ts")
 
 
 def apply_grants(grants: DataFrame, as_of: str) -> DataFrame:

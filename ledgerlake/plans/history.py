@@ -33,16 +33,37 @@ def apply_day(spark: SparkSession, path: str, snapshot: DataFrame, key: list[str
 
 def subscription_periods(spark: SparkSession, root: str, start: str = "2024-06-01", end: str = "2024-07-01") -> DataFrame:
     """Backfill subscription periods: for each day d, the subscriptions table as of d over the events
-    before d, applied in day order."""
+    before d, applied in day order with one write per day.
+
+    The daily states are computed for all days in one job and checkpointed; the loop then applies
+    each day's state to the stored history. Days already applied are skipped, so a rerun is a
+    no-op and a restart resumes after the last applied day.
+    """
+    from ledgerlake.operators import subscriptions as S
+    from ledgerlake.session import shared_dir
+
+    shared_dir(spark)
     i = Inputs(spark, root)
     path = store.table_path(spark, warehouse_dir(spark, root), "subscription_periods")
+    cur = store.current_version(spark, path)
+    if cur is not None and cur.tag >= end:
+        return store.read_current(spark, path).select(*SUB_KEY, *SUB_TRACKED, *H.PERIOD_COLUMNS)
+    b = Billing(i)
+    g = b.graph
+    norm = b.norm
+
+    def resolve(keys):
+        r = S.resolve_subscribers(keys, i.identifiers, g.owned, g.links, g.canonical)
+        return r.select(*SUB_KEY, "tenant_account_id", "resolved_via", "platform_user_id", "master_user_id")
+
+    states = S.daily_subscription_states(norm, resolve, b.tiers, start, end).select("day", *SUB_KEY, *SUB_TRACKED).checkpoint(eager=True)
     d = dt.date.fromisoformat(start)
     last = dt.date.fromisoformat(end)
     table = store.read_current(spark, path)
     while d <= last:
         day = d.isoformat()
-        b = Billing(i, as_of=f"{day} 00:00:00", events_before_as_of=True)
-        table = apply_day(spark, path, b.subscriptions(), SUB_KEY, SUB_TRACKED, day)
+        snap = states.filter(states["day"] == dt.date.fromisoformat(day)).drop("day")
+        table = apply_day(spark, path, snap, SUB_KEY, SUB_TRACKED, day)
         d += dt.timedelta(days=1)
     return table.select(*SUB_KEY, *SUB_TRACKED, *H.PERIOD_COLUMNS)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import metrics as M
 from ledgerlake.operators import scoring as SC
+from ledgerlake.operators.privacy import redact_notes as redact
 from ledgerlake.plans.accounts import metrics_frame
 from ledgerlake.plans.context import AS_OF, Inputs
 
@@ -21,6 +22,16 @@ def _scored(spark: SparkSession, root: str):
     return i, metrics, scored
 
 
+def tune_fit_weights(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return SC.tune_rule(i.table("fit_labels"), metrics_frame(spark, root))
+
+
+def redact_notes(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return redact(i.invoices, i.clients)
+
+
 def fit_scores(spark: SparkSession, root: str) -> DataFrame:
     _, _, scored = _scored(spark, root)
     return scored.select("account_id", "industry", "complex_multi_line_jobs", "contract_based_billing", "score", "tier")
