@@ -153,3 +153,52 @@ def invite_attempt_outcomes(spark: SparkSession, root: str) -> DataFrame:
 def event_routing_stream(spark: SparkSession, root: str) -> DataFrame:
     """Batch form of the routing stream: per destination and user, routed count, value and latest time."""
     return route_totals(route_events(bus_events(Inputs(spark, root).table("bus_messages"))))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) for the flags of
+# document e-mails sent when the account already had its 24-hour quota of successful sends.
+EMAIL_QUOTA_FLAGS_SQL = """
+SELECT s.send_id, s.account_id, s.sent_at, s.platform,
+       (SELECT count(*) FROM email_sends p
+         WHERE p.account_id = s.account_id AND p.outcome = 'sent'
+           AND p.sent_at >= s.sent_at - INTERVAL 24 HOUR AND p.sent_at < s.sent_at) AS prior_sends,
+       CASE WHEN s.platform = 'web' THEN 20 ELSE 100 END AS quota,
+       (SELECT count(*) FROM email_sends p
+         WHERE p.account_id = s.account_id AND p.outcome = 'sent'
+           AND p.sent_at >= s.sent_at - INTERVAL 24 HOUR AND p.sent_at < s.sent_at)
+         >= CASE WHEN s.platform = 'web' THEN 20 ELSE 100 END AS flagged
+FROM email_sends s
+"""
+
+# Reference SQL for invitation retries per token.
+INVITE_ATTEMPT_OUTCOMES_SQL = """
+WITH r AS (
+  SELECT token, ts, status_code,
+         (status_code BETWEEN 200 AND 299 OR status_code = 409) AS ok,
+         row_number() OVER (PARTITION BY token ORDER BY ts, status_code) AS n
+  FROM service_logs WHERE token IS NOT NULL AND route LIKE '%/invites/%')
+SELECT token, count(*) AS attempts, arg_min(status_code, (ts, status_code)) AS first_status,
+       bool_or(ok) AS succeeded, min(CASE WHEN ok THEN n END) AS first_success_attempt,
+       CASE WHEN count(*) > 1 THEN (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 / (count(*) - 1) END AS mean_gap_s
+FROM r GROUP BY token
+"""
+
+# Reference SQL for one-minute request histograms (batch form of the stream).
+REQUEST_HISTOGRAMS_SQL = """
+WITH r AS (
+  SELECT time_bucket(INTERVAL 1 MINUTE, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start, route,
+         CASE WHEN upper(method) IN ('GET','POST','PUT','PATCH','DELETE','HEAD') THEN upper(method) ELSE 'OTHER' END AS method,
+         CASE WHEN status_code BETWEEN 200 AND 599 THEN CAST(status_code // 100 AS VARCHAR) || 'xx' ELSE 'other' END AS status_class,
+         duration_ms
+  FROM service_logs WHERE route <> '/health' AND upper(method) <> 'OPTIONS')
+SELECT window_start, route, method, status_class, count(*) AS requests, sum(duration_ms) AS sum_ms,
+       [count(*) FILTER (WHERE duration_ms >= 0 AND duration_ms < 5), count(*) FILTER (WHERE duration_ms >= 5 AND duration_ms < 10),
+        count(*) FILTER (WHERE duration_ms >= 10 AND duration_ms < 25), count(*) FILTER (WHERE duration_ms >= 25 AND duration_ms < 50),
+        count(*) FILTER (WHERE duration_ms >= 50 AND duration_ms < 75), count(*) FILTER (WHERE duration_ms >= 75 AND duration_ms < 100),
+        count(*) FILTER (WHERE duration_ms >= 100 AND duration_ms < 250), count(*) FILTER (WHERE duration_ms >= 250 AND duration_ms < 500),
+        count(*) FILTER (WHERE duration_ms >= 500 AND duration_ms < 750), count(*) FILTER (WHERE duration_ms >= 750 AND duration_ms < 1000),
+        count(*) FILTER (WHERE duration_ms >= 1000 AND duration_ms < 2500), count(*) FILTER (WHERE duration_ms >= 2500 AND duration_ms < 5000),
+        count(*) FILTER (WHERE duration_ms >= 5000 AND duration_ms < 7500), count(*) FILTER (WHERE duration_ms >= 7500 AND duration_ms < 10000),
+        count(*) FILTER (WHERE duration_ms >= 10000)] AS buckets
+FROM r GROUP BY ALL
+"""

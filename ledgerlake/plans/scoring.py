@@ -32,6 +32,13 @@ def redact_notes(spark: SparkSession, root: str) -> DataFrame:
     return redact(i.invoices, i.clients)
 
 
+def classify_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Classify the audience's payloads with the offline keyword classifier."""
+    from ledgerlake.operators.classify import classify_accounts as classify
+
+    return classify(scoring_payloads(spark, root))
+
+
 def fit_scores(spark: SparkSession, root: str) -> DataFrame:
     _, _, scored = _scored(spark, root)
     return scored.select("account_id", "industry", "complex_multi_line_jobs", "contract_based_billing", "score", "tier")
