@@ -54,16 +54,16 @@ def red_metrics(histograms: DataFrame, minutes: int = 5, top: int = 10) -> DataF
         F.sum("requests").alias("requests"), F.sum(F.when(F.col("status_class") == "5xx", F.col("requests")).otherwise(0)).alias("errors")
     )
     n = len(LATENCY_BOUNDS)
-    per_bucket = h.select("w", F.posexplode("buckets").alias("i", "c")).groupBy("w").agg(
-        F.array_sort(F.collect_list(F.struct("i", "c"))).alias("bc")
+    summed = h.select("w", F.posexplode("buckets").alias("i", "c")).groupBy("w", "i").agg(F.sum("c").alias("c"))
+    per_bucket = summed.groupBy("w").agg(F.array_sort(F.collect_list(F.struct("i", "c"))).alias("bc")).select(
+        "w", F.transform("bc", lambda x: x["c"]).alias("counts")
     )
-    per_bucket = per_bucket.select("w", F.transform("bc", lambda x: F.coalesce(x["c"], F.lit(0))).alias("counts"))
     lows = F.array(*[F.lit(float(b)) for b in LATENCY_BOUNDS])
     highs = F.array(*[F.lit(float(b)) for b in LATENCY_BOUNDS[1:]] + [F.lit(float(LATENCY_BOUNDS[-1]))])
 
     def quantile(q: float) -> F.Column:
         rank = F.lit(q) * F.col("requests")
-        cums = F.transform(F.col("counts"), lambda c, i: F.aggregate(F.slice(F.col("counts"), 1, i + 1), F.lit(0).cast("bigint"), lambda a, x: a + x))
+        cums = F.col("cums")
         idx = F.array_position(F.transform(cums, lambda c: c >= rank), True) - 1
         before = F.get(cums, idx) - F.get(F.col("counts"), idx)
         within = F.get(F.col("counts"), idx)
@@ -77,6 +77,9 @@ def red_metrics(histograms: DataFrame, minutes: int = 5, top: int = 10) -> DataF
     top_routes = routes.withColumn("rk", rk).filter(F.col("rk") <= top).groupBy("w").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rk", "route"))), lambda s: s["route"]).alias("top_routes")
     )
+    per_bucket = per_bucket.withColumn(
+        "cums", F.transform("counts", lambda c, i: F.aggregate(F.slice(F.col("counts"), 1, i + 1), F.lit(0).cast("bigint"), lambda a, x: a + x))
+    )
     j = totals.filter(F.col("requests") > 0).join(per_bucket, "w").join(top_routes, "w")
     return j.select(
         F.col("w").alias("window_start"),

@@ -22,17 +22,37 @@ def warehouse_dir(spark: SparkSession, root: str) -> str:
 
 
 def snapshot_tag(spark: SparkSession, lines: DataFrame) -> str:
-    """Identity of the snapshot input: its files' paths, sizes and modification times."""
+    """Identity of the snapshot input: for each root path of the scan, its total size, file count
+    and modification time, read with one metadata call per root (not one per file)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
+    roots = sorted(_scan_roots(lines))
     parts = []
-    for f in sorted(lines.inputFiles()):
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        st = p.getFileSystem(conf).getFileStatus(p)
-        parts.append(f"{f}:{st.getLen()}:{st.getModificationTime()}")
+    for root in roots:
+        p = jvm.org.apache.hadoop.fs.Path(root)
+        fs = p.getFileSystem(conf)
+        summary = fs.getContentSummary(p)
+        parts.append(f"{root}:{summary.getLength()}:{summary.getFileCount()}:{fs.getFileStatus(p).getModificationTime()}")
     return "|".join(parts)
 
 
+def _scan_roots(df: DataFrame) -> list[str]:
+    """Root paths of the file scans under a DataFrame's plan."""
+    plan = df._jdf.queryExecution().analyzed()
+    roots = []
+    leaves = plan.collectLeaves()
+    it = leaves.iterator()
+    while it.hasNext():
+        leaf = it.next()
+        rel = leaf.relation() if hasattr(leaf, "relation") else None
+        if rel is not None and hasattr(rel, "location"):
+            paths = rel.location().rootPaths()
+            pit = paths.iterator()
+            while pit.hasNext():
+                roots.append(pit.next().toString())
+    return roots or list(df.inputFiles())
+
+
 # Typed snapshot tables kept in the store: name -> (builder, column whose month partitions it).
 TYPED = {
     "invoices": (D.build_invoices, "date"),

@@ -78,11 +78,16 @@ def replace_table(
     tag: str = "",
     partition_by: list[str] | None = None,
     sort_within: list[str] | None = None,
+    files_per_partition: int = 16,
 ) -> tuple[DataFrame, bool]:
     """Write ``df`` as the table's next version and switch to it, unless the current version was
     built from the same ``tag`` (then nothing is written). Returns the current table and whether
-    a new version was written. Sorting within partitions keeps min/max statistics tight for
-    point lookups by the sort columns."""
+    a new version was written.
+
+    Partitioned writes shuffle on the partition columns plus a row-hash salt, so one large
+    partition value (a busy month) is written by up to ``files_per_partition`` tasks instead of
+    one. Sorting within partitions keeps min/max statistics tight for lookups by the sort columns.
+    """
     spark = df.sparkSession
     cur = current_version(spark, table_path)
     if cur is not None and tag and cur.tag == tag:
@@ -90,7 +95,8 @@ def replace_table(
     name = _next_name(cur)
     out = df
     if partition_by:
-        out = out.repartition(*[F.col(c) for c in partition_by])
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+        out = out.repartition(*[F.col(c) for c in partition_by], salt)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     writer = out.write.mode("errorifexists")

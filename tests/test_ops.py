@@ -40,3 +40,23 @@ def test_quota_counts_strictly_earlier_sends(spark):
 def test_message_normalisation(spark):
     df = spark.createDataFrame([("Invoice 99161b0c-46ec failed for 'Bob' (v12) at 2024-05-17",)], "m string")
     assert df.select(OP.normalize_message("m").alias("x")).first().x == "invoice failed for at"
+
+
+def test_red_sums_buckets_across_rows_and_minutes(spark):
+    def b(k, n):
+        return [0] * k + [n] + [0] * (14 - k)
+
+    rows = [
+        (dt.datetime(2024, 1, 1, 0, 0), "/a", "GET", "2xx", 2, 0.0, b(0, 2)),
+        (dt.datetime(2024, 1, 1, 0, 1), "/b", "GET", "5xx", 2, 0.0, b(2, 2)),
+        (dt.datetime(2024, 1, 1, 0, 1), "/b", "POST", "2xx", 1, 0.0, b(2, 1)),
+    ]
+    h = spark.createDataFrame(rows, "window_start timestamp, route string, method string, status_class string, requests bigint, sum_ms double, buckets array<bigint>")
+    r = {x.window_start: x for x in OP.red_metrics(h).collect()}
+    w = r[dt.datetime(2024, 1, 1, 0, 0)]
+    assert w.requests == 5 and w.error_ratio == 0.4
+    # rank 2.5 of 5: 2 rows in [0,5), so the median lies half-way into the [10,25) bucket's 3 rows
+    assert abs(w.p50_ms - (10 + 15 * (0.5 / 3))) < 1e-9
+    assert w.top_routes == ["/b", "/a"]
+    assert r[dt.datetime(2024, 1, 1, 0, 1)].requests == 3
+    assert r[dt.datetime(2023, 12, 31, 23, 56)].requests == 2
