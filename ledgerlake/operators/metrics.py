@@ -98,7 +98,7 @@ def _top_k(values: DataFrame, value_col: str, k: int, out_name: str, label: str)
 def top_values(invoices: DataFrame, item_k: int = 50, note_k: int = 20) -> DataFrame:
     """All-time most used item names and notes per account, with counts."""
     names = invoices.select("account_id", F.explode("item_names").alias("name"))
-    notes = invoices.filter(F.trim("notes") != "").select("account_id", F.col("notes").alias("value"))
+    notes = invoices.filter(F.col("notes").rlike(r"\S")).select("account_id", F.col("notes").alias("value"))
     top_names = _top_k(names, "name", item_k, "top_item_names", "name")
     top_notes = _top_k(notes, "value", note_k, "top_notes", "value")
     name_type = T.ArrayType(T.StructType([T.StructField("name", T.StringType()), T.StructField("count", T.LongType(), False)]))

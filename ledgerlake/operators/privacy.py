@@ -56,7 +56,7 @@ def _step(text: Column, count: Column, pattern, token: str) -> tuple[Column, Col
 def redact_notes(invoices: DataFrame, clients: DataFrame) -> DataFrame:
     """One row per live invoice with a non-blank note: the note with entities replaced, the number
     of replacements, and ``failed`` (the note is withheld) when it could not be processed."""
-    notes = invoices.filter(F.trim("notes") != "").select(F.col("id").alias("invoice_id"), "account_id", "notes")
+    notes = invoices.filter(F.col("notes").rlike(r"\S")).select(F.col("id").alias("invoice_id"), "account_id", "notes")
     j = notes.join(known_terms(clients), "account_id", "left")
     text, count = F.col("notes"), F.lit(0).cast("bigint")
     text, count = _step(text, count, EMAIL, "EMAIL")

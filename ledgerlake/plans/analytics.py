@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from ledgerlake.plans.ingest import ad_insights_frame, payment_orders_frame
 from ledgerlake.plans.subscriptions import Billing
 from ledgerlake.streaming.bus import bus_events, route_events, route_totals
 
+log = logging.getLogger(__name__)
+
 
 def _resolved_with_props(inputs: Inputs) -> DataFrame:
     return IdentityGraph(inputs).resolved_events()
@@ -45,7 +49,12 @@ def payment_summary(spark: SparkSession, root: str) -> DataFrame:
 def net_billing_revenue(spark: SparkSession, root: str) -> DataFrame:
     b = Billing(Inputs(spark, root))
     bridge = AN.customer_bridge(b.norm, b.subscriptions())
-    return AN.net_billing_revenue(b.i.table("card_transactions"), bridge, 50)
+    tx = b.i.table("card_transactions")
+    share = tx.filter(F.col("customer").isNotNull()).select("customer").distinct().join(
+        bridge.select(F.col("customer_id").alias("customer"), F.lit(1).alias("b")).distinct(), "customer", "left"
+    ).agg(F.avg(F.col("b").isNotNull().cast("double"))).first()[0]
+    log.info("customers with a bridge row: %s", share)
+    return AN.net_billing_revenue(tx, bridge, 50)
 
 
 def connected_accounts(spark: SparkSession, root: str) -> DataFrame:
