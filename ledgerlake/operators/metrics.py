@@ -125,20 +125,25 @@ def account_metrics(
     clients: DataFrame,
     as_of: str,
     require_recent_invoice: bool = False,
+    invoices_30d: DataFrame | None = None,
+    invoices_365d: DataFrame | None = None,
+    estimates_365d: DataFrame | None = None,
 ) -> DataFrame:
     """One row per eligible account with invoice, client, estimate and item features.
 
     Only ``invoice_count_30d`` defaults to 0; every other feature stays NULL without data.
-    Rows expire 24 hours after ``as_of``.
+    Rows expire 24 hours after ``as_of``. The optional window frames are the same tables already
+    narrowed to the months of each window (partition pruning); each feature still applies its
+    exact window.
     """
     eligible = eligible_accounts(accounts, invoices, as_of)
     if require_recent_invoice:
         eligible = eligible.filter("has_recent_invoice")
     base = eligible.join(accounts.select("account_id", "business_name"), "account_id", "left")
     out = (
-        base.join(invoice_volume(invoices, as_of), "account_id", "left")
-        .join(repeat_clients(invoices, as_of), "account_id", "left")
-        .join(estimate_conversion(estimates, as_of), "account_id", "left")
+        base.join(invoice_volume(invoices_30d if invoices_30d is not None else invoices, as_of), "account_id", "left")
+        .join(repeat_clients(invoices_365d if invoices_365d is not None else invoices, as_of), "account_id", "left")
+        .join(estimate_conversion(estimates_365d if estimates_365d is not None else estimates, as_of), "account_id", "left")
         .join(client_signals(clients), "account_id", "left")
         .join(top_values(invoices).select("account_id", "top_item_names"), "account_id", "left")
     )

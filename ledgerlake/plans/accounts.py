@@ -15,15 +15,15 @@ def eligible_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invoice_volume_30d(spark: SparkSession, root: str) -> DataFrame:
-    return M.invoice_volume(Inputs(spark, root).invoices, AS_OF)
+    return M.invoice_volume(Inputs(spark, root).recent("invoices", AS_OF, 30), AS_OF)
 
 
 def repeat_clients_365d(spark: SparkSession, root: str) -> DataFrame:
-    return M.repeat_clients(Inputs(spark, root).invoices, AS_OF)
+    return M.repeat_clients(Inputs(spark, root).recent("invoices", AS_OF, 365), AS_OF)
 
 
 def estimate_conversion_365d(spark: SparkSession, root: str) -> DataFrame:
-    return M.estimate_conversion(Inputs(spark, root).estimates, AS_OF)
+    return M.estimate_conversion(Inputs(spark, root).recent("estimates", AS_OF, 365), AS_OF)
 
 
 def client_signals(spark: SparkSession, root: str) -> DataFrame:
@@ -37,7 +37,11 @@ def top_item_names(spark: SparkSession, root: str) -> DataFrame:
 def metrics_frame(spark: SparkSession, root: str, as_of: str = AS_OF, require_recent_invoice: bool = False) -> DataFrame:
     """The metrics table as computed (not stored) at ``as_of``."""
     i = Inputs(spark, root)
-    return M.account_metrics(i.accounts, i.invoices, i.estimates, i.clients, as_of, require_recent_invoice)
+    return M.account_metrics(
+        i.accounts, i.invoices, i.estimates, i.clients, as_of, require_recent_invoice,
+        invoices_30d=i.recent("invoices", as_of, 30), invoices_365d=i.recent("invoices", as_of, 365),
+        estimates_365d=i.recent("estimates", as_of, 365),
+    )
 
 
 def account_metrics_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -113,6 +113,24 @@ class Inputs:
             return table
         return table.drop("month") if "month" in table.columns else table
 
+    def recent(self, name: str, as_of: str, days: int) -> DataFrame:
+        """A month-partitioned typed table restricted to the months that can hold dates in
+        ``[as_of - days, as_of)``: the month predicate prunes partitions at file listing, and the
+        operator's exact date window then applies within them."""
+        import datetime as _dt
+
+        from ledgerlake.sources import store
+
+        self.typed(name)
+        path = store.table_path(self.spark, warehouse_dir(self.spark, self.root), name)
+        end = _dt.datetime.fromisoformat(as_of)
+        start = end - _dt.timedelta(days=days)
+        from pyspark.sql import functions as F
+
+        t = store.read_current(self.spark, path)
+        t = t.filter((F.col("month") >= start.strftime("%Y-%m")) & (F.col("month") <= end.strftime("%Y-%m")))
+        return t.drop("month")
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
