@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.operators.ingest import type_payment_orders
 from ledgerlake.plans.context import Inputs, warehouse_dir
 from ledgerlake.sources import store
-from ledgerlake.streaming.bus import EVENT_COLUMNS, run_event_stream
+from ledgerlake.streaming.bus import EVENT_COLUMNS, run_event_stream, run_routing_stream, running_route_totals
 from ledgerlake.streaming.requests import run_histogram_stream
 from ledgerlake.streaming.upsert import run_stream_upsert
 
@@ -47,3 +47,11 @@ def payment_orders_stream(spark: SparkSession, root: str) -> DataFrame:
     q = run_stream_upsert(changes, f"{base}/mirror", ["id"], "updated_at", f"{base}/_checkpoint")
     q.awaitTermination()
     return store.read_current(spark, f"{base}/mirror")
+
+
+def event_routing_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Route bus events to destination tables as a stream and return the running totals per user."""
+    base = f"{warehouse_dir(spark, root)}/routing_stream"
+    q = run_routing_stream(_stream(spark, root, "bus_messages"), base, f"{base}/_checkpoint")
+    q.awaitTermination()
+    return running_route_totals(spark, base)

@@ -89,22 +89,31 @@ def replace_table(
     one. Sorting within partitions keeps min/max statistics tight for lookups by the sort columns.
     """
     spark = df.sparkSession
-    cur = current_version(spark, table_path)
-    if cur is not None and tag and cur.tag == tag:
-        return read_current(spark, table_path), False
-    name = _next_name(cur)
     out = df
     if partition_by:
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
         out = out.repartition(*[F.col(c) for c in partition_by], salt)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{table_path.rstrip('/')}/{name}")
-    _switch(spark, table_path, Version(name, tag))
-    return read_current(spark, table_path), True
+    for attempt in range(8):
+        cur = current_version(spark, table_path)
+        if cur is not None and tag and cur.tag == tag:
+            return read_current(spark, table_path), False
+        base = int(cur.name[1:]) if cur else 0
+        name = f"v{base + 1 + attempt:08d}"
+        writer = out.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        try:
+            writer.parquet(f"{table_path.rstrip('/')}/{name}")
+        except Exception as exc:
+            # Another writer took this version name first: look again at what is current.
+            if "already exists" in str(exc) or "PATH_ALREADY_EXISTS" in str(exc):
+                continue
+            raise
+        _switch(spark, table_path, Version(name, tag))
+        return read_current(spark, table_path), True
+    raise RuntimeError(f"could not write a new version of {table_path}")
 
 
 def upsert(

@@ -139,3 +139,41 @@ def run_event_stream(
 def running_counts(spark, counts_path: str) -> DataFrame:
     """Running count per event type over all processed batches."""
     return spark.read.parquet(counts_path).groupBy("event_type").agg(F.sum("events").alias("events"))
+
+
+def run_routing_stream(source: DataFrame, base: str, checkpoint: str, routes: dict = DEFAULT_ROUTES, watermark: str = "3 days"):
+    """Start the routing stream: each new production event is appended to every destination table it
+    matches (``base/routed/destination=<name>``), and per-batch totals per (destination, user) go
+    to ``base/totals`` partitioned by batch, so replaying a batch replaces its own totals and
+    running totals are a sum over batches. Events already routed (by ``message_id``) are skipped.
+    """
+    parsed = parse_envelopes(source).withWatermark("publish_time", watermark).dropDuplicatesWithinWatermark(["message_id"])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        events = batch.filter("readable").dropDuplicates(["message_id"]).select(*EVENT_COLUMNS)
+        try:
+            seen = spark.read.parquet(f"{base}/seen").select("message_id")
+            events = events.join(seen, "message_id", "left_anti")
+        except Exception as exc:
+            # Before the first batch nothing has been routed yet.
+            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+                raise
+        routed = route_events(events, routes).withColumn("batch_id", F.lit(batch_id))
+        routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("destination", "batch_id").parquet(f"{base}/routed")
+        route_totals(routed).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("batch_id").parquet(f"{base}/totals")
+        events.select("message_id", F.lit(batch_id).alias("batch_id")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("batch_id").parquet(f"{base}/seen")
+
+    return parsed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+
+def running_route_totals(spark, base: str) -> DataFrame:
+    """Cumulative routed count, value and latest time per (destination, user) over all batches."""
+    t = spark.read.parquet(f"{base}/totals")
+    return t.groupBy("destination", "user_id").agg(
+        F.sum("events").alias("events"), F.sum("total_value").alias("total_value"), F.max("last_occurred_at").alias("last_occurred_at")
+    )
