@@ -60,11 +60,6 @@ def _switch(spark: SparkSession, table_path: str, version: Version) -> None:
     fs.rename(tmp, ptr)
 
 
-def _next_name(current: Version | None) -> str:
-    n = int(current.name[1:]) + 1 if current else 1
-    return f"v{n:08d}"
-
-
 def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
     v = current_version(spark, table_path)
     if v is None:
