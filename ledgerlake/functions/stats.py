@@ -34,3 +34,42 @@ def latest_non_null(value: str, order: str) -> Column:
 def earliest_non_null(value: str, order: str) -> Column:
     v = F.col(value)
     return F.min_by(v, F.when(v.isNotNull(), F.struct(F.col(order), v)))
+
+
+def order_statistic(df, col: str, k: int, slack: float = 0.001, accuracy: int = 100000):
+    """The exact ``k``-th smallest (1-based) non-null value of ``col``, without gathering the column.
+
+    Pass 1 finds approximate quantile bounds around rank ``k`` and counts the rows below the lower
+    bound; pass 2 ranks only the rows between the bounds (a slice of about ``2·slack`` of the rows).
+    If the bounds miss the rank they are widened to the column's ends. Returns None when ``k`` is
+    out of range.
+    """
+    from pyspark.sql import Window
+
+    vals = df.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
+    n = vals.count()
+    if k < 1 or k > n:
+        return None
+    q = k / n
+    lo_q, hi_q = max(0.0, q - slack), min(1.0, q + slack)
+    lo, hi = vals.agg(F.percentile_approx("v", [lo_q, hi_q], accuracy).alias("b")).first()["b"]
+    for _ in range(2):
+        below = vals.filter(F.col("v") < lo).count()
+        inside = vals.filter((F.col("v") >= lo) & (F.col("v") <= hi))
+        m = inside.count()
+        if below < k <= below + m:
+            w = Window.orderBy("v")
+            return inside.withColumn("r", F.row_number().over(w)).filter(F.col("r") == k - below).first()["v"]
+        ends = vals.agg(F.min("v").alias("a"), F.max("v").alias("b")).first()
+        lo, hi = ends["a"], ends["b"]
+    return None
+
+
+def exact_median(df, col: str):
+    """Median with linear interpolation between the two middle order statistics."""
+    n = df.filter(F.col(col).isNotNull()).count()
+    if n == 0:
+        return None
+    a = order_statistic(df, col, (n + 1) // 2)
+    b = a if n % 2 == 1 else order_statistic(df, col, n // 2 + 1)
+    return (a + b) / 2.0

@@ -22,3 +22,19 @@ def test_guid_normal_form(spark):
     df = spark.createDataFrame([("AB-CD-12",)], "g string")
     assert df.select(guid("g").alias("x")).first().x == "abcd12"
     assert df.select(F.lit(1)).count() == 1
+
+
+def test_order_statistics_are_exact(spark):
+    import random
+
+    from ledgerlake.functions.stats import exact_median, order_statistic
+
+    rnd = random.Random(7)
+    values = [rnd.choice([1.0, 2.0, 2.0, 3.5]) * rnd.randint(1, 500) for _ in range(3001)]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
+    s = sorted(values)
+    for k in (1, 2, 1500, 1501, 3000, 3001):
+        assert order_statistic(df, "x", k, slack=0.0005) == s[k - 1]
+    assert exact_median(df, "x") == s[1500]
+    even = spark.createDataFrame([(1.0,), (2.0,), (10.0,), (4.0,)], "x double")
+    assert exact_median(even, "x") == 3.0
