@@ -211,3 +211,24 @@ SELECT window_start, route, method, status_class, count(*) AS requests, sum(dura
         count(*) FILTER (WHERE duration_ms >= 10000)] AS buckets
 FROM r GROUP BY ALL
 """
+
+# Reference SQL for log rows around each error: same trace, else same account or device within 60 seconds.
+LOG_CONTEXT_SQL = """
+WITH a AS (SELECT DISTINCT trace_id AS a_trace, ts AS a_ts, account_id AS a_acc, device_id AS a_dev FROM service_logs WHERE severity = 'ERROR'),
+c AS (
+  SELECT a.a_trace, a.a_ts, l.trace_id, l.ts, l.route, l.status_code, l.severity,
+    CASE WHEN l.trace_id = a.a_trace THEN 0
+         WHEN l.account_id = a.a_acc AND abs(epoch_us(l.ts) - epoch_us(a.a_ts)) <= 60000000 THEN 1
+         WHEN l.device_id = a.a_dev AND abs(epoch_us(l.ts) - epoch_us(a.a_ts)) <= 60000000
+              AND (l.account_id IS NULL OR a.a_acc IS NULL OR l.account_id <> a.a_acc) THEN 2 END AS prio
+  FROM a JOIN service_logs l
+    ON l.trace_id = a.a_trace
+    OR (l.account_id = a.a_acc AND abs(epoch_us(l.ts) - epoch_us(a.a_ts)) <= 60000000)
+    OR (l.device_id = a.a_dev AND abs(epoch_us(l.ts) - epoch_us(a.a_ts)) <= 60000000)
+  WHERE NOT (l.trace_id = a.a_trace AND l.ts = a.a_ts))
+SELECT a_trace AS anchor_trace_id, a_ts AS anchor_ts, trace_id, ts,
+  arg_min(CASE prio WHEN 0 THEN 'trace' WHEN 1 THEN 'account' ELSE 'device' END, prio) AS relation,
+  (epoch_us(ts) - epoch_us(a_ts)) / 1e6 AS offset_s,
+  arg_min(route, prio) AS route, arg_min(status_code, prio) AS status_code, arg_min(severity, prio) AS severity
+FROM c WHERE prio IS NOT NULL GROUP BY a_trace, a_ts, trace_id, ts
+"""

@@ -8,9 +8,9 @@ import os
 import duckdb
 import pytest
 
-from ledgerlake.plans import analytics, ingest
+from ledgerlake.plans import analytics, ingest, subscriptions
 
-TABLES = ["email_sends", "service_logs", "payment_orders", "ad_insights"]
+TABLES = ["email_sends", "service_logs", "payment_orders", "ad_insights", "billing_events", "product_registry"]
 
 
 def _norm(v):
@@ -45,6 +45,10 @@ def _duck(root, sql):
         (analytics.request_histograms, analytics.REQUEST_HISTOGRAMS_SQL),
         (ingest.payment_orders_upsert, ingest.PAYMENT_ORDERS_MIRROR_SQL),
         (ingest.ad_insights_refresh, ingest.AD_INSIGHTS_LATEST_SQL),
+        (subscriptions.billing_events_normalized, subscriptions.BILLING_EVENTS_NORMALIZED_SQL),
+        (subscriptions.coupon_prices, subscriptions.COUPON_PRICES_SQL),
+        (subscriptions.product_tiers, subscriptions.PRODUCT_TIERS_SQL),
+        (analytics.log_context, analytics.LOG_CONTEXT_SQL),
     ],
 )
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
