@@ -8,9 +8,9 @@ import os
 import duckdb
 import pytest
 
-from ledgerlake.plans import analytics, ingest, subscriptions
+from ledgerlake.plans import analytics, documents, ingest, subscriptions
 
-TABLES = ["email_sends", "service_logs", "payment_orders", "ad_insights", "billing_events", "product_registry"]
+TABLES = ["email_sends", "service_logs", "payment_orders", "ad_insights", "billing_events", "product_registry", "doc_snapshot"]
 
 
 def _norm(v):
@@ -49,6 +49,7 @@ def _duck(root, sql):
         (subscriptions.coupon_prices, subscriptions.COUPON_PRICES_SQL),
         (subscriptions.product_tiers, subscriptions.PRODUCT_TIERS_SQL),
         (analytics.log_context, analytics.LOG_CONTEXT_SQL),
+        (documents.snapshot_invoices, documents.SNAPSHOT_INVOICES_SQL),
     ],
 )
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
