@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import metrics as M
 from ledgerlake.plans.context import AS_OF, Inputs, warehouse_dir
+from ledgerlake.plans.documents import SNAPSHOT_INVOICES_SQL
 from ledgerlake.sources import store
 
 
@@ -75,3 +76,24 @@ def account_dimension(spark: SparkSession, root: str) -> DataFrame:
 def workflow_signals(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     return M.workflow_signals(i.invoices, i.estimates)
+
+
+# Reference SQL (DuckDB dialect) for the 30-day invoice volume, over the typed invoices.
+INVOICE_VOLUME_30D_SQL = "WITH inv AS (" + SNAPSHOT_INVOICES_SQL + """)
+SELECT account_id, count(*) AS invoice_count_30d, avg(total_amount) AS avg_invoice_amount,
+  CASE WHEN avg(total_amount) > 0 THEN stddev_pop(total_amount) / avg(total_amount) END AS invoice_amount_variance_cv,
+  avg(line_item_count) AS avg_line_items_per_invoice
+FROM inv WHERE date >= TIMESTAMP '2024-06-01' AND date < TIMESTAMP '2024-07-01'
+GROUP BY account_id
+"""
+
+# Reference SQL for repeat clients over the last 365 days.
+REPEAT_CLIENTS_365D_SQL = "WITH inv AS (" + SNAPSHOT_INVOICES_SQL + """),
+per AS (
+  SELECT account_id, replace(lower(client_id), '-', '') AS client, count(*) AS n, min(date) AS first, max(date) AS last
+  FROM inv WHERE date >= TIMESTAMP '2023-07-02' AND date < TIMESTAMP '2024-07-01' AND client_id IS NOT NULL
+  GROUP BY ALL)
+SELECT account_id, count(*) FILTER (WHERE n >= 2) / count(*) AS repeat_customer_ratio,
+  avg(CASE WHEN n >= 2 THEN (epoch_us(last) - epoch_us(first)) / 86400e6 / (n - 1) END) AS avg_days_between_repeats
+FROM per GROUP BY account_id
+"""

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from ledgerlake.plans import analytics, documents, ingest, subscriptions
+from ledgerlake.plans import accounts, analytics, documents, ingest, subscriptions
 
 TABLES = ["email_sends", "service_logs", "payment_orders", "ad_insights", "billing_events", "product_registry", "doc_snapshot"]
 
@@ -50,6 +50,8 @@ def _duck(root, sql):
         (subscriptions.product_tiers, subscriptions.PRODUCT_TIERS_SQL),
         (analytics.log_context, analytics.LOG_CONTEXT_SQL),
         (documents.snapshot_invoices, documents.SNAPSHOT_INVOICES_SQL),
+        (accounts.invoice_volume_30d, accounts.INVOICE_VOLUME_30D_SQL),
+        (accounts.repeat_clients_365d, accounts.REPEAT_CLIENTS_365D_SQL),
     ],
 )
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
