@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.stats import discrete_percentile, lower_median
 
 
-def event_activity(events: DataFrame, prop: str = "channel") -> DataFrame:
-    """Events and distinct people per UTC day, type and JSON property value, with the value's share."""
+def event_activity(events: DataFrame, prop: str = "channel", grain: str = "day") -> DataFrame:
+    """Events and distinct people per UTC day (or week starting Sunday), type and JSON property
+    value, with the value's share of its (period, type)."""
+    day = F.to_date("event_time")
+    period = week_start_sunday(day) if grain == "week" else day
     e = events.select(
-        F.to_date("event_time").alias("day"), "event_type", F.get_json_object("event_properties", f"$.{prop}").alias(prop),
+        period.alias("day"), "event_type", F.get_json_object("event_properties", f"$.{prop}").alias(prop),
         "platform_user_id",
     )
     g = e.groupBy("day", "event_type", prop).agg(F.count(F.lit(1)).alias("events"), F.count_distinct("platform_user_id").alias("people"))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators.ingest import type_payment_orders
 from ledgerlake.plans.context import Inputs, warehouse_dir
+from ledgerlake.session import shared_dir
 from ledgerlake.sources import store
-from ledgerlake.streaming.bus import EVENT_COLUMNS, run_event_stream, run_routing_stream, running_route_totals
+from ledgerlake.streaming.bus import run_event_stream, run_routing_stream, running_route_totals, stream_events
 from ledgerlake.streaming.requests import run_histogram_stream
 from ledgerlake.streaming.upsert import run_stream_upsert
 
@@ -28,10 +29,11 @@ def _stream(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def bus_event_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream bus envelopes into the typed events table; a restart resumes from the checkpoint."""
+    shared_dir(spark)
     base = f"{warehouse_dir(spark, root)}/bus_stream"
     q = run_event_stream(_stream(spark, root, "bus_messages"), f"{base}/events", f"{base}/quarantine", f"{base}/counts", f"{base}/_checkpoint")
     q.awaitTermination()
-    return spark.read.parquet(f"{base}/events").select(*EVENT_COLUMNS)
+    return stream_events(spark, f"{base}/events")
 
 
 def request_histograms_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -51,6 +53,7 @@ def payment_orders_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def event_routing_stream(spark: SparkSession, root: str) -> DataFrame:
     """Route bus events to destination tables as a stream and return the running totals per user."""
+    shared_dir(spark)
     base = f"{warehouse_dir(spark, root)}/routing_stream"
     q = run_routing_stream(_stream(spark, root, "bus_messages"), base, f"{base}/_checkpoint")
     q.awaitTermination()

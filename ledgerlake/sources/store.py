@@ -2,9 +2,11 @@
 file names the current one. Readers never see a half-written table, a path being read is never
 overwritten, and replacing or merging a table is a pointer switch. Single writer per table.
 
-Layout: ``<table>/v<NNNNNNNN>/part-*.parquet`` and ``<table>/_CURRENT`` holding
-``<version>\\t<tag>``, where the tag records what the version was built from (a snapshot id)
-so an unchanged input can skip the rebuild.
+Layout: ``<table>/v<NNNNNNNN>/part-*.parquet`` and numbered pointer files
+``<table>/_pointers/<NNNNNNNNNN>`` holding ``<version>\\t<tag>``; the highest number is current.
+The tag records what the version was built from (a snapshot id) so an unchanged input can skip
+the rebuild. Nothing is ever deleted: old versions and pointers stay for readers and for the
+storage's lifecycle rules.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-POINTER = "_CURRENT"
+POINTERS = "_pointers"
 
 
 @dataclass
@@ -29,13 +31,21 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def _pointer_dir(jvm, base):
+    return jvm.org.apache.hadoop.fs.Path(base, POINTERS)
+
+
 def current_version(spark: SparkSession, table_path: str) -> Version | None:
-    """The version the pointer names, or None for a table never written."""
+    """The version named by the newest pointer file, or None for a table never written."""
     fs, base, jvm = _fs(spark, table_path)
-    ptr = jvm.org.apache.hadoop.fs.Path(base, POINTER)
-    if not fs.exists(ptr):
+    pdir = _pointer_dir(jvm, base)
+    if not fs.exists(pdir):
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(pdir)]
+    names = [n for n in names if n.isdigit()]
+    if not names:
         return None
-    stream = fs.open(ptr)
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(pdir, max(names)))
     try:
         reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
         line = reader.readLine() or ""
@@ -46,18 +56,23 @@ def current_version(spark: SparkSession, table_path: str) -> Version | None:
 
 
 def _switch(spark: SparkSession, table_path: str, version: Version) -> None:
-    """Atomically point the table at a version: write a temporary pointer, then rename over."""
+    """Point the table at a version by adding the next numbered pointer file. The file is written
+    under a temporary name and renamed into place, so readers see it whole; nothing is deleted."""
     fs, base, jvm = _fs(spark, table_path)
-    tmp = jvm.org.apache.hadoop.fs.Path(base, f"{POINTER}.{version.name}.tmp")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(f"{version.name}\t{version.tag}\n".encode("utf-8")))
-    finally:
-        out.close()
-    ptr = jvm.org.apache.hadoop.fs.Path(base, POINTER)
-    if fs.exists(ptr):
-        fs.delete(ptr, False)
-    fs.rename(tmp, ptr)
+    pdir = _pointer_dir(jvm, base)
+    fs.mkdirs(pdir)
+    for _ in range(8):
+        names = [st.getPath().getName() for st in fs.listStatus(pdir)]
+        seq = max([int(n) for n in names if n.isdigit()] or [0]) + 1
+        tmp = jvm.org.apache.hadoop.fs.Path(pdir, f"{seq:010d}.{version.name}.tmp")
+        out = fs.create(tmp, False)
+        try:
+            out.write(bytearray(f"{version.name}\t{version.tag}\n".encode("utf-8")))
+        finally:
+            out.close()
+        if fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(pdir, f"{seq:010d}")):
+            return
+    raise RuntimeError(f"could not switch {table_path} to {version.name}")
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:

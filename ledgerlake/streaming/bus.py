@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.streaming.attempts import append_attempt, latest_attempts, other_batches
+
 PAYLOAD = T.StructType(
     [
         T.StructField("event_type", T.StringType()),
@@ -105,75 +107,68 @@ def run_event_stream(
     checkpoint: str,
     watermark: str = "3 days",
 ):
-    """Start the bus stream: typed events appended once per ``message_id``, unreadable payloads to
-    a quarantine table, and per-batch counts per event type as a side output.
+    """Start the bus stream: typed events once per ``message_id``, unreadable payloads to a
+    quarantine table, and per-batch counts per event type as a side output.
 
     Redeliveries are removed by state (``dropDuplicatesWithinWatermark`` on ``message_id``) and,
-    for copies older than the watermark, by an anti-join against the events already written, so a
-    replayed micro-batch adds nothing. Counts are written to their batch's partition with dynamic
-    overwrite, so a replayed batch replaces its own counts. Returns the started query.
+    for copies older than the watermark, by an anti-join against the events of earlier batches.
+    Outputs are appended per batch attempt (see ``attempts``), so a micro-batch that runs again
+    after a failure replaces its own rows for readers without deleting anything. Returns the
+    started query.
     """
     parsed = parse_envelopes(source).withWatermark("publish_time", watermark)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         good = batch.filter("readable").dropDuplicates(["message_id"]).select(*EVENT_COLUMNS)
-        try:
-            seen = spark.read.parquet(events_path).select("message_id")
-            good = good.join(seen, "message_id", "left_anti")
-        except Exception as exc:
-            # Before the first batch the events table does not exist yet.
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-        good.write.mode("append").parquet(events_path)
-        batch.filter(~F.col("readable")).select("message_id", "publish_time", "data", F.lit(batch_id).alias("batch_id")).write.mode(
-            "append"
-        ).parquet(quarantine_path)
-        counts = good.groupBy("event_type").agg(F.count(F.lit(1)).alias("events")).withColumn("batch_id", F.lit(batch_id))
-        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(counts_path)
+        seen = other_batches(spark, events_path, batch_id)
+        if seen is not None:
+            good = good.join(seen.select("message_id"), "message_id", "left_anti")
+        good = good.checkpoint(eager=True)
+        append_attempt(good, events_path, batch_id)
+        append_attempt(batch.filter(~F.col("readable")).select("message_id", "publish_time", "data"), quarantine_path, batch_id)
+        append_attempt(good.groupBy("event_type").agg(F.count(F.lit(1)).alias("events")), counts_path, batch_id)
 
     deduped = parsed.dropDuplicatesWithinWatermark(["message_id"])
     return deduped.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
+def stream_events(spark, events_path: str) -> DataFrame:
+    """The events table the bus stream maintains."""
+    return latest_attempts(spark, events_path).select(*EVENT_COLUMNS)
+
+
 def running_counts(spark, counts_path: str) -> DataFrame:
     """Running count per event type over all processed batches."""
-    return spark.read.parquet(counts_path).groupBy("event_type").agg(F.sum("events").alias("events"))
+    return latest_attempts(spark, counts_path).groupBy("event_type").agg(F.sum("events").alias("events"))
 
 
 def run_routing_stream(source: DataFrame, base: str, checkpoint: str, routes: dict = DEFAULT_ROUTES, watermark: str = "3 days"):
-    """Start the routing stream: each new production event is appended to every destination table it
-    matches (``base/routed/destination=<name>``), and per-batch totals per (destination, user) go
-    to ``base/totals`` partitioned by batch, so replaying a batch replaces its own totals and
-    running totals are a sum over batches. Events already routed (by ``message_id``) are skipped.
+    """Start the routing stream: each new production event is appended to every destination it
+    matches (``base/routed``, partitioned by destination), and per-batch totals per (destination,
+    user) go to ``base/totals``; running totals are a sum over batches. Events routed by earlier
+    batches (by ``message_id``) are skipped; a batch that runs again replaces its own rows for
+    readers (append per attempt, nothing deleted).
     """
     parsed = parse_envelopes(source).withWatermark("publish_time", watermark).dropDuplicatesWithinWatermark(["message_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         events = batch.filter("readable").dropDuplicates(["message_id"]).select(*EVENT_COLUMNS)
-        try:
-            seen = spark.read.parquet(f"{base}/seen").select("message_id")
-            events = events.join(seen, "message_id", "left_anti")
-        except Exception as exc:
-            # Before the first batch nothing has been routed yet.
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-        routed = route_events(events, routes).withColumn("batch_id", F.lit(batch_id))
-        routed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("destination", "batch_id").parquet(f"{base}/routed")
-        route_totals(routed).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(f"{base}/totals")
-        events.select("message_id", F.lit(batch_id).alias("batch_id")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(f"{base}/seen")
+        seen = other_batches(spark, f"{base}/seen", batch_id)
+        if seen is not None:
+            events = events.join(seen.select("message_id"), "message_id", "left_anti")
+        routed = route_events(events, routes).checkpoint(eager=True)
+        append_attempt(routed, f"{base}/routed", batch_id, ("destination",))
+        append_attempt(route_totals(routed), f"{base}/totals", batch_id)
+        append_attempt(events.select("message_id"), f"{base}/seen", batch_id)
 
     return parsed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def running_route_totals(spark, base: str) -> DataFrame:
     """Cumulative routed count, value and latest time per (destination, user) over all batches."""
-    t = spark.read.parquet(f"{base}/totals")
+    t = latest_attempts(spark, f"{base}/totals")
     return t.groupBy("destination", "user_id").agg(
         F.sum("events").alias("events"), F.sum("total_value").alias("total_value"), F.max("last_occurred_at").alias("last_occurred_at")
     )

@@ -60,3 +60,26 @@ def test_red_sums_buckets_across_rows_and_minutes(spark):
     assert w.top_routes == ["/b", "/a"]
     assert r[dt.datetime(2024, 1, 1, 0, 1)].requests == 3
     assert r[dt.datetime(2023, 12, 31, 23, 56)].requests == 2
+
+
+def test_ad_cuts_and_retention(spark, scratch):
+    import datetime as _dt
+    from decimal import Decimal
+
+    from ledgerlake.operators.ads import ad_report_cuts
+    from ledgerlake.operators.ingest import refresh_window
+
+    daily = spark.createDataFrame(
+        [("ad1", _dt.date(2024, 6, 28), Decimal("2.00"), 100, 4, 1, 0), ("ad1", _dt.date(2024, 6, 30), Decimal("3.00"), 100, 6, 0, 1),
+         ("ad1", _dt.date(2024, 7, 1), Decimal("5.00"), 100, 1, 0, 0)],
+        "ad_id string, date date, spend decimal(18,2), impressions bigint, clicks bigint, purchases_clean bigint, trials bigint",
+    )
+    cuts = {(r.cut, str(r.period_start)): r for r in ad_report_cuts(daily, "2024-07-01").collect()}
+    assert cuts[("last_7_closed_days", "2024-06-24")].clicks == 10
+    assert cuts[("month", "2024-06-01")].cpc == 0.5
+    fresh = spark.createDataFrame(
+        [(_dt.date(2024, 1, 1), "a", 1, _dt.datetime(2024, 1, 2)), (_dt.date(2024, 6, 1), "a", 2, _dt.datetime(2024, 6, 2))],
+        "date date, ad_id string, clicks int, fetched_at timestamp",
+    )
+    out = refresh_window(fresh, f"{scratch}/facts", "date", "fetched_at", ["ad_id", "date"], 28, retain_days=90)
+    assert [str(r.date) for r in out.collect()] == ["2024-06-01"]

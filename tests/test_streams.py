@@ -1,7 +1,7 @@
 import datetime as dt
 import os
 
-from ledgerlake.streaming.bus import bus_events, run_event_stream, running_counts
+from ledgerlake.streaming.bus import bus_events, run_event_stream, running_counts, stream_events
 
 SCHEMA = "subscription_name string, message_id string, publish_time timestamp, data string, attributes map<string,string>"
 
@@ -20,16 +20,17 @@ def test_bus_stream_drops_redeliveries_and_quarantines(spark, scratch):
     base = os.path.join(scratch, "out")
     stream = spark.readStream.schema(SCHEMA).parquet(src)
     run_event_stream(stream, f"{base}/events", f"{base}/quarantine", f"{base}/counts", f"{base}/cp").awaitTermination()
-    events = spark.read.parquet(f"{base}/events")
+    events = stream_events(spark, f"{base}/events")
     assert sorted(r.message_id for r in events.collect()) == ["m1", "m2"]
     assert spark.read.parquet(f"{base}/quarantine").count() == 1
+    assert running_counts(spark, f"{base}/counts").first()["events"] == 2
     first = events.filter("message_id = 'm1'").first()
     assert first.account_id == "acc" and first.schema_version == "2" and first.value == 5.5
     # A later file redelivers m1; the restarted stream resumes from its checkpoint and adds nothing for it.
     _envelopes(spark, [("s", "m1", t, good, {}), ("s", "m4", t + dt.timedelta(minutes=1), good, {})]).write.mode("append").parquet(src)
     stream = spark.readStream.schema(SCHEMA).parquet(src)
     run_event_stream(stream, f"{base}/events", f"{base}/quarantine", f"{base}/counts", f"{base}/cp").awaitTermination()
-    assert sorted(r.message_id for r in spark.read.parquet(f"{base}/events").collect()) == ["m1", "m2", "m4"]
+    assert sorted(r.message_id for r in stream_events(spark, f"{base}/events").collect()) == ["m1", "m2", "m4"]
     assert running_counts(spark, f"{base}/counts").first()["events"] == 3
     batch = bus_events(spark.read.parquet(src))
     assert batch.count() == 3
