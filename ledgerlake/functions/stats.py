@@ -36,33 +36,42 @@ def earliest_non_null(value: str, order: str) -> Column:
     return F.min_by(v, F.when(v.isNotNull(), F.struct(F.col(order), v)))
 
 
-def order_statistic(df, col: str, k: int, slack: float = 0.001, accuracy: int = 100000):
-    """The exact ``k``-th smallest (1-based) non-null value of ``col``, without gathering the column.
-
-    Pass 1 finds approximate quantile bounds around rank ``k`` and counts the rows below the lower
-    bound; pass 2 ranks only the rows between the bounds (a slice of about ``2·slack`` of the rows).
-    If the bounds miss the rank they are widened to the column's ends. Returns None when ``k`` is
-    out of range.
+def order_statistics(df, col: str, ks: list[int], slack: float = 0.001, accuracy: int = 100000) -> list:
+    """The exact ``k``-th smallest (1-based) non-null values of ``col`` for each ``k`` in ``ks``,
+    without gathering the column.
+
+    Pass 1 counts the rows and finds approximate quantile bounds around the requested ranks; pass 2
+    counts the rows below the lower bound and ranks only the rows between the bounds (a slice of
+    about ``2·slack`` of the rows plus the spread of the ranks). If the bounds miss a rank they are
+    widened to the column's ends. Ranks out of range give None.
     """
     from pyspark.sql import Window
 
     vals = df.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
-    n = vals.count()
-    if k < 1 or k > n:
-        return None
-    q = k / n
-    lo_q, hi_q = max(0.0, q - slack), min(1.0, q + slack)
+    head = vals.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    n = head["n"]
+    wanted = [k for k in ks if 1 <= k <= n]
+    if not wanted:
+        return [None for _ in ks]
+    lo_q = max(0.0, min(wanted) / n - slack)
+    hi_q = min(1.0, max(wanted) / n + slack)
     lo, hi = vals.agg(F.percentile_approx("v", [lo_q, hi_q], accuracy).alias("b")).first()["b"]
-    for _ in range(2):
+    for bounds in ((lo, hi), (head["lo"], head["hi"])):
+        lo, hi = bounds
         below = vals.filter(F.col("v") < lo).count()
         inside = vals.filter((F.col("v") >= lo) & (F.col("v") <= hi))
         m = inside.count()
-        if below < k <= below + m:
-            w = Window.orderBy("v")
-            return inside.withColumn("r", F.row_number().over(w)).filter(F.col("r") == k - below).first()["v"]
-        ends = vals.agg(F.min("v").alias("a"), F.max("v").alias("b")).first()
-        lo, hi = ends["a"], ends["b"]
-    return None
+        if all(below < k <= below + m for k in wanted):
+            ranks = [k - below for k in wanted]
+            picked = inside.withColumn("r", F.row_number().over(Window.orderBy("v"))).filter(F.col("r").isin(ranks)).collect()
+            by_rank = {r["r"]: r["v"] for r in picked}
+            return [by_rank.get(k - below) if k in wanted else None for k in ks]
+    return [None for _ in ks]
+
+
+def order_statistic(df, col: str, k: int, slack: float = 0.001, accuracy: int = 100000):
+    """The exact ``k``-th smallest (1-based) non-null value of ``col``."""
+    return order_statistics(df, col, [k], slack, accuracy)[0]
 
 
 def exact_median(df, col: str):
@@ -70,6 +79,5 @@ def exact_median(df, col: str):
     n = df.filter(F.col(col).isNotNull()).count()
     if n == 0:
         return None
-    a = order_statistic(df, col, (n + 1) // 2)
-    b = a if n % 2 == 1 else order_statistic(df, col, n // 2 + 1)
+    a, b = order_statistics(df, col, [(n + 1) // 2, n // 2 + 1])
     return (a + b) / 2.0
