@@ -88,21 +88,22 @@ def replace_table(
     tag: str = "",
     partition_by: list[str] | None = None,
     sort_within: list[str] | None = None,
-    files_per_partition: int = 16,
+    num_tasks: int | None = None,
 ) -> tuple[DataFrame, bool]:
     """Write ``df`` as the table's next version and switch to it, unless the current version was
     built from the same ``tag`` (then nothing is written). Returns the current table and whether
     a new version was written.
 
-    Partitioned writes shuffle on the partition columns plus a row-hash salt, so one large
-    partition value (a busy month) is written by up to ``files_per_partition`` tasks instead of
-    one. Sorting within partitions keeps min/max statistics tight for lookups by the sort columns.
+    Partitioned writes are range-partitioned on the partition columns plus a row hash: the ranges
+    are balanced by sampled row counts, so a busy partition value (a month holding a third of the
+    rows) is split over several tasks, while each task covers a contiguous run of values and
+    writes few files. Sorting within partitions keeps min/max statistics tight for lookups.
     """
     spark = df.sparkSession
     out = df
     if partition_by:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-        out = out.repartition(*[F.col(c) for c in partition_by], salt)
+        keys = [F.col(c) for c in partition_by] + [F.xxhash64(*[F.col(c) for c in df.columns])]
+        out = out.repartitionByRange(num_tasks, *keys) if num_tasks else out.repartitionByRange(*keys)
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
     for attempt in range(8):
