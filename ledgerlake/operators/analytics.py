@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.stats import discrete_percentile, lower_median
+from ledgerlake.functions.stats import lower_median
 
 
 def event_activity(events: DataFrame, prop: str = "channel", grain: str = "day") -> DataFrame:
