@@ -97,3 +97,57 @@ SELECT account_id, count(*) FILTER (WHERE n >= 2) / count(*) AS repeat_customer_
   avg(CASE WHEN n >= 2 THEN (epoch_us(last) - epoch_us(first)) / 86400e6 / (n - 1) END) AS avg_days_between_repeats
 FROM per GROUP BY account_id
 """
+
+
+# Reference SQL for estimates of the last 365 days and the share converted to an invoice, typing
+# the estimate documents independently of the Spark reader.
+ESTIMATE_CONVERSION_365D_SQL = r"""
+WITH lines AS (
+  SELECT DISTINCT raw FROM doc_snapshot
+  WHERE collection = 'estimates' AND starts_with(raw, '{') AND json_valid(raw) AND json_type(raw) = 'OBJECT'),
+docs AS (
+  SELECT json_extract_string(raw, '$._id') AS id, min(raw) AS raw FROM lines
+  WHERE json_type(json_extract(raw, '$._id')) = 'VARCHAR' GROUP BY 1),
+e AS (
+  SELECT lower(json_extract_string(raw, '$.AccountId')) AS account_id, json_extract(raw, '$.Date') AS dt,
+    CASE WHEN json_type(json_extract(raw, '$.InvoiceId')) NOT IN ('OBJECT', 'ARRAY', 'NULL') THEN json_extract_string(raw, '$.InvoiceId') END AS invoice_id,
+    json_extract_string(raw, '$.IsDeleted') AS del
+  FROM docs),
+d AS (
+  SELECT *,
+    CASE WHEN json_type(dt) = 'OBJECT' THEN
+      CASE WHEN json_type(json_extract(dt, '$."$date"')) = 'OBJECT' THEN make_timestamp(TRY_CAST(json_extract_string(dt, '$."$date"."$numberLong"') AS BIGINT) * 1000)
+           WHEN json_type(json_extract(dt, '$."$date"')) IN ('BIGINT', 'UBIGINT') THEN make_timestamp(TRY_CAST(json_extract_string(dt, '$."$date"') AS BIGINT) * 1000)
+           ELSE TRY_CAST(TRY_CAST(json_extract_string(dt, '$."$date"') AS TIMESTAMPTZ) AS TIMESTAMP) END
+         WHEN json_type(dt) = 'VARCHAR' THEN TRY_CAST(TRY_CAST(json_extract_string(dt, '$') AS TIMESTAMPTZ) AS TIMESTAMP) END AS date
+  FROM e WHERE coalesce(lower(del), 'false') <> 'true')
+SELECT account_id, count(*) AS estimate_count, avg(CASE WHEN invoice_id IS NOT NULL THEN 1.0 ELSE 0.0 END) AS estimate_to_invoice_rate
+FROM d WHERE date >= TIMESTAMP '2023-07-02' AND date < TIMESTAMP '2024-07-01'
+GROUP BY account_id
+"""
+
+# Reference SQL for business-looking clients and distinct work addresses per account.
+CLIENT_SIGNALS_SQL = r"""
+WITH lines AS (
+  SELECT DISTINCT raw FROM doc_snapshot
+  WHERE collection = 'clients' AND starts_with(raw, '{') AND json_valid(raw) AND json_type(raw) = 'OBJECT'),
+docs AS (
+  SELECT json_extract_string(raw, '$._id') AS id, min(raw) AS raw FROM lines
+  WHERE json_type(json_extract(raw, '$._id')) = 'VARCHAR' GROUP BY 1),
+c AS (
+  SELECT lower(json_extract_string(raw, '$.AccountId')) AS account_id,
+    CASE WHEN json_type(json_extract(raw, '$.Info')) = 'ARRAY' THEN CAST(json_extract(raw, '$.Info') AS JSON[]) ELSE [] END AS info
+  FROM docs WHERE json_extract(raw, '$.DeletedAt') IS NULL OR json_type(json_extract(raw, '$.DeletedAt')) = 'NULL'),
+e AS (SELECT account_id, unnest(CASE WHEN len(info) = 0 THEN [NULL::JSON] ELSE info END) AS it FROM c),
+v AS (
+  SELECT account_id,
+    CASE WHEN json_type(json_extract(it, '$.Name')) NOT IN ('OBJECT', 'ARRAY') THEN json_extract_string(it, '$.Name') END AS name,
+    lower(regexp_replace(CASE WHEN json_type(json_extract(it, '$.Address')) NOT IN ('OBJECT', 'ARRAY') THEN json_extract_string(it, '$.Address') END,
+                         '^\s+|\s+$', '', 'g')) AS address
+  FROM e)
+SELECT account_id,
+  coalesce(bool_or(regexp_matches(lower(name), 'llc|inc|corp|property management|llp|ltd')), false) AS b2b_clients_present,
+  count(DISTINCT CASE WHEN address <> '' THEN address END) AS distinct_addresses,
+  count(DISTINCT CASE WHEN address <> '' THEN address END) >= 2 AS multi_address_work
+FROM v GROUP BY account_id
+"""

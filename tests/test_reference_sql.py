@@ -52,6 +52,8 @@ def _duck(root, sql):
         (documents.snapshot_invoices, documents.SNAPSHOT_INVOICES_SQL),
         (accounts.invoice_volume_30d, accounts.INVOICE_VOLUME_30D_SQL),
         (accounts.repeat_clients_365d, accounts.REPEAT_CLIENTS_365D_SQL),
+        (accounts.estimate_conversion_365d, accounts.ESTIMATE_CONVERSION_365D_SQL),
+        (accounts.client_signals, accounts.CLIENT_SIGNALS_SQL),
     ],
 )
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
