@@ -151,3 +151,19 @@ SELECT account_id,
   count(DISTINCT CASE WHEN address <> '' THEN address END) >= 2 AS multi_address_work
 FROM v GROUP BY account_id
 """
+
+
+# Reference SQL for each account's 50 most used item names and 20 most used notes.
+TOP_ITEM_NAMES_SQL = "WITH inv AS (" + SNAPSHOT_INVOICES_SQL + r"""),
+names AS (SELECT account_id, unnest(item_names) AS name FROM inv),
+nc AS (SELECT account_id, name, count(*) AS c FROM names GROUP BY ALL),
+nr AS (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY c DESC, name) AS rk FROM nc),
+tn AS (SELECT account_id, list({'name': name, 'count': c} ORDER BY rk) AS top_item_names FROM nr WHERE rk <= 50 GROUP BY account_id),
+oc AS (SELECT account_id, notes AS value, count(*) AS c FROM inv WHERE regexp_matches(notes, '\S') GROUP BY ALL),
+orr AS (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY c DESC, value) AS rk FROM oc),
+tt AS (SELECT account_id, list({'value': value, 'count': c} ORDER BY rk) AS top_notes FROM orr WHERE rk <= 20 GROUP BY account_id)
+SELECT account_id,
+  CASE WHEN top_item_names IS NULL THEN [] ELSE top_item_names END AS top_item_names,
+  CASE WHEN top_notes IS NULL THEN [] ELSE top_notes END AS top_notes
+FROM tn FULL JOIN tt USING (account_id)
+"""

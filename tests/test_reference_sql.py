@@ -22,6 +22,8 @@ def _norm(v):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
@@ -54,6 +56,7 @@ def _duck(root, sql):
         (accounts.repeat_clients_365d, accounts.REPEAT_CLIENTS_365D_SQL),
         (accounts.estimate_conversion_365d, accounts.ESTIMATE_CONVERSION_365D_SQL),
         (accounts.client_signals, accounts.CLIENT_SIGNALS_SQL),
+        (accounts.top_item_names, accounts.TOP_ITEM_NAMES_SQL),
     ],
 )
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
