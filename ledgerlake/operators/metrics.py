@@ -161,7 +161,7 @@ def account_metrics(
         "b2b_clients_present",
         F.col("distinct_addresses").cast("bigint").alias("distinct_addresses"),
         "multi_address_work",
-        "top_item_names",
+        F.when(F.size("top_item_names") > 0, F.col("top_item_names")).alias("top_item_names"),
         F.timestamp_add("HOUR", F.lit(24), ts(as_of)).alias("expires_at"),
         ts(as_of).alias("updated_at"),
     )

@@ -167,3 +167,33 @@ SELECT account_id,
   CASE WHEN top_notes IS NULL THEN [] ELSE top_notes END AS top_notes
 FROM tn FULL JOIN tt USING (account_id)
 """
+
+
+# Reference SQL for the metrics table: eligible accounts (typed independently) joined with the
+# 30-day volume, repeat clients, estimate conversion, client signals and top item names.
+ACCOUNT_METRICS_SQL = r"""
+WITH lines AS (
+  SELECT DISTINCT raw FROM doc_snapshot
+  WHERE collection = 'accounts' AND starts_with(raw, '{') AND json_valid(raw) AND json_type(raw) = 'OBJECT'),
+docs AS (
+  SELECT json_extract_string(raw, '$._id') AS id, min(raw) AS raw FROM lines
+  WHERE json_type(json_extract(raw, '$._id')) = 'VARCHAR' GROUP BY 1),
+acc AS (
+  SELECT lower(id) AS account_id,
+    CASE WHEN json_type(json_extract(raw, '$.BusinessName')) NOT IN ('OBJECT', 'ARRAY') THEN json_extract_string(raw, '$.BusinessName') END AS business_name,
+    coalesce(lower(trim(json_extract_string(raw, '$.IsDeleted'))) = 'true', false) AS is_deleted,
+    coalesce(lower(trim(json_extract_string(raw, '$.IsTechnical'))) = 'true', false) AS is_technical
+  FROM docs)
+SELECT a.account_id, a.business_name, coalesce(v.invoice_count_30d, 0) AS invoice_count_30d, v.avg_invoice_amount,
+  v.invoice_amount_variance_cv, v.avg_line_items_per_invoice, r.repeat_customer_ratio, r.avg_days_between_repeats,
+  e.estimate_count, e.estimate_to_invoice_rate, c.b2b_clients_present, c.distinct_addresses, c.multi_address_work,
+  CASE WHEN len(t.top_item_names) > 0 THEN t.top_item_names END AS top_item_names,
+  TIMESTAMP '2024-07-02 00:00:00' AS expires_at, TIMESTAMP '2024-07-01 00:00:00' AS updated_at
+FROM acc a
+LEFT JOIN (""" + INVOICE_VOLUME_30D_SQL + """) v USING (account_id)
+LEFT JOIN (""" + REPEAT_CLIENTS_365D_SQL + """) r USING (account_id)
+LEFT JOIN (""" + ESTIMATE_CONVERSION_365D_SQL + """) e USING (account_id)
+LEFT JOIN (""" + CLIENT_SIGNALS_SQL + """) c USING (account_id)
+LEFT JOIN (""" + TOP_ITEM_NAMES_SQL + """) t USING (account_id)
+WHERE NOT a.is_deleted AND NOT a.is_technical
+"""

@@ -57,6 +57,7 @@ def _duck(root, sql):
         (accounts.estimate_conversion_365d, accounts.ESTIMATE_CONVERSION_365D_SQL),
         (accounts.client_signals, accounts.CLIENT_SIGNALS_SQL),
         (accounts.top_item_names, accounts.TOP_ITEM_NAMES_SQL),
+        (accounts.account_metrics_refresh, accounts.ACCOUNT_METRICS_SQL),
     ],
 )
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
