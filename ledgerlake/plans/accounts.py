@@ -169,10 +169,8 @@ FROM tn FULL JOIN tt USING (account_id)
 """
 
 
-# Reference SQL for the metrics table: eligible accounts (typed independently) joined with the
-# 30-day volume, repeat clients, estimate conversion, client signals and top item names.
-ACCOUNT_METRICS_SQL = r"""
-WITH lines AS (
+# Common table expressions typing the account documents independently of the Spark reader.
+ACCOUNTS_TYPED_CTES = r"""lines AS (
   SELECT DISTINCT raw FROM doc_snapshot
   WHERE collection = 'accounts' AND starts_with(raw, '{') AND json_valid(raw) AND json_type(raw) = 'OBJECT'),
 docs AS (
@@ -184,6 +182,20 @@ acc AS (
     coalesce(lower(trim(json_extract_string(raw, '$.IsDeleted'))) = 'true', false) AS is_deleted,
     coalesce(lower(trim(json_extract_string(raw, '$.IsTechnical'))) = 'true', false) AS is_technical
   FROM docs)
+"""
+
+# Reference SQL for eligible accounts and whether each created a live invoice in the last 90 days.
+ELIGIBLE_ACCOUNTS_SQL = "WITH " + ACCOUNTS_TYPED_CTES + """,
+inv AS (""" + SNAPSHOT_INVOICES_SQL + """)
+SELECT a.account_id, EXISTS (
+    SELECT 1 FROM inv i WHERE lower(i.account_id) = a.account_id
+      AND i.created_time >= TIMESTAMP '2024-04-02' AND i.created_time < TIMESTAMP '2024-07-01') AS has_recent_invoice
+FROM acc a WHERE NOT a.is_deleted AND NOT a.is_technical
+"""
+
+# Reference SQL for the metrics table: eligible accounts (typed independently) joined with the
+# 30-day volume, repeat clients, estimate conversion, client signals and top item names.
+ACCOUNT_METRICS_SQL = "WITH " + ACCOUNTS_TYPED_CTES + r"""
 SELECT a.account_id, a.business_name, coalesce(v.invoice_count_30d, 0) AS invoice_count_30d, v.avg_invoice_amount,
   v.invoice_amount_variance_cv, v.avg_line_items_per_invoice, r.repeat_customer_ratio, r.avg_days_between_repeats,
   e.estimate_count, e.estimate_to_invoice_rate, c.b2b_clients_present, c.distinct_addresses, c.multi_address_work,

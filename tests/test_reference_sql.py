@@ -58,6 +58,7 @@ def _duck(root, sql):
         (accounts.client_signals, accounts.CLIENT_SIGNALS_SQL),
         (accounts.top_item_names, accounts.TOP_ITEM_NAMES_SQL),
         (accounts.account_metrics_refresh, accounts.ACCOUNT_METRICS_SQL),
+        (accounts.eligible_accounts, accounts.ELIGIBLE_ACCOUNTS_SQL),
     ],
 )
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
