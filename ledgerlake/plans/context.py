@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import documents as D
 from ledgerlake.session import prepare, shared_dir
-from ledgerlake.sources.snapshot import snapshot_lines
+from ledgerlake.sources.snapshot import SNAPSHOT_TABLE, snapshot_lines
 from ledgerlake.sources.tables import read_table
 
 # The snapshot instant every job is anchored to unless told otherwise (UTC).
@@ -21,36 +21,14 @@ def warehouse_dir(spark: SparkSession, root: str) -> str:
     return f"{shared_dir(spark)}/warehouse/{digest}"
 
 
-def snapshot_tag(spark: SparkSession, lines: DataFrame) -> str:
-    """Identity of the snapshot input: for each root path of the scan, its total size, file count
-    and modification time, read with one metadata call per root (not one per file)."""
+def snapshot_tag(spark: SparkSession, path: str) -> str:
+    """Identity of a snapshot input: its path, total size, file count and modification time, read
+    with one metadata call for the whole folder (not one per file)."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    roots = sorted(_scan_roots(lines))
-    parts = []
-    for root in roots:
-        p = jvm.org.apache.hadoop.fs.Path(root)
-        fs = p.getFileSystem(conf)
-        summary = fs.getContentSummary(p)
-        parts.append(f"{root}:{summary.getLength()}:{summary.getFileCount()}:{fs.getFileStatus(p).getModificationTime()}")
-    return "|".join(parts)
-
-
-def _scan_roots(df: DataFrame) -> list[str]:
-    """Root paths of the file scans under a DataFrame's plan."""
-    plan = df._jdf.queryExecution().analyzed()
-    roots = []
-    leaves = plan.collectLeaves()
-    it = leaves.iterator()
-    while it.hasNext():
-        leaf = it.next()
-        rel = leaf.relation() if hasattr(leaf, "relation") else None
-        if rel is not None and hasattr(rel, "location"):
-            paths = rel.location().rootPaths()
-            pit = paths.iterator()
-            while pit.hasNext():
-                roots.append(pit.next().toString())
-    return roots or list(df.inputFiles())
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(p)
+    return f"{path}:{summary.getLength()}:{summary.getFileCount()}:{fs.getFileStatus(p).getModificationTime()}"
 
 
 # Typed snapshot tables kept in the store: name -> (builder, column whose month partitions it).
@@ -87,7 +65,7 @@ class Inputs:
     @property
     def tag(self) -> str:
         if self._tag is None:
-            self._tag = snapshot_tag(self.spark, self.lines)
+            self._tag = snapshot_tag(self.spark, f"{self.root.rstrip('/')}/{SNAPSHOT_TABLE}.parquet")
         return self._tag
 
     def typed(self, name: str) -> DataFrame:

@@ -17,9 +17,11 @@ from pyspark.sql import types as T
 from ledgerlake.sources.tables import read_table
 
 CORRUPT = "_corrupt_line"
+# Name of the snapshot table under an input folder.
+SNAPSHOT_TABLE = "doc_snapshot"
 
 
-def snapshot_lines(spark: SparkSession, root: str, table: str = "doc_snapshot") -> DataFrame:
+def snapshot_lines(spark: SparkSession, root: str, table: str = SNAPSHOT_TABLE) -> DataFrame:
     """The snapshot as a ``(collection, raw)`` frame."""
     return read_table(spark, root, table).select("collection", "raw")
 
