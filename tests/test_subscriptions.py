@@ -85,3 +85,18 @@ def test_catalog_merge_is_idempotent_and_never_erases(spark):
     blank = spark.createDataFrame([("ios_app", "p", "7", 0, None, None)], src.schema)
     kept = S.merge_sku_catalog(first, blank, "2024-08-01").collect()[0]
     assert kept.sub_price == Decimal("9.99") and kept.sub_length == "31" and str(kept.first_seen_date) == "2024-07-01"
+
+
+def test_active_trend_and_duplicates(spark):
+    subs = spark.createDataFrame(
+        [("u1", dt.datetime(2024, 1, 1), None, None, dt.datetime(2024, 3, 1, 5), True, None, "p1", "ios_app"),
+         ("u1", dt.datetime(2024, 1, 15), None, None, None, True, True, "p2", "web_app"),
+         ("u2", dt.datetime(2024, 2, 1), dt.datetime(2024, 2, 1), None, None, False, False, "p1", "ios_app")],
+        "platform_user_id string, started_at timestamp, expired_at timestamp, refunded_at timestamp, expires_at timestamp, "
+        "is_active boolean, auto_renew_enabled boolean, product_id string, app_name string",
+    )
+    trend = {str(r.month_start): (r.active_subs, r.active_users) for r in S.active_trend(subs, "2023-12-01", "2024-04-01").collect()}
+    assert trend == {"2023-12-01": (0, 0), "2024-01-01": (1, 1), "2024-02-01": (2, 1), "2024-03-01": (1, 1), "2024-04-01": (1, 1)}
+    dup = S.duplicate_subscriptions(subs).collect()
+    assert len(dup) == 1 and dup[0].platform_user_id == "u1" and dup[0].active_renewing == 2
+    assert dup[0].products == ["p1", "p2"] and dup[0].apps == ["ios_app", "web_app"]
