@@ -52,3 +52,23 @@ def test_pnl_buckets(spark):
     assert rows[("2024-02", "overdue")] == (1, 1.0)
     assert rows[("2024-03", "paid")] == (0, 0.0)
     assert rows[("all", "overdue")] == (1, 1.0)
+
+
+def test_job_status_and_amounts(spark):
+    v = "array<struct<worker_id:string,status:string,scheduled_at:timestamp>>"
+    jobs = spark.createDataFrame(
+        [("j1", "a", "Done", None, "USD", Decimal("10.00"), False, []),
+         ("j2", "a", None, "INV-1", "USD", Decimal("20.00"), False, [("w", "Scheduled", dt.datetime(2024, 6, 1))]),
+         ("j3", "a", None, None, "USD", Decimal("30.00"), False, [("w", "Scheduled", dt.datetime(2024, 8, 1))]),
+         ("j4", "a", None, None, "USD", Decimal("40.00"), False, []),
+         ("j5", "a", None, None, "USD", Decimal("50.00"), True, [])],
+        f"id string, account_id string, manual_status string, invoice_id string, currency_code string, scope_total decimal(18,2), is_deleted boolean, visits {v}",
+    )
+    details = spark.createDataFrame(
+        [("inv1", "a", "NotPaid", 100.0, '[{"Amount": 30}]')], "id string, account_id string, status string, total_amount double, received_payments_text string"
+    )
+    js = {r.id: r for r in FN.job_status(jobs, details, "2024-07-01 00:00:00").collect()}
+    assert js["j1"].status == "done" and js["j1"].amount == Decimal("10.00")
+    assert js["j2"].status == "awaiting_completion" and js["j2"].overdue is True and js["j2"].amount == Decimal("70.00")
+    assert js["j3"].status == "scheduled" and js["j3"].overdue is False
+    assert js["j4"].status == "unscheduled" and "j5" not in js
