@@ -104,7 +104,13 @@ def fit(examples: list[tuple[str | None, int]]) -> Classifier:
     compressors = out.compressors()
     features = np.array([measure(t, compressors) for (t, _), part in zip(examples, turn, strict=True) if part == 1])
     out.mean, out.spread = features.mean(0), features.std(0) + 1e-6
-    out.weights = _logistic(_terms((features - out.mean) / out.spread), y[turn == 1])
+    terms = _terms((features - out.mean) / out.spread)
+    out.weights = _logistic(terms, y[turn == 1])
+    # Likeness to good examples may not count against a text: few examples can suggest that by chance.
+    against = [i for i in (1, 3) if out.weights[i] < 0]
+    if against:
+        terms[:, against] = 0
+        out.weights = _logistic(terms, y[turn == 1])
     return out
 
 
