@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.llm import decontamination, mixture, quality_classifier, token_files
+from ledgerlake.llm import decontamination, mixture, quality_classifier, similarity_join, token_files
 from ledgerlake.llm.scratch import written
 
 
@@ -16,6 +16,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return quality_classifier.keep_good(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group whose five-word shingles overlap by four fifths or more."""
+    return similarity_join.keep_one_of_each(docs)
+
+
 def remove_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut copies of test items out of the texts; drop documents that mostly consist of them."""
     return decontamination.remove_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
@@ -33,6 +38,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 STAGES = [
     ("quality classifier", keep_good_quality),
+    ("near copies", drop_near_copies),
     ("benchmark decontamination", remove_benchmark_copies),
     ("source mixture", mix_sources),
     ("token files", write_token_files),
