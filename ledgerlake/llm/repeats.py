@@ -1,12 +1,13 @@
 """Removing long passages that occurred before, found by recompression.
 
-Recompression shortens texts step by step: runs of a token, then pairs of tokens, become single symbols.
-Names are hashes of what they stand for, so tasks agree on them without a shuffle, and which tokens merge
-depends on their neighbours only. Equal passages thus have the same symbols inside, wherever they stand.
+Recompression shortens texts step by step: tokens in runs are renamed, then pairs of tokens become single
+symbols. Names are hashes of what they stand for, so tasks agree on them without a shuffle, and which tokens
+merge depends on their neighbours only. Equal passages thus have the same symbols inside, wherever they stand.
 
 Each window of words is represented by the least symbol well inside it. Symbols that occur once in the corpus
-rule out nearly all windows; only windows whose symbol recurs are compared as a whole. The first occurrence of
-each window stays, and what later ones cover is removed.
+rule out most windows; the others are compared as a whole. Only the first place of each of these windows is
+sent back to its document, which drops what its other ones cover. Frequent passages are added up before they
+are shuffled.
 """
 
 from __future__ import annotations
@@ -14,116 +15,126 @@ from __future__ import annotations
 import functools
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.scratch import written
-from ledgerlake.llm.words import PLAIN, batches, mix, windows
+from ledgerlake.llm.words import PLAIN, Words, batches, mix, sequence_keys, windows
 
 WINDOW = 20
 #: Words beyond a symbol that can change how it is cut, and words that it has at most.
-CONTEXT, SYMBOL = 4, 4
+CONTEXT, SYMBOL = 2, 2
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 _RUN, _PAIR, _SIDE = np.uint64(0x51ED270B7F4A7C15), np.uint64(0x2545F4914F6CDD1D), np.uint64(0x94D049BB133111EB)
 
 
-def symbols(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One round of recompression: (names, first tokens). A run of two equal tokens becomes a symbol, longer
-    runs stay single tokens; then each symbol on the left side joins a following one on the right side,
-    sides being a bit of the name."""
+def symbols(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """One round of recompression of the texts that begin at ``first``: the name of the symbol that begins
+    at each token, or the largest number if none does. Tokens that repeat a neighbour take a run's name.
+    Then each token on the left side joins a following one on the right side, sides being a bit of the name."""
     n = len(tokens)
-    equal = np.zeros(n + 2, bool)
-    equal[1:n] = tokens[1:] == tokens[:-1]  # equal[i]: token i equals the one before
-    twice = equal[1:n] & ~equal[: n - 1] & ~equal[2 : n + 1] if n > 1 else np.empty(0, bool)
-    start = np.flatnonzero(np.append(True, ~twice)) if n else np.empty(0, int)
-    names = tokens[start].copy()
-    run = np.append(twice, False)[start] if n else np.empty(0, bool)
-    names[run] = mix(names[run] ^ _RUN)
+    inner = np.ones(n, bool)  # inner[i]: token i follows another of its text
+    inner[first[first < n]] = False
+    equal = np.append(inner[1:] & (tokens[1:] == tokens[:-1]), False)
+    run = equal | np.append(False, equal[:-1])
+    names = np.where(run, mix(tokens ^ _RUN), tokens)
     left = (mix(names ^ _SIDE) & np.uint64(1)).astype(bool)
-    joined = left[:-1] & ~left[1:]
-    keep = np.append(True, ~joined) if len(names) else joined
-    pair = np.flatnonzero(joined)
-    names[pair] = mix(names[pair] * _PAIR + names[pair + 1])
-    return names[keep], start[keep]
-
-
-def window_symbols(tokens: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
-    """The least symbol inside each window, and all symbols that occur more than once in the text. A symbol
-    counts as inside if the window also holds the context that shaped it."""
-    if len(tokens) < window:
-        return np.empty(0, np.uint64), np.empty(0, np.uint64)
-    names, start = symbols(tokens)
-    at = np.full(len(tokens), _NONE)
-    at[start] = names
+    joined = np.flatnonzero(left[:-1] & ~left[1:] & inner[1:])
+    out = names.copy()
+    out[joined] = mix(names[joined] * _PAIR + names[joined + 1])
+    out[joined + 1] = _NONE
+    return out
+
+
+class Stretches(NamedTuple):
+    """Windows in a row that are represented by the same symbol: the first window, their number, the
+    symbol's name and the text."""
+
+    start: np.ndarray
+    count: np.ndarray
+    name: np.ndarray
+    text: np.ndarray
+
+
+def stretches(found: Words, window: int = WINDOW) -> Stretches:
+    """All windows of a run of texts. A symbol represents a window only if that also holds the context
+    which shaped it; every window has one."""
+    n = len(found.hash) - window + 1
+    size = np.maximum(np.diff(found.first) - window + 1, 0)
+    if n <= 0 or not size.any():
+        return Stretches(*[np.empty(0, np.int64)] * 2, np.empty(0, np.uint64), np.empty(0, np.int64))
+    at = symbols(found.hash, found.first)[CONTEXT:]
     width = window - 2 * CONTEXT - SYMBOL + 1
-    n = len(tokens) - window + 1
-    least = at[CONTEXT : CONTEXT + n].copy()
+    least = at[:n].copy()
     for i in range(1, width):
-        np.minimum(least, at[CONTEXT + i : CONTEXT + i + n], out=least)
-    ordered = np.sort(names)
-    return least, ordered[1:][ordered[1:] == ordered[:-1]]
+        np.minimum(least, at[i : i + n], out=least)
+    place = np.zeros(n, np.int64)
+    for i in range(width - 1, -1, -1):
+        place[at[i : i + n] == least] = i
+    place += np.arange(n)
+    text = np.repeat(np.arange(len(size)), size)
+    windows_at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(found.first[:-1], size)
+    place = place[windows_at]
+    begin = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (text[1:] != text[:-1])))
+    return Stretches(windows_at[begin], np.diff(np.append(begin, len(place))), least[windows_at[begin]], text[begin])
 
 
-def _key(tokens: np.ndarray) -> int:
-    """A name for a whole text's words."""
-    return int(mix(windows(tokens, len(tokens)) + np.uint64(len(tokens))).view(np.int64)[0]) if len(tokens) else 0
-
-
-def _lists(parts: list[np.ndarray]) -> pa.Array:
-    ends = np.cumsum([0] + [len(x) for x in parts], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts) if parts else np.empty(0), pa.int64()))
+def _lists(values: np.ndarray, text: np.ndarray, texts: int) -> pa.Array:
+    ends = np.searchsorted(text, np.arange(texts + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values, pa.int64()))
 
 
 def _survey(stream: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for rows, found in batches(stream, PLAIN):
-        n, key, digest, once, again = np.diff(found.first), [], [], [], []
-        for text, a, b in zip(rows.column("text"), found.first[:-1], found.first[1:], strict=True):
-            tokens = found.hash[a:b]
-            digest.append(hashlib.sha256(b" ".join((text.as_py() or "").encode().split())).hexdigest())
-            key.append(_key(tokens))
-            least, repeated = window_symbols(tokens, window)
-            own = np.unique(least)
-            twice = np.isin(own, repeated)
-            once.append(own[~twice].view(np.int64))
-            again.append(own[twice].view(np.int64))
-        yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(n, pa.int64()), pa.array(key, pa.int64()), pa.array(digest), _lists(once), _lists(again)], ["doc_id", "n_words", "key", "sha256", "once", "again"])
+        digests = [hashlib.sha256(b" ".join(t.encode().split()) if t else b"").hexdigest() for t in rows.column("text").to_pylist()]
+        own = stretches(found, window)
+        columns = [rows.column("doc_id"), pa.array(np.diff(found.first)), pa.array(sequence_keys(found)), pa.array(digests), _lists(own.name.view(np.int64), own.text, rows.num_rows)]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "key", "sha256", "symbols"])
+
+
+def _members(name: np.ndarray, text: np.ndarray, lists: pa.ListArray) -> np.ndarray:
+    """Which (name, text) pairs are in the texts' lists."""
+    number = np.repeat(np.arange(len(lists)), np.diff(np.asarray(lists.offsets)))
+    values = np.asarray(lists.flatten()).view(np.uint64)
+    tag = lambda v, t: v ^ mix(t.astype(np.uint64) + np.uint64(1))
+    return np.isin(tag(name, text), tag(values, number))
+
+
+def _recurring(rows: pa.RecordBatch, found: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows whose symbol recurs: (first word, text, name)."""
+    own = stretches(found, window)
+    chosen = _members(own.name, own.text, rows.column("symbols"))
+    count = own.count[chosen]
+    at = np.repeat(own.start[chosen] - np.cumsum(count) + count, count) + np.arange(count.sum())
+    return at, np.repeat(own.text[chosen], count), windows(found.hash, window)[at] if len(at) else np.empty(0, np.uint64)
 
 
 def _candidates(stream: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Windows whose symbol recurs, as (window, doc_id, start, version)."""
     for rows, found in batches(stream, PLAIN):
-        names, starts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for key, symbol, a, b in zip(rows.column("key").to_pylist(), rows.column("symbols"), found.first[:-1], found.first[1:], strict=True):
-            tokens = found.hash[a:b]
-            start = np.empty(0, np.int64)
-            if _key(tokens) == key:
-                start = np.flatnonzero(np.isin(window_symbols(tokens, window)[0].view(np.int64), np.asarray(symbol.values)))
-            names.append(windows(tokens, window)[start].view(np.int64) if len(start) else start)
-            starts.append(start)
-        count = [len(x) for x in starts[1:]]
-        columns = [np.concatenate(names), np.repeat(np.asarray(rows.column("doc_id")), count), np.concatenate(starts), np.repeat(np.asarray(rows.column("version")), count)]
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.int32()), strict=True)], ["window", "doc_id", "start", "version"])
+        at, text, name = _recurring(rows, found, window)
+        yield pa.RecordBatch.from_arrays([pa.array(name.view(np.int64)), rows.column("doc_id").take(pa.array(text)), pa.array(at - found.first[text], pa.int64())], ["window", "doc_id", "start"])
 
 
 def _remove(stream: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for rows, found in batches(stream, PLAIN):
-        removed, kept = [], []
-        for key, text, later, a, b in zip(rows.column("key").to_pylist(), rows.column("text"), rows.column("later"), found.first[:-1], found.first[1:], strict=True):
-            if _key(found.hash[a:b]) != key:  # another text with the same id
-                removed.append(None)
-                kept.append(None)
-                continue
-            change = np.zeros(b - a + 1, np.int64)
-            start = np.asarray(later.values)
-            change[start] += 1
-            change[start + window] -= 1
-            gone = np.cumsum(change[:-1]) > 0
-            removed.append(int(gone.sum()))
-            kept.append(b" ".join([w for w, g in zip(text.as_py().encode().split(), gone.tolist(), strict=True) if not g]).decode())
-        yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("key"), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["doc_id", "key", "n_removed", "kept"])
+        at, text, name = _recurring(rows, found, window)
+        placed = name ^ ((at - found.first[text]).astype(np.uint64) << np.uint64(32))
+        later = at[~_members(placed, text, rows.column("firsts"))]
+        change = np.zeros(len(found.hash) + 1, np.int64)
+        change[later] += 1
+        change[later + window] -= 1
+        gone = np.cumsum(change[:-1]) > 0
+        removed = np.diff(np.append(0, np.cumsum(gone))[found.first])
+        kept: list[str | None] = [None] * rows.num_rows
+        for i in np.flatnonzero(removed).tolist():
+            marks = gone[found.first[i] : found.first[i + 1]].tolist()
+            kept[i] = b" ".join([w for w, g in zip(rows.column("text")[i].as_py().encode().split(), marks, strict=True) if not g]).decode()
+        columns = [rows.column("doc_id"), pa.array(sequence_keys(found)), pa.array(removed), pa.array(kept, pa.string())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "n_removed", "kept"])
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -131,37 +142,31 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     A word goes if it lies in ``window`` consecutive words that also start earlier: in a document with a
     smaller id, or before in the same one. ``kept`` holds the remaining words, joined by single spaces,
-    where some went and some stayed; kept_sha256 is a digest of them for every row. Texts with fewer words,
+    where some went; kept_sha256 is a digest of the remaining words for every row. Texts with fewer words,
     null ones too, stay whole. Rows that repeat an id are one document whose texts start at the same place.
     Rows without an id count as one document after all others.
     """
     last = 2**63 - 1
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("doc_id"), F.col("text").cast("string"))
-    survey = written(
-        docs.mapInArrow(functools.partial(_survey, window=window), "doc_id long, n_words long, key long, sha256 string, once array<long>, again array<long>"), "survey"
-    )
-    # Later copies of a whole text go altogether; one row for each text takes part in the search.
-    long = survey.filter(f"n_words >= {int(window)}")
-    first = long.groupBy("key").agg(F.min("doc_id").alias("first"))
-    sole = long.join(first, "key").filter("doc_id = first").dropDuplicates(["key"])
-    sole = written(sole.withColumn("version", F.row_number().over(Window.partitionBy("doc_id").orderBy("key"))).select("doc_id", "version", "key", "once", "again"), "texts")
-
-    entries = sole.select("doc_id", "version", F.explode("once").alias("symbol"))
-    own = sole.select("doc_id", "version", F.explode("again").alias("symbol"))
-    recurring = entries.select("symbol", F.lit(1).alias("n")).union(own.select("symbol", F.lit(2))).groupBy("symbol").agg(F.sum("n").alias("n")).filter("n > 1")
-    found = entries.join(recurring.select("symbol"), "symbol").select("doc_id", "version", "symbol").union(own)
-    names = sole.select("doc_id", "version", "key")
-    wanted = found.groupBy("doc_id", "version").agg(F.collect_list("symbol").alias("symbols")).join(names, ["doc_id", "version"])
-    texts = docs.join(wanted, "doc_id").select("doc_id", "version", "key", "text", "symbols")
-    candidates = written(texts.mapInArrow(functools.partial(_candidates, window=window), "window long, doc_id long, start long, version int"), "windows")
-
-    place = F.struct("doc_id", "start")
-    earliest = candidates.groupBy("window").agg(F.min(place).alias("earliest"), F.max(place).alias("latest")).filter("earliest < latest").select("window", "earliest")
-    later = candidates.join(earliest, "window").filter(place > F.col("earliest")).groupBy("doc_id", "version").agg(F.collect_set("start").alias("later"))
-    cut = docs.join(later.join(names, ["doc_id", "version"]), "doc_id").select("doc_id", "key", "text", "later")
-    cut = cut.mapInArrow(functools.partial(_remove, window=window), "doc_id long, key long, n_removed long, kept string").filter("kept IS NOT NULL")
+    survey = written(docs.mapInArrow(functools.partial(_survey, window=window), "doc_id long, n_words long, key long, sha256 string, symbols array<long>"), "survey")
+
+    # Later copies of a whole text go altogether and take no part in the search.
+    first = written(survey.filter(f"n_words >= {int(window)}").groupBy("key").agg(F.min("doc_id").alias("first")), "texts")
+    sole = survey.join(first, "key").filter("doc_id = first")
+    entries = sole.select("doc_id", F.explode("symbols").alias("symbol"))
+    recurring = entries.groupBy("symbol").agg(F.count("*").alias("n")).filter("n > 1").select("symbol")
+    wanted = written(entries.join(recurring, "symbol").groupBy("doc_id").agg(F.collect_set("symbol").alias("symbols")), "symbols")
+
+    texts = docs.join(wanted, "doc_id").select("doc_id", "text", "symbols")
+    candidates = texts.mapInArrow(functools.partial(_candidates, window=window), "window long, doc_id long, start long")
+    places = candidates.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("place"))
+    # A window's name and place in one number: texts that share an id may begin with the same window.
+    placed = F.col("window").bitwiseXOR(F.shiftleft("place.start", 32))
+    firsts = written(places.groupBy("place.doc_id").agg(F.collect_list(placed).alias("firsts")), "places")
+
+    cut = texts.join(firsts, "doc_id", "left").withColumn("firsts", F.coalesce("firsts", F.array().cast("array<long>")))
+    cut = cut.mapInArrow(functools.partial(_remove, window=window), "doc_id long, key long, n_removed long, kept string").filter("n_removed > 0")
     cut = cut.withColumn("digest", F.sha2(F.col("kept").cast("binary"), 256)).dropDuplicates(["doc_id", "key"])
-
     copy = F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))
     return (
         survey.select("doc_id", "n_words", "key", "sha256")

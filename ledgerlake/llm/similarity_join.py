@@ -50,7 +50,7 @@ def least_overlap(n: int, percent: int) -> int:
 
 def spare(n: int, percent: int) -> int:
     """How many of its first shingles a set must at least share; the more, the longer the stretch."""
-    return max(1, (n - least_overlap(n, percent)) // 2)
+    return max(1, n - least_overlap(n, percent))
 
 
 def _sets(stream: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -140,7 +140,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     shared = entries.groupBy("shingle").agg(F.count("*").alias("sets")).filter("sets > 1")
     # ``m`` is the smallest size of a partner, which sets how many entries are shared at least.
     smallest = F.expr(f"(n * {percent} + 99) DIV 100")
-    needed = F.greatest(F.lit(1), F.expr(f"(m - (m * {percent} + 99) DIV 100) DIV 2"))
+    needed = F.greatest(F.lit(1), F.expr(f"m - (m * {percent} + 99) DIV 100"))
     rare = (
         entries.join(shared, "shingle")
         .groupBy("key", "n")

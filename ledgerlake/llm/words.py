@@ -130,6 +130,16 @@ def words(data: np.ndarray, offsets: np.ndarray, values: np.ndarray) -> Words:
     return Words(mix(out), np.searchsorted(start, offsets), start, end, data)
 
 
+def sequence_keys(found: Words) -> np.ndarray:
+    """A name for each text's whole sequence of words; 0 for texts without words."""
+    n = np.diff(found.first)
+    place = np.arange(len(found.hash)) - np.repeat(found.first[:-1], n)
+    sums = np.zeros(len(found.hash) + 1, np.uint64)
+    np.cumsum(mix(found.hash + mix(place.astype(np.uint64))), out=sums[1:])
+    keys = mix(sums[found.first[1:]] - sums[found.first[:-1]] + n.astype(np.uint64))
+    return np.where(n > 0, keys, np.uint64(0)).view(np.int64)
+
+
 def windows(hashes: np.ndarray, length: int) -> np.ndarray:
     """The hash of every ``length`` consecutive word hashes; one per starting word, none at the end."""
     n = len(hashes) - length + 1

@@ -46,10 +46,8 @@ def test_equal_passages_have_equal_symbols_inside():
         inside = []
         for _ in range(2):
             before, after = (rng.integers(1, 4, rng.integers(0, 9)).astype(np.uint64) for _ in range(2))
-            names, start = symbols(np.concatenate([before, passage, after]))
-            at = start - len(before)
-            ends = np.append(at[1:], len(passage) + len(after))
-            inside.append([(int(a), int(n)) for a, e, n in zip(at, ends, names) if a >= 4 and e <= 8])
+            names = symbols(np.concatenate([before, passage, after]), np.array([0]))
+            inside.append(names[len(before) + 2 : len(before) + 9].tolist())
         assert inside[0] == inside[1]
 
 

@@ -72,7 +72,7 @@ def test_products_count_common_columns():
 def test_components_of_a_chain_a_star_and_a_ring(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(500, i) for i in range(501, 540)] + [(3, 520)]
-    ring = [(i, (i + 1) % 7 + 1000) for i in range(1000, 1007)] + [(1006, 1000), (7, 7)]
+    ring = [(1000 + i, 1000 + (i + 1) % 7) for i in range(7)] + [(7, 7)]
     got = dict(tuple(r) for r in components(spark.createDataFrame(chain + star + ring, "x long, y long")).collect())
     assert all(got[i] == 100 for i in range(101, 161)) and all(got[i] == 3 for i in range(500, 540))
-    assert 7 not in got and len(got) == 60 + 40 + len({x for r in ring[:-1] for x in r}) - 1
+    assert 7 not in got and len(got) == 60 + 40 + 6
