@@ -4,8 +4,8 @@ Recompression shortens texts step by step: tokens in runs are renamed, then pair
 symbols. Names are hashes of what they stand for, so tasks agree on them without a shuffle, and which tokens
 merge depends on their neighbours only. Equal passages thus have the same symbols inside, wherever they stand.
 
-Each window of words is represented by the least symbol well inside it. Symbols that occur once in the corpus
-rule out most windows; the others are compared as a whole. Only the first place of each of these windows is
+Each window of words is represented by the least symbol well inside it, which the next level joins with its
+neighbours. Such high-level symbols that occur once in the corpus rule out most windows; the others are compared as a whole. Only the first place of each of these windows is
 sent back to its document, which drops what its other ones cover. Frequent passages are added up before they
 are shuffled.
 """
@@ -26,8 +26,9 @@ from ledgerlake.llm.scratch import written
 from ledgerlake.llm.words import PLAIN, Words, batches, mix, sequence_keys, windows
 
 WINDOW = 20
-#: Words beyond a symbol that can change how it is cut, and words that it has at most.
-CONTEXT, SYMBOL = 2, 2
+#: Words before a symbol that can change how it is cut, and words that its name on the next level covers: these
+#: and the following ones. Runs of so many words seldom recur by chance.
+CONTEXT, COVERED = 2, 8
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 _RUN, _PAIR, _SIDE = np.uint64(0x51ED270B7F4A7C15), np.uint64(0x2545F4914F6CDD1D), np.uint64(0x94D049BB133111EB)
 
@@ -61,14 +62,14 @@ class Stretches(NamedTuple):
 
 
 def stretches(found: Words, window: int = WINDOW) -> Stretches:
-    """All windows of a run of texts. A symbol represents a window only if that also holds the context
-    which shaped it; every window has one."""
+    """All windows of a run of texts. The least symbol inside a window represents it, by the name that it has
+    together with its neighbours; all of them lie in the window."""
     n = len(found.hash) - window + 1
     size = np.maximum(np.diff(found.first) - window + 1, 0)
     if n <= 0 or not size.any():
         return Stretches(*[np.empty(0, np.int64)] * 2, np.empty(0, np.uint64), np.empty(0, np.int64))
     at = symbols(found.hash, found.first)[CONTEXT:]
-    width = window - 2 * CONTEXT - SYMBOL + 1
+    width = window - COVERED + 1
     least = at[:n].copy()
     for i in range(1, width):
         np.minimum(least, at[i : i + n], out=least)
@@ -80,7 +81,7 @@ def stretches(found: Words, window: int = WINDOW) -> Stretches:
     windows_at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(found.first[:-1], size)
     place = place[windows_at]
     begin = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (text[1:] != text[:-1])))
-    return Stretches(windows_at[begin], np.diff(np.append(begin, len(place))), least[windows_at[begin]], text[begin])
+    return Stretches(windows_at[begin], np.diff(np.append(begin, len(place))), windows(found.hash, COVERED)[place[begin]], text[begin])
 
 
 def _lists(values: np.ndarray, text: np.ndarray, texts: int) -> pa.Array:
@@ -142,7 +143,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     A word goes if it lies in ``window`` consecutive words that also start earlier: in a document with a
     smaller id, or before in the same one. ``kept`` holds the remaining words, joined by single spaces,
-    where some went; kept_sha256 is a digest of the remaining words for every row. Texts with fewer words,
+    where some went (``window`` is 9 at least); kept_sha256 is a digest of the remaining words for every row. Texts with fewer words,
     null ones too, stay whole. Rows that repeat an id are one document whose texts start at the same place.
     Rows without an id count as one document after all others.
     """
