@@ -92,9 +92,9 @@ def bounded(ts: Column, low: str = "2010-01-01", high_exclusive: str = "2031-01-
 
 
 def string(col) -> Column:
-    """A leaf that should be text; objects and arrays become NULL."""
+    """A leaf that should be text; objects and arrays become NULL. Text that only begins like one stays."""
     c = _c(col)
-    return F.when(~(_is_object(c) | F.ltrim(c).startswith("[")), c)
+    return F.when(~F.ltrim(c).rlike(r"^[\[{]") | F.try_parse_json(c).isNull(), c)
 
 
 def struct_of(col, fields: list[str]) -> Column:

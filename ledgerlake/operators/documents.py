@@ -337,8 +337,8 @@ def snapshot_rejects(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             | parsed.isNull()
             | parsed[CORRUPT].isNotNull()
         ).alias("not_json"),
-        # A string _id is one whose JSON value is quoted text.
-        F.col("raw").rlike(r'"_id"\s*:\s*"').alias("string_id"),
+        # The document's own _id, not that of something inside it.
+        F.coalesce(F.schema_of_variant(F.try_variant_get(F.try_parse_json("raw"), "$._id", "variant")) == "STRING", F.lit(False)).alias("string_id"),
     )
     # Exact copies: every line of a (collection, raw) group after the first.
     # Lines are grouped by a SHA-256 of their text so the shuffle carries 32 bytes, not the document.

@@ -45,7 +45,7 @@ def invoice_totals(details: DataFrame) -> DataFrame:
         "items",
         lambda it: F.struct(
             F.coalesce(
-                (X.decimal(it["quantity_text"], 28, 6) * X.decimal(it["unit_price_text"], 28, 6)).cast(WORK), zero
+                F.try_multiply(X.decimal(it["quantity_text"], 18, 6), X.decimal(it["unit_price_text"], 18, 6)).try_cast(WORK), zero
             ).alias("amount"),
             F.coalesce(it["is_tax_applied"], F.lit(False)).alias("taxed"),
         ),
@@ -67,23 +67,24 @@ def invoice_totals(details: DataFrame) -> DataFrame:
     ).cast(WORK)
     d = d.withColumn("discount", discount)
     base = F.when(F.col("subtotal") == 0, zero).otherwise(
-        F.col("taxable") * (F.lit(1).cast(WORK) - F.col("discount") / F.col("subtotal"))
+        # Multiplied before it is divided: a quotient cut off too early can tip half a cent.
+        F.try_multiply(F.col("taxable"), F.col("subtotal") - F.col("discount")) / F.col("subtotal")
     ).cast(WORK)
     rate = X.decimal(F.col("tax_leaf.PercentValue"), 28, 6).cast(WORK)
     ttype = X.integer(F.col("tax_leaf.Type"))
     exclusive = F.round(base * rate / 100, 2)
     inclusive = F.round(base - base / (F.lit(1).cast(WORK) + rate / 100), 2)
     tax = F.coalesce(F.when(ttype == 0, exclusive).when(ttype == 1, inclusive), zero)
-    d = d.withColumn("tax", tax.cast("decimal(18,2)")).withColumn(
+    d = d.withColumn("tax", tax.try_cast("decimal(18,2)")).withColumn(
         "exclusive_tax", F.when(ttype == 0, F.col("tax")).otherwise(F.lit(0).cast("decimal(18,2)"))
     )
-    total = (F.col("subtotal") - F.col("discount") + F.col("exclusive_tax")).cast("decimal(18,2)")
+    total = (F.col("subtotal") - F.col("discount") + F.col("exclusive_tax")).try_cast("decimal(18,2)")
     d = d.withColumn("total", total).withColumn("received", received_total_decimal().cast("decimal(18,2)"))
     return d.select(
         "invoice_id",
         "account_id",
-        F.round("subtotal", 2).cast("decimal(18,2)").alias("subtotal"),
-        F.round("discount", 2).cast("decimal(18,2)").alias("discount"),
+        F.round("subtotal", 2).try_cast("decimal(18,2)").alias("subtotal"),
+        F.round("discount", 2).try_cast("decimal(18,2)").alias("discount"),
         "tax",
         "total",
         "received",

@@ -12,18 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
-IBAN = r"\b[A-Z]{2}[0-9]{2}[A-Za-z0-9]{10,30}\b"
+IBAN = r"\b[A-Za-z]{2}[0-9]{2}[A-Za-z0-9]{10,30}\b"
 CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
 PHONE = r"(?<![0-9+])\+?\(?[0-9](?:[ .()-]*[0-9]){9,10}(?![0-9])"
 BANK = r"(?<![0-9])[0-9]{8,17}(?![0-9])"
 
-# Replacement steps in order: e-mails first (they hold names and digits), then known terms, then
-# digit patterns from the most specific to the most general.
-PATTERN_STEPS = [("IBAN", IBAN), ("CARD", CARD), ("PHONE", PHONE), ("BANK", BANK)]
+# All kinds are looked for in one pass, so replaced text is never searched again. Where several begin at
+# the same place, e-mails come first, then known terms, then digit patterns from the most specific on.
+PATTERNS = [("IBAN", IBAN), ("CARD", CARD), ("PHONE", PHONE), ("BANK", BANK)]
 
 
 def _quoted_alternation(terms: Column) -> Column:
-    """``(?i)`` alternation of terms quoted literally, longest first; NULL when there are none."""
+    """Alternation of terms quoted literally, longest first; NULL when there are none."""
     ordered = F.array_sort(
         F.array_distinct(terms),
         lambda a, b: F.when(F.length(a) != F.length(b), F.length(b) - F.length(a)).otherwise(
@@ -31,7 +31,7 @@ def _quoted_alternation(terms: Column) -> Column:
         ).cast("int"),
     )
     quoted = F.transform(ordered, lambda t: F.concat(F.lit(r"\Q"), F.replace(t, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")))
-    return F.when(F.size(ordered) > 0, F.concat(F.lit("(?i)(?:"), F.array_join(quoted, "|"), F.lit(")")))
+    return F.when(F.size(ordered) > 0, F.concat(F.lit("(?i:"), F.array_join(quoted, "|"), F.lit(")")))
 
 
 def known_terms(clients: DataFrame, min_len: int = 3) -> DataFrame:
@@ -46,24 +46,22 @@ def known_terms(clients: DataFrame, min_len: int = 3) -> DataFrame:
     return g.select("account_id", _quoted_alternation(F.col("names")).alias("name_re"), _quoted_alternation(F.col("addresses")).alias("addr_re"))
 
 
-def _step(text: Column, count: Column, pattern, token: str) -> tuple[Column, Column]:
-    pat = F.lit(pattern) if isinstance(pattern, str) else pattern
-    hits = F.coalesce(F.size(F.regexp_extract_all(text, pat, 0)), F.lit(0))
-    replaced = F.when(pat.isNull(), text).otherwise(F.regexp_replace(text, pat, F.lit(f"[{token}]")))
-    return replaced, count + F.when(pat.isNull(), F.lit(0)).otherwise(hits)
-
-
 def redact_notes(invoices: DataFrame, clients: DataFrame) -> DataFrame:
     """One row per live invoice with a non-blank note: the note with entities replaced, the number
     of replacements, and ``failed`` (the note is withheld) when it could not be processed."""
     notes = invoices.filter(F.col("notes").rlike(r"\S")).select(F.col("id").alias("invoice_id"), "account_id", "notes")
     j = notes.join(known_terms(clients), "account_id", "left")
-    text, count = F.col("notes"), F.lit(0).cast("bigint")
-    text, count = _step(text, count, EMAIL, "EMAIL")
-    text, count = _step(text, count, F.col("addr_re"), "LOCATION")
-    text, count = _step(text, count, F.col("name_re"), "PERSON")
-    for token, pattern in PATTERN_STEPS:
-        text, count = _step(text, count, pattern, token)
+    kinds = [("EMAIL", F.lit(EMAIL)), ("LOCATION", F.col("addr_re")), ("PERSON", F.col("name_re")), *((token, F.lit(p)) for token, p in PATTERNS)]
+    j = j.withColumn("any", F.concat_ws("|", *[F.concat(F.lit("(?:"), p, F.lit(")")) for _, p in kinds]))
+
+    def token(found: Column) -> Column:
+        is_kind = lambda p: F.coalesce(F.regexp_like(found, F.concat(F.lit("^(?:"), p, F.lit(")$"))), F.lit(False))
+        return F.coalesce(*[F.when(is_kind(p), F.lit(f"[{name}]")) for name, p in kinds], F.lit("[BANK]"))
+
+    j = j.withColumn("found", F.regexp_extract_all("notes", F.col("any"), F.lit(0))).withColumn("between", F.split("notes", F.col("any"), -1))
+    text = F.array_join(F.transform("between", lambda part, i: F.concat(part, F.when(i < F.size("found"), token(F.get("found", i))).otherwise(""))), "")
+    text = F.when(F.size("found") == 0, F.col("notes")).otherwise(text)
+    count = F.size("found")
     out = j.select("invoice_id", "account_id", text.alias("redacted_notes"), count.cast("bigint").alias("entity_count"))
     return out.withColumn("failed", F.col("redacted_notes").isNull()).withColumn(
         "entity_count", F.when(F.col("failed"), F.lit(None).cast("bigint")).otherwise(F.col("entity_count"))

@@ -46,13 +46,14 @@ def metrics_frame(spark: SparkSession, root: str, as_of: str = AS_OF, require_re
 
 
 def account_metrics_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Compute account metrics at the snapshot instant and upsert them into the metrics table.
+    """Compute account metrics at the snapshot instant and upsert them into the metrics table; accounts
+    that no longer qualify leave it.
 
     The upsert writes nothing when no row changes, so rerunning with the same inputs is a no-op.
     """
     fresh = metrics_frame(spark, root)
     path = store.table_path(spark, warehouse_dir(spark, root), "account_metrics")
-    table, _ = store.upsert(fresh, path, key=["account_id"], order_by="updated_at")
+    table, _ = store.upsert(fresh, path, key=["account_id"], order_by="updated_at", complete=True)
     return table.select(*M.METRIC_COLUMNS)
 
 

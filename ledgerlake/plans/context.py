@@ -68,6 +68,11 @@ class Inputs:
             self._tag = snapshot_tag(self.spark, f"{self.root.rstrip('/')}/{SNAPSHOT_TABLE}.parquet")
         return self._tag
 
+    @property
+    def run_id(self) -> str:
+        """A folder name for runs over this snapshot."""
+        return f"snapshot-{hashlib.sha256(self.tag.encode()).hexdigest()[:16]}"
+
     def typed(self, name: str) -> DataFrame:
         """The stored typed table ``name``, built from the snapshot when missing or stale."""
         from ledgerlake.sources import store

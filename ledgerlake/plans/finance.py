@@ -18,12 +18,12 @@ def paid_totals(spark: SparkSession, root: str) -> DataFrame:
     return FN.paid_totals(i.invoice_details, payment_orders_frame(i), i.accounts)
 
 
-def paid_statement(spark: SparkSession, root: str, year: int = 2024, currency: str = "USD", run_id: str = "latest") -> DataFrame:
+def paid_statement(spark: SparkSession, root: str, year: int = 2024, currency: str = "USD", run_id: str | None = None) -> DataFrame:
     """Statement of paid invoices for a year and currency, exported as one CSV file per account
-    under ``run_id``; an existing export of that run is kept as it is."""
+    under ``run_id`` (by default one for each snapshot); an existing export of that run is kept as it is."""
     i = Inputs(spark, root)
     st = FN.paid_statement(i.invoice_details, i.accounts, year, currency)
-    out = f"{warehouse_dir(spark, root)}/exports/paid_statement_{year}_{currency}/{run_id}"
+    out = f"{warehouse_dir(spark, root)}/exports/paid_statement_{year}_{currency}/{run_id or i.run_id}"
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(out)
     if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):

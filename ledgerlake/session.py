@@ -29,14 +29,15 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and written intermediate tables.
 
-    Uses the cluster's ``spark.checkpoint.dir``. Only when the session has none (a local run or
-    a test) a fresh folder is created and registered as the checkpoint directory.
+    Uses the cluster's ``spark.checkpoint.dir`` itself, so tables outlive the application that wrote them.
+    Only when a local session has none, a fresh folder is created and registered; on a cluster that is an
+    error, as executors could not see a folder of the driver's machine.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="ledgerlake-")
         sc.setCheckpointDir(path)
         spark.conf.set("spark.checkpoint.dir", path)

@@ -133,11 +133,12 @@ def upsert(
     key: list[str],
     order_by: str | None = None,
     tag: str = "",
+    complete: bool = False,
 ) -> tuple[DataFrame, bool]:
     """Merge ``updates`` into the table by ``key``: new keys are inserted, existing keys take the
     update row (the latest by ``order_by`` when several updates share a key, and only when it is
     not older than the stored row). Writes nothing when no row would change, so replaying a batch
-    is a no-op."""
+    is a no-op. With ``complete``, ``updates`` holds every key that should exist: others are removed."""
     spark = updates.sparkSession
     if order_by:
         w = Window.partitionBy(*key).orderBy(F.col(order_by).desc())
@@ -148,14 +149,15 @@ def upsert(
     if current is None:
         return replace_table(updates, table_path, tag)
     updates = updates.select(*current.columns)
+    gone = current.join(updates.select(*key), key, "left_anti") if complete else current.limit(0)
     if order_by:
         stale = updates.alias("u").join(current.alias("c"), key).filter(F.col(f"u.{order_by}") < F.col(f"c.{order_by}"))
         updates = updates.join(stale.select(*[F.col(f"u.{k}").alias(k) for k in key]), key, "left_anti")
     hashed = current.select(*key, row_hash(current).alias("_h"))
     changed = updates.withColumn("_h", row_hash(updates)).join(hashed, [*key, "_h"], "left_anti").drop("_h")
-    if changed.isEmpty():
+    if changed.isEmpty() and gone.isEmpty():
         return current, False
-    merged = current.join(changed.select(*key), key, "left_anti").unionByName(changed)
+    merged = current.join(changed.select(*key).union(gone.select(*key)), key, "left_anti").unionByName(changed)
     return replace_table(merged, table_path, tag)
 
 

@@ -18,3 +18,10 @@ def test_redaction_probe(spark):
     assert r.redacted_notes == "Call [PERSON] at [PHONE] or [EMAIL]; site [LOCATION], card [CARD], acct [BANK]"
     assert r.entity_count == 6 and r.failed is False
     assert rows["i2"].redacted_notes == "Vera Lind is another account's client" and rows["i2"].entity_count == 0
+
+
+def test_tokens_are_never_searched_again(spark):
+    # Made-up note and client for the test.
+    inv = spark.createDataFrame([("i1", "a", "Cat at 12 Oak Rd, de89370400440532013000; no more")], "id string, account_id string, notes string")
+    clients = spark.createDataFrame([("c1", "a", "k", [("Cat", "12 Oak Rd")], None)], "id string, account_id string, client_key string, info array<struct<name:string,address:string>>, email string")
+    assert redact_notes(inv, clients).first().redacted_notes == "[PERSON] at [LOCATION], [IBAN]; no more"
