@@ -141,19 +141,20 @@ def merge_sku_catalog(target: DataFrame | None, source: DataFrame, as_of: str) -
 
 
 def rollup_subscriptions(norm: DataFrame) -> DataFrame:
-    """One row per (app, subscriber, original transaction) folding its lifecycle events."""
+    """One row per (app, subscriber, original transaction) folding its lifecycle events. Of events at
+    the same time the greater value counts."""
     name = F.col("event_name")
     paid = name == "subscription_paid"
     trial = name == "trial_started"
     t = F.col("event_time")
     return norm.groupBy(*SUB_KEY).agg(
-        F.max_by(F.col("product_id"), F.when(paid & F.col("product_id").isNotNull(), t)).alias("paid_product"),
-        F.max_by(F.col("product_id"), F.when(trial & F.col("product_id").isNotNull(), t)).alias("trial_product"),
+        F.max_by(F.col("product_id"), F.when(paid & F.col("product_id").isNotNull(), F.struct(t, "product_id"))).alias("paid_product"),
+        F.max_by(F.col("product_id"), F.when(trial & F.col("product_id").isNotNull(), F.struct(t, "product_id"))).alias("trial_product"),
         latest_non_null("store_country", "event_time").alias("store_country"),
         latest_non_null("firebase_id", "event_time").alias("firebase_id"),
         latest_non_null("appsflyer_id", "event_time").alias("appsflyer_id"),
         latest_non_null("idfa", "event_time").alias("idfa"),
-        F.max_by(F.col("renew_enabled"), F.when(name == "renew_state_changed", t)).alias("renew_flag"),
+        F.max_by(F.col("renew_enabled"), F.when(name == "renew_state_changed", F.struct(t, "renew_enabled"))).alias("renew_flag"),
         F.max(F.when(name == "renew_state_changed", F.lit(1))).alias("has_renew_event"),
         F.max("duration_days").alias("sub_length_days"),
         F.min(F.when(paid | trial, t)).alias("started_at"),
@@ -213,7 +214,7 @@ def product_tiers(norm: DataFrame, registry: DataFrame) -> DataFrame:
     """Tier of every (app, product) seen: the registry's, else Plus on store apps, else Unknown."""
     seen = norm.filter(F.col("product_id").isNotNull()).select("app_name", "product_id").distinct()
     reg = registry.groupBy("app_name", "product_id").agg(F.min("tier").alias("reg_tier"))
-    j = seen.join(F.broadcast(reg), ["app_name", "product_id"], "left")
+    j = seen.join(reg, ["app_name", "product_id"], "left")
     tier = F.coalesce(
         F.col("reg_tier"), F.when(F.col("app_name").isin(STORE_APPS), F.lit("Plus")).otherwise(F.lit("Unknown"))
     )
@@ -238,15 +239,12 @@ def subscription_status(
 
     Base expiry is the last payment plus the length, else trial start plus the catalogue's trial
     days (0 or unknown means ``default_trial_days``). A refund, then an expiry event, overrides
-    it. Status order: refunded, expired, trial, active. The catalogue and tier tables are small
-    (one row per product) and broadcast. With ``as_of_col`` each row is evaluated at its own
+    it. Status order: refunded, expired, trial, active. With ``as_of_col`` each row is evaluated at its own
     instant and the catalogue is matched on that column too (one catalogue state per instant).
     """
     sku_keys = ["app_name", "product_id"] + ([as_of_col] if as_of_col else [])
     sku = skus.select(*sku_keys, "trial_days")
-    j = subs.join(F.broadcast(sku), sku_keys, "left").join(
-        F.broadcast(tiers.select("app_name", "product_id", "tier")), ["app_name", "product_id"], "left"
-    )
+    j = subs.join(sku, sku_keys, "left").join(tiers.select("app_name", "product_id", "tier"), ["app_name", "product_id"], "left")
     trial_days = F.coalesce(F.when(F.col("trial_days") > 0, F.col("trial_days")), F.lit(default_trial_days))
     base = F.coalesce(
         F.timestamp_add("DAY", F.col("sub_length_days"), F.col("last_paid_at")),
@@ -330,14 +328,20 @@ def daily_subscription_states(norm: DataFrame, resolve, tiers: DataFrame, start:
     identities = resolve(first.select(*SUB_KEY))
     rolled = rolled.join(identities, SUB_KEY, "left")
     cat = ev.filter(paid | trial).filter(F.col("product_id").isNotNull()).groupBy("app_name", "product_id", "day").agg(
-        F.max(duration_days("trial_duration")).alias("td")
+        F.max(duration_days("trial_duration")).alias("td"),
+        F.max(F.when(F.coalesce(F.col("in_intro"), F.lit(0)) == 0, F.col("user_price"))).alias("full_price"),
     )
     cat_first = cat.groupBy("app_name", "product_id").agg(F.min("day").alias("first_day"))
     cat_grid = cat_first.select("app_name", "product_id", F.explode(F.sequence("first_day", d1)).alias("day")).join(
         cat, ["app_name", "product_id", "day"], "left"
     )
     cw = Window.partitionBy("app_name", "product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    skus = cat_grid.select("app_name", "product_id", "day", F.coalesce(F.max("td").over(cw), F.lit(0)).cast("bigint").alias("trial_days"))
+    skus = cat_grid.select(
+        "app_name", "product_id", "day",
+        F.coalesce(F.max("td").over(cw), F.lit(0)).cast("bigint").alias("trial_days"), F.max("full_price").over(cw).alias("full_price"),
+    )
+    # The catalogue lists a web product from its first full price on.
+    skus = skus.filter((F.col("app_name") != WEB_APP) | F.col("full_price").isNotNull()).drop("full_price")
     rolled = rolled.withColumn("as_of_ts", F.to_timestamp("day"))
     skus = skus.withColumn("as_of_ts", F.to_timestamp("day")).drop("day")
     out = subscription_status(rolled, skus, tiers, None, default_trial_days, as_of_col="as_of_ts")

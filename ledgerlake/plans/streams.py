@@ -9,7 +9,7 @@ from ledgerlake.plans.context import Inputs, warehouse_dir
 from ledgerlake.session import shared_dir
 from ledgerlake.sources import store
 from ledgerlake.streaming.bus import run_event_stream, run_routing_stream, running_route_totals, stream_events
-from ledgerlake.streaming.requests import run_histogram_stream
+from ledgerlake.streaming.requests import run_histogram_stream, stored_histograms
 from ledgerlake.streaming.upsert import run_stream_upsert
 
 
@@ -40,7 +40,7 @@ def request_histograms_stream(spark: SparkSession, root: str) -> DataFrame:
     base = f"{warehouse_dir(spark, root)}/request_stream"
     q = run_histogram_stream(_stream(spark, root, "service_logs"), f"{base}/histograms", f"{base}/_checkpoint")
     q.awaitTermination()
-    return store.read_current(spark, f"{base}/histograms")
+    return stored_histograms(spark, f"{base}/histograms")
 
 
 def payment_orders_stream(spark: SparkSession, root: str) -> DataFrame:

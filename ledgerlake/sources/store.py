@@ -31,6 +31,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p)
+
+
 def _pointer_dir(jvm, base):
     return jvm.org.apache.hadoop.fs.Path(base, POINTERS)
 

@@ -1,8 +1,8 @@
 """Message-bus envelopes to typed analytics events, and their fan-out to destinations.
 
 The same column logic serves batch frames and streams: ``parse_envelopes`` is a projection, and
-redeliveries (same ``message_id``) are removed by ``dropDuplicates`` in batch and by
-``dropDuplicatesWithinWatermark`` in a stream.
+redeliveries (same ``message_id``) are removed by ``dropDuplicates`` in batch. A stream compares each
+micro-batch with the stored events of the same publish days, as a redelivery keeps its publish time.
 """
 
 from __future__ import annotations
@@ -99,38 +99,44 @@ def route_totals(routed: DataFrame) -> DataFrame:
     )
 
 
+def publish_day() -> F.Column:
+    """The day that a message's stored copy is filed under; messages without a time share one."""
+    return F.coalesce(F.date_format("publish_time", "yyyy-MM-dd"), F.lit("none"))
+
+
+def new_events(batch: DataFrame, seen_path: str, batch_id: int) -> DataFrame:
+    """Readable events of a micro-batch, once each, that no other batch has stored under ``seen_path``."""
+    events = batch.filter("readable").dropDuplicates(["message_id"]).select(*EVENT_COLUMNS)
+    seen = other_batches(batch.sparkSession, seen_path, batch_id)
+    if seen is None:
+        return events
+    days = [r[0] for r in batch.select(publish_day()).distinct().collect()]
+    return events.join(seen.filter(F.col("publish_day").cast("string").isin(days)).select("message_id"), "message_id", "left_anti")
+
+
 def run_event_stream(
     source: DataFrame,
     events_path: str,
     quarantine_path: str,
     counts_path: str,
     checkpoint: str,
-    watermark: str = "3 days",
 ):
     """Start the bus stream: typed events once per ``message_id``, unreadable payloads to a
     quarantine table, and per-batch counts per event type as a side output.
 
-    Redeliveries are removed by state (``dropDuplicatesWithinWatermark`` on ``message_id``) and,
-    for copies older than the watermark, by an anti-join against the events of earlier batches.
+    No message is too late: redeliveries are found in the events table, not in state that expires.
     Outputs are appended per batch attempt (see ``attempts``), so a micro-batch that runs again
     after a failure replaces its own rows for readers without deleting anything. Returns the
     started query.
     """
-    parsed = parse_envelopes(source).withWatermark("publish_time", watermark)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        good = batch.filter("readable").dropDuplicates(["message_id"]).select(*EVENT_COLUMNS)
-        seen = other_batches(spark, events_path, batch_id)
-        if seen is not None:
-            good = good.join(seen.select("message_id"), "message_id", "left_anti")
-        good = good.checkpoint(eager=True)
-        append_attempt(good, events_path, batch_id)
+        good = new_events(batch, events_path, batch_id).checkpoint(eager=True)
+        append_attempt(good.withColumn("publish_day", publish_day()), events_path, batch_id, ("publish_day",))
         append_attempt(batch.filter(~F.col("readable")).select("message_id", "publish_time", "data"), quarantine_path, batch_id)
         append_attempt(good.groupBy("event_type").agg(F.count(F.lit(1)).alias("events")), counts_path, batch_id)
 
-    deduped = parsed.dropDuplicatesWithinWatermark(["message_id"])
-    return deduped.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return parse_envelopes(source).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def stream_events(spark, events_path: str) -> DataFrame:
@@ -143,27 +149,23 @@ def running_counts(spark, counts_path: str) -> DataFrame:
     return latest_attempts(spark, counts_path).groupBy("event_type").agg(F.sum("events").alias("events"))
 
 
-def run_routing_stream(source: DataFrame, base: str, checkpoint: str, routes: dict = DEFAULT_ROUTES, watermark: str = "3 days"):
-    """Start the routing stream: each new production event is appended to every destination it
-    matches (``base/routed``, partitioned by destination), and per-batch totals per (destination,
+def run_routing_stream(source: DataFrame, base: str, checkpoint: str, routes: dict = DEFAULT_ROUTES):
+    """Start the routing stream: each new production event is appended to the table of every
+    destination it matches (``base/routed/<destination>``), and per-batch totals per (destination,
     user) go to ``base/totals``; running totals are a sum over batches. Events routed by earlier
     batches (by ``message_id``) are skipped; a batch that runs again replaces its own rows for
     readers (append per attempt, nothing deleted).
     """
-    parsed = parse_envelopes(source).withWatermark("publish_time", watermark).dropDuplicatesWithinWatermark(["message_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        events = batch.filter("readable").dropDuplicates(["message_id"]).select(*EVENT_COLUMNS)
-        seen = other_batches(spark, f"{base}/seen", batch_id)
-        if seen is not None:
-            events = events.join(seen.select("message_id"), "message_id", "left_anti")
-        routed = route_events(events, routes).checkpoint(eager=True)
-        append_attempt(routed, f"{base}/routed", batch_id, ("destination",))
+        events = new_events(batch, f"{base}/seen", batch_id).checkpoint(eager=True)
+        routed = route_events(events, routes)
+        for name in routes:
+            append_attempt(routed.filter(F.col("destination") == name).drop("destination"), f"{base}/routed/{name}", batch_id)
         append_attempt(route_totals(routed), f"{base}/totals", batch_id)
-        append_attempt(events.select("message_id"), f"{base}/seen", batch_id)
+        append_attempt(events.select("message_id", publish_day().alias("publish_day")), f"{base}/seen", batch_id, ("publish_day",))
 
-    return parsed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return parse_envelopes(source).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def running_route_totals(spark, base: str) -> DataFrame:
