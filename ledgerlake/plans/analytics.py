@@ -12,6 +12,7 @@ from ledgerlake.operators import analytics as AN
 from ledgerlake.operators import experiments as EX
 from ledgerlake.operators import metrics as M
 from ledgerlake.operators import ops as OP
+from ledgerlake.operators import retention as RT
 from ledgerlake.operators import subscriptions as S
 from ledgerlake.plans.accounts import metrics_frame
 from ledgerlake.plans.context import AS_OF, Inputs
@@ -36,6 +37,21 @@ def engagement(spark: SparkSession, root: str) -> DataFrame:
     return AN.engagement(_resolved_with_props(Inputs(spark, root)), "invoice_sent")
 
 
+def send_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each month's first-time invoice senders who send again in later months."""
+    return RT.cohort_retention(RT.active_months(_resolved_with_props(Inputs(spark, root)), "invoice_sent"))
+
+
+def invoicing_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """New, current, resurrected and dormant people per month by whether they create invoices."""
+    return RT.lifecycle(RT.active_months(_resolved_with_props(Inputs(spark, root)), "invoice_created"))
+
+
+def invoice_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """From invoice created to sent to paid: accounts per month and step, conversion and hours taken."""
+    return RT.invoice_funnel(_resolved_with_props(Inputs(spark, root)))
+
+
 def sent_documents(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     return AN.sent_documents(i.invoices, IdentityGraph(i).hub_accounts())

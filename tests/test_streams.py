@@ -1,7 +1,9 @@
 import datetime as dt
 import os
 
-from ledgerlake.streaming.bus import bus_events, run_event_stream, running_counts, stream_events
+from ledgerlake.streaming.attempts import append_attempt
+from ledgerlake.streaming.bus import bus_events, run_event_stream, run_routing_stream, running_counts, running_route_totals, stream_events
+from ledgerlake.streaming.requests import stored_histograms
 
 SCHEMA = "subscription_name string, message_id string, publish_time timestamp, data string, attributes map<string,string>"
 
@@ -34,3 +36,27 @@ def test_bus_stream_drops_redeliveries_and_quarantines(spark, scratch):
     assert running_counts(spark, f"{base}/counts").first()["events"] == 3
     batch = bus_events(spark.read.parquet(src))
     assert batch.count() == 3
+
+
+def test_late_messages_are_kept(spark, scratch):
+    t = dt.datetime(2024, 1, 20)
+    # Made-up bus messages; the second run brings one that was published ten days earlier.
+    data = '{"event_type":"AccountCreated","environment":"production","is_initial_account":true,"user_id":"u","value":1}'
+    src, base = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    for rows in ([("s", "m1", t, data, {})], [("s", "m0", t - dt.timedelta(days=10), data, {}), ("s", "m1", t, data, {})]):
+        _envelopes(spark, rows).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(SCHEMA).parquet(src)
+        run_event_stream(stream, f"{base}/events", f"{base}/quarantine", f"{base}/counts", f"{base}/cp").awaitTermination()
+        run_routing_stream(stream, f"{base}/routing", f"{base}/cp2").awaitTermination()
+    assert sorted(r.message_id for r in stream_events(spark, f"{base}/events").collect()) == ["m0", "m1"]
+    assert spark.read.parquet(f"{base}/routing/routed/accounts").count() == 2
+    assert [(r.destination, r.events) for r in running_route_totals(spark, f"{base}/routing").collect()] == [("accounts", 2)]
+
+
+def test_histogram_windows_are_appended_and_read_as_last_changed(spark, scratch):
+    table, rows = os.path.join(scratch, "table"), "window_start timestamp, route string, method string, status_class string, requests long, sum_ms double, buckets array<long>"
+    at = dt.datetime(2024, 1, 1)
+    for batch, n in ((0, 1), (1, 3)):
+        append_attempt(spark.createDataFrame([(at, "/a", "GET", "2xx", n, 5.0 * n, [n])], rows), table, batch)
+    got = stored_histograms(spark, table).collect()
+    assert [(r.requests, r.sum_ms, r.buckets) for r in got] == [(3, 15.0, [3])]
