@@ -49,8 +49,9 @@ def least_overlap(n: int, percent: int) -> int:
 
 
 def spare(n: int, percent: int) -> int:
-    """How many of its first shingles a set must at least share; the more, the longer the stretch."""
-    return max(1, n - least_overlap(n, percent))
+    """How many of its first shingles a set must at least share; the more, the longer the stretch.
+    Never falls as ``n`` grows."""
+    return max(1, (n - least_overlap(n, percent)) // 2)
 
 
 def _sets(stream: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -68,15 +69,6 @@ def _sets(stream: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator
         )
 
 
-def _whole_sets(stream: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for rows, found in batches(stream, LOWER):
-        wanted, out = rows.column("key").to_pylist(), []
-        for want, a, b in zip(wanted, found.first[:-1], found.first[1:], strict=True):
-            shingles = shingle_set(found.hash[a:b], size)
-            out.append(shingles.view(np.int64) if _key(shingles) == want else None)
-        yield pa.RecordBatch.from_arrays([rows.column("key"), pa.array(out, pa.list_(pa.int64()))], ["key", "shingles"])
-
-
 def overlaps(row: np.ndarray, column: np.ndarray, rows: int) -> np.ndarray:
     """The product of a sparse 0/1 matrix, given by its entries, with its transpose."""
     order = np.argsort(column, kind="stable")
@@ -118,8 +110,14 @@ def links_of_block(keys: np.ndarray, shingles: list[np.ndarray], percent: int) -
         label = least
 
 
-def _multiply(table: pa.Table, percent: int) -> pa.Table:
-    links = links_of_block(np.asarray(table.column("key")), [np.asarray(x.values) for x in table.column("shingles")], percent)
+def _link_block(table: pa.Table, size: int, percent: int) -> pa.Table:
+    """Links between the texts of a block. Of rows that repeat an id, those with another set than the named one are left out."""
+    sets: dict[int, np.ndarray] = {}
+    for rows, found in batches(iter(table.to_batches()), LOWER):
+        for key, a, b in zip(rows.column("key").to_pylist(), found.first[:-1], found.first[1:], strict=True):
+            if key not in sets and _key(shingles := shingle_set(found.hash[a:b], size)) == key:
+                sets[key] = shingles
+    links = links_of_block(np.array(list(sets), np.int64), list(sets.values()), percent) if sets else []
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
@@ -132,15 +130,17 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     of their own. Rows without an id are linked only to equal sets and name no component.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sets = written(docs.mapInArrow(functools.partial(_sets, size=size, percent=percent), "doc_id long, n long, key long, first array<long>"), "sets")
+    signed = docs.mapInArrow(functools.partial(_sets, size=size, percent=percent), "doc_id long, n long, key long, first array<long>")
+    sets = written(signed.drop("first"), "sets")
 
     # One row for each distinct set; its entries that other sets share too, the rarest first.
-    distinct = sets.filter("n > 0").dropDuplicates(["key"]).select("key", "n", "first")
+    distinct = signed.filter("n > 0").dropDuplicates(["key"]).select("key", "n", "first")
     entries = distinct.select("key", "n", F.explode("first").alias("shingle"))
-    shared = entries.groupBy("shingle").agg(F.count("*").alias("sets")).filter("sets > 1")
+    # Counting ``n`` keeps the columns of both uses of the distinct sets alike, so that they are shuffled once.
+    shared = entries.groupBy("shingle").agg(F.count("n").alias("sets")).filter("sets > 1")
     # ``m`` is the smallest size of a partner, which sets how many entries are shared at least.
     smallest = F.expr(f"(n * {percent} + 99) DIV 100")
-    needed = F.greatest(F.lit(1), F.expr(f"m - (m * {percent} + 99) DIV 100"))
+    needed = F.greatest(F.lit(1), F.expr(f"(m - (m * {percent} + 99) DIV 100) DIV 2"))
     rare = (
         entries.join(shared, "shingle")
         .groupBy("key", "n")
@@ -162,27 +162,26 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     total = chosen.agg(F.count("*").alias("sets"), F.sum("n").alias("shingles")).first()
     packs = 1 + max(total.sets * 2 // BLOCK_SETS, (total.shingles or 0) * 2 // BLOCK_SHINGLES)
     blocks = chosen.groupBy("group").agg(F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    whole = (
-        docs.join(chosen.select("doc_id", "key"), "doc_id")
-        .select("key", "text")
-        .mapInArrow(functools.partial(_whole_sets, size=size), "key long, shingles array<long>")
-        .filter("shingles IS NOT NULL")
-        .dropDuplicates(["key"])
-    )
     own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    placed = (
-        whole.join(members.join(blocks, "group"), "key")
+    places = (
+        chosen.join(blocks, "group")
         .withColumn("own", own)
-        .withColumn("other", F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.expr("filter(sequence(0, blocks - 1), b -> b <> own)"))))
         .select(
+            "doc_id",
             "key",
-            "shingles",
+            "own",
             F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(packs))).otherwise(F.col("group")).alias("pack"),
-            F.when(F.col("blocks") == 1, -1).otherwise(F.least("own", "other")).alias("i"),
-            F.greatest("own", "other").alias("j"),
+            F.when(F.col("blocks") == 1, F.array(F.lit(-1))).otherwise(F.expr("filter(sequence(0, blocks - 1), b -> b <> own)")).alias("others"),
         )
     )
-    links = placed.groupBy("pack", "i", "j").applyInArrow(lambda table: _multiply(table, percent), "a long, b long")
+    # Texts travel, not their shingles: they take a third of the bytes.
+    placed = (
+        docs.join(places, "doc_id")
+        .dropDuplicates()
+        .withColumn("other", F.explode("others"))
+        .select("key", "text", "pack", F.when(F.col("other") < 0, -1).otherwise(F.least("own", "other")).alias("i"), F.greatest("own", "other").alias("j"))
+    )
+    links = placed.groupBy("pack", "i", "j").applyInArrow(lambda table: _link_block(table.select(["key", "text"]), size, percent), "a long, b long")
     joined = components(links).toDF("key", "root")
     rooted = sets.join(joined, "key", "left").select("doc_id", "n", F.when(F.col("n") > 0, F.coalesce("root", "key")).alias("root"))
     names = rooted.filter("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"))
