@@ -124,6 +124,13 @@ def acquisition_cost(spark: SparkSession, root: str) -> DataFrame:
     return AD.acquisition_cost(ad_daily(spark, root), web, Billing(i).subscriptions(), i.table("ad_objects"), "2024-06-01", "2024-06-30")
 
 
+def campaign_trial_cost(spark: SparkSession, root: str) -> DataFrame:
+    """June 2024: ad spend per trial starter and campaign, by first and by last ad touch."""
+    i = Inputs(spark, root)
+    web = IdentityGraph(i).events().filter("source_project = 'web'")
+    return AD.campaign_trial_cost(ad_daily(spark, root), web, i.table("ad_objects"), "2024-06-01", "2024-06-30")
+
+
 def experiment_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return EX.assign_cohorts(metrics_frame(spark, root).select("account_id"))
 
