@@ -38,7 +38,7 @@ def _alive(deleted_leaf) -> F.Column:
     return F.coalesce(X.boolean(deleted_leaf), F.lit(False)) == F.lit(False)
 
 
-def _sent_method(sent_method_leaf, mail_status: F.Column) -> F.Column:
+def sent_method(sent_method_leaf, mail_status: F.Column) -> F.Column:
     return F.coalesce(
         enums.decode(X.integer(sent_method_leaf), enums.SENT_METHOD),
         F.when(mail_status.isin("Sent", "Opened"), F.lit("Email")).when(mail_status == "MarkedAsSent", F.lit("Manual")),
@@ -76,7 +76,7 @@ def invoice_documents(lines: DataFrame) -> DataFrame:
         enums.decode(X.integer("Status"), enums.INVOICE_STATUS).alias("status"),
         X.string("CurrencyCode").alias("currency_code"),
         mail_status.alias("mail_status"),
-        _sent_method("SentMethod", mail_status).alias("sent_method"),
+        sent_method("SentMethod", mail_status).alias("sent_method"),
         X.string("Number").alias("number"),
         X.integer("DueDays").alias("due_days"),
         X.timestamp("PaidDate").alias("paid_date"),

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions import enums, extjson as X
+from ledgerlake.operators.documents import sent_method
+from ledgerlake.operators.finance import received_total_decimal
+
 # Estimate status moves a user can make; anything else is flagged.
 ALLOWED_ESTIMATE_MOVES = [
     ("Draft", "Sent"), ("Sent", "Approved"), ("Approved", "Done"), ("Draft", "Approved"),
@@ -12,15 +16,37 @@ ALLOWED_ESTIMATE_MOVES = [
 ]
 
 
+def typed_versions(changes: DataFrame) -> DataFrame:
+    """Each document version once, with the fields that the timeline compares, from a change log of
+    (collection, doc_id, version, changed_at, raw). Versions whose text is cut off are left out, so the
+    next readable one is compared with the last readable one."""
+    fields = X.struct_of("raw", ["AccountId", "Status", "MailStatus", "SentMethod", "ReceivedPayments"])
+    d = changes.filter(F.col("collection").isin("invoices", "estimates") & F.try_parse_json("raw").isNotNull())
+    d = d.dropDuplicates(["collection", "doc_id", "version"]).select("collection", "doc_id", "version", "changed_at", fields.alias("f")).select("*", "f.*")
+    invoice = F.col("collection") == "invoices"
+    status, mail_status = X.integer("Status"), enums.decode(X.integer("MailStatus"), enums.MAIL_STATUS)
+    return d.select(
+        F.when(invoice, "invoice").otherwise("estimate").alias("doc_type"),
+        F.col("doc_id").alias("id"),
+        F.lower(X.string("AccountId")).alias("account_id"),
+        "version",
+        F.col("changed_at").alias("version_at"),
+        F.when(invoice, enums.decode(status, enums.INVOICE_STATUS)).otherwise(enums.decode(status, enums.ESTIMATE_STATUS)).alias("status"),
+        mail_status.alias("mail_status"),
+        F.when(invoice, sent_method("SentMethod", mail_status)).alias("sent_method"),
+        F.when(invoice, received_total_decimal("ReceivedPayments").cast("double")).alias("received_total"),
+    )
+
+
 def document_timeline(versions: DataFrame, payment_step: float = 1.0) -> DataFrame:
     """Events between consecutive versions of each document.
 
-    ``versions``: doc_type, id, account_id, version_at, status, mail_status, sent_method,
+    ``versions``: doc_type, id, account_id, version, version_at, status, mail_status, sent_method,
     received_total. Emits ``created`` for the first version, a change event per field whose value
     moved (from/to), and ``payment`` when an invoice becomes PaidByCard or its received total moves
     by more than ``payment_step``. Estimate status moves outside the allowed set are flagged.
     """
-    w = Window.partitionBy("doc_type", "id").orderBy("version_at")
+    w = Window.partitionBy("doc_type", "id").orderBy("version")
     v = versions.withColumn("_n", F.row_number().over(w))
     for c in ["status", "mail_status", "sent_method", "received_total"]:
         v = v.withColumn(f"_prev_{c}", F.lag(c).over(w))

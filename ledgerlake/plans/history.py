@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import history as H
+from ledgerlake.operators import timeline
 from ledgerlake.plans.context import Inputs, warehouse_dir
 from ledgerlake.plans.identity import IdentityGraph
 from ledgerlake.plans.subscriptions import Billing
@@ -86,20 +87,5 @@ def platform_link_periods(spark: SparkSession, root: str, day: str = "2024-07-01
 
 
 def document_timeline(spark: SparkSession, root: str) -> DataFrame:
-    """Timeline of the snapshot's invoices and estimates. A single snapshot holds one version per
-    document, so only creation events appear until earlier versions are supplied."""
-    from pyspark.sql import functions as F
-
-    from ledgerlake.operators.finance import received_total_decimal
-    from ledgerlake.operators.timeline import document_timeline as timeline
-
-    i = Inputs(spark, root)
-    inv = i.invoice_details.select(
-        F.lit("invoice").alias("doc_type"), "id", "account_id", F.col("created_time").alias("version_at"), "status", "mail_status", "sent_method",
-        received_total_decimal().cast("double").alias("received_total"),
-    )
-    est = i.estimates.select(
-        F.lit("estimate").alias("doc_type"), "id", "account_id", F.col("date").alias("version_at"), "status", "mail_status",
-        F.lit(None).cast("string").alias("sent_method"), F.lit(None).cast("double").alias("received_total"),
-    )
-    return timeline(inv.unionByName(est))
+    """What happened to each invoice and estimate: created, status, mail and payment events, from its change log."""
+    return timeline.document_timeline(timeline.typed_versions(Inputs(spark, root).table("document_versions")))

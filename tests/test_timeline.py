@@ -1,14 +1,14 @@
 import datetime as dt
 
-from ledgerlake.operators.timeline import document_timeline
+from ledgerlake.operators.timeline import document_timeline, typed_versions
 
 
 def test_events_between_versions(spark):
     t = dt.datetime(2024, 1, 1)
     v = spark.createDataFrame(
-        [("invoice", "i1", "a", t, "NotPaid", "Sent", "Email", 0.0), ("invoice", "i1", "a", t + dt.timedelta(days=1), "Paid", "Opened", "Email", 100.0),
-         ("estimate", "e1", "a", t, "Draft", None, None, None), ("estimate", "e1", "a", t + dt.timedelta(days=1), "Done", None, None, None)],
-        "doc_type string, id string, account_id string, version_at timestamp, status string, mail_status string, sent_method string, received_total double",
+        [("invoice", "i1", "a", 1, t, "NotPaid", "Sent", "Email", 0.0), ("invoice", "i1", "a", 2, t + dt.timedelta(days=1), "Paid", "Opened", "Email", 100.0),
+         ("estimate", "e1", "a", 1, t, "Draft", None, None, None), ("estimate", "e1", "a", 2, t + dt.timedelta(days=1), "Done", None, None, None)],
+        "doc_type string, id string, account_id string, version long, version_at timestamp, status string, mail_status string, sent_method string, received_total double",
     )
     ev = sorted((r.id, r.event, r.from_value, r.to_value, r.unexpected) for r in document_timeline(v).collect())
     assert ev == [
@@ -19,3 +19,23 @@ def test_events_between_versions(spark):
         ("i1", "payment", "0.0", "100.0", False),
         ("i1", "status_changed", "NotPaid", "Paid", False),
     ]
+
+
+def test_versions_are_read_once_and_cut_off_ones_are_skipped(spark):
+    t = dt.datetime(2024, 1, 1)
+    paid = '{"_id": "i", "AccountId": "ACC", "Status": {"$numberInt": "2"}, "MailStatus": 2, "ReceivedPayments": [{"Amount": {"$numberDecimal": "12.50"}}]}'
+    rows = [
+        ("invoices", "i", 1, t, '{"_id": "i", "AccountId": "ACC", "Status": 0}'), ("invoices", "i", 1, t, '{"_id": "i", "AccountId": "ACC", "Status": 0}'),
+        ("invoices", "i", 2, t, '{"_id": "i", "AccountId": "ACC", "Status": 1, "Mai'), ("invoices", "i", 3, t, paid),
+        ("estimates", "e", 1, t, '{"_id": "e", "Status": 1}'), ("estimates", "e", 2, t, None), ("jobs", "j", 1, t, "{}"),
+    ]
+    versions = typed_versions(spark.createDataFrame(rows, "collection string, doc_id string, version long, changed_at timestamp, raw string"))
+    got = sorted((r.id, r.account_id, r.event, r.from_value, r.to_value) for r in document_timeline(versions).collect())
+    assert got == [
+        ("e", None, "created", None, "Draft"),
+        ("i", "acc", "created", None, "NotPaid"),
+        ("i", "acc", "mail_status_changed", None, "Opened"),
+        ("i", "acc", "payment", "0.0", "12.5"),
+        ("i", "acc", "sent_method_changed", None, "Email"),
+        ("i", "acc", "status_changed", "NotPaid", "PaidByCard"),
+    ]
