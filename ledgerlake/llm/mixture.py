@@ -1,9 +1,12 @@
 """Mixing sources to target weights by a low-discrepancy schedule.
 
-The schedule has a fixed number of slots. Golden-ratio points, mapped through the sources' cumulative
-shares, say which source fills each slot, so every stretch of the schedule holds the sources close to
-their shares. Each source's documents are shuffled, laid end to end and cut into blocks of equal words;
+The schedule has a slot for every BLOCK words of the mix. Golden-ratio points, mapped through the sources'
+cumulative shares, say which source fills each slot, so every stretch of the schedule holds the sources close
+to their shares. Each source's documents are shuffled, laid end to end and cut into blocks of equal words;
 its slots take these blocks in turn and start again when they run out.
+
+Points can miss a source by a few blocks, which is much for a small one. Small sources get exactly their
+target instead, in whole passes over their blocks that are spread evenly over the schedule.
 """
 
 from __future__ import annotations
@@ -22,10 +25,15 @@ from ledgerlake.llm.words import PLAIN, batches
 
 #: Weights that sources take in turn, words of the mix for each word of the input, and repeats of a source at most.
 WEIGHTS, SHARE, MOST_REPEATS = (5, 2, 1), 1.5, 2
-SLOTS = 1 << 18
+#: Words of a block, and blocks from which on a source is dealt by points.
+BLOCK, DEALT_BLOCKS = 512, 512
+#: Slots that are dealt at a time.
+RUN = 1 << 16
 #: Stretches into which each source's shuffled documents are cut for adding up.
 STRETCHES = 4096
 GOLDEN = (math.sqrt(5) - 1) / 2
+#: The same in units of 2**-64, so that points stay exact however many slots there are.
+GOLDEN_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _count_words(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,12 +58,19 @@ def targets(sizes: list[int], weights: list[float], total: float, most_repeats:
     return out
 
 
-def _fill(stream: Iterator[pa.RecordBatch], shares: list[float]) -> Iterator[pa.RecordBatch]:
-    ends = np.cumsum(shares) / sum(shares)
+def _fill(stream: Iterator[pa.RecordBatch], slots: int, numbers: list[int], shares: list[float]) -> Iterator[pa.RecordBatch]:
+    """The slots of each run with their source and its earlier slots in the run."""
+    ends = np.cumsum(shares) / max(sum(shares), 1)
     for batch in stream:
-        slots = np.asarray(batch.column("slot"))
-        source = np.searchsorted(ends[:-1], (slots * GOLDEN) % 1.0, "right")
-        yield pa.RecordBatch.from_arrays([batch.column("slot"), pa.array(source.astype(np.int32))], ["slot", "number"])
+        for run in batch.column("run").to_pylist():
+            slot = np.arange(run * RUN, min(slots, (run + 1) * RUN))
+            point = (slot.astype(np.uint64) * GOLDEN_STEP >> np.uint64(11)) / 2.0**53
+            source = np.searchsorted(ends[:-1], point, "right")
+            order = np.argsort(source, kind="stable")
+            count = np.bincount(source)
+            nth = np.arange(len(slot)) - np.repeat(np.cumsum(count) - count, count)
+            number = np.array(numbers, np.int32)[source[order]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(slot), run)), pa.array(slot[order]), pa.array(number), pa.array(nth)], ["run", "slot", "number", "nth"])
 
 
 class Mixture(NamedTuple):
@@ -68,7 +83,7 @@ class Mixture(NamedTuple):
     sources: DataFrame
 
 
-def mix(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, slots: int = SLOTS) -> Mixture:
+def mix(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, block: int = BLOCK) -> Mixture:
     """Mix documents given as (doc_id, source, size), a table that is read several times.
 
     Sources are ordered by code point with null last; one row for each comes to the driver. Documents and
@@ -80,7 +95,6 @@ def mix(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = S
     total = share * sum(r.n for r in known)
     goals = targets([r.n for r in known], [weights[i % len(weights)] for i in range(len(known))], total)
     sources = spark.createDataFrame([(i, r.source, r.n, goals[i]) for i, r in enumerate(known)], "number int, source string, source_size long, target double")
-    block = max(1, math.ceil(total / slots))
 
     documents = sizes.join(sources, sizes.source.eqNullSafe(sources.source)).select("number", "doc_id", "size", F.xxhash64("doc_id", F.lit("order")).alias("key"))
     documents = documents.withColumn("stretch", F.pmod("key", F.lit(STRETCHES)))
@@ -93,18 +107,38 @@ def mix(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = S
         .join(starts, ["number", "stretch"])
         .select("number", "stretch", "row", (F.col("before") + F.col("up_to") - F.col("size")).alias("begin"), (F.col("before") + F.col("up_to")).alias("end"))
         .withColumn("block", F.explode(F.expr(f"sequence(begin DIV {block}, (end - 1) DIV {block})")))
-        .withColumn("words", F.least("end", (F.col("block") + 1) * block) - F.greatest("begin", F.col("block") * block))
+        .select("number", "stretch", "row", "block", F.greatest("begin", F.col("block") * block).alias("begin"), F.least("end", (F.col("block") + 1) * block).alias("end"))
     )
 
-    filled = spark.range(math.ceil(total / block)).withColumnRenamed("id", "slot").mapInArrow(lambda stream: _fill(stream, goals), "slot long, number int")
-    blocks = sources.select("number", F.ceil(F.col("source_size") / block).cast("long").alias("blocks"))
-    schedule = (
-        filled.withColumn("turn", F.row_number().over(Window.partitionBy("number").orderBy("slot")) - 1)
+    dealt = [i for i, r in enumerate(known) if r.n >= DEALT_BLOCKS * block]
+    shares = [goals[i] for i in dealt]
+    slots = math.ceil(sum(shares) / block)
+    runs = spark.range(math.ceil(slots / RUN)).withColumnRenamed("id", "run")
+    filled = runs.mapInArrow(lambda stream: _fill(stream, slots, dealt, shares), "run long, slot long, number int, nth long")
+    earlier = Window.partitionBy("number").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    turns = filled.groupBy("number", "run").agg(F.count("*").alias("n")).select("number", "run", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier"))
+    blocks = sources.select("number", F.ceil(F.col("source_size") / block).cast("long").alias("blocks"), F.col("source_size").alias("until"))
+    by_points = (
+        filled.join(turns, ["number", "run"])
+        .withColumn("turn", F.col("earlier") + F.col("nth"))
         .join(blocks, "number")
         .filter(F.col("turn") < MOST_REPEATS * F.col("blocks"))
-        .select("slot", "number", (F.col("turn") % F.col("blocks")).alias("block"))
+        .select("slot", "number", (F.col("turn") % F.col("blocks")).alias("block"), "until")
+    )
+
+    # A pass takes the words before ``until``: all of the source, or in the last pass what its target leaves.
+    passes = (
+        sources.filter((F.col("source_size") > 0) & (F.col("source_size") < DEALT_BLOCKS * block))
+        .select("number", "source_size", F.round("target").cast("long").alias("goal"), F.explode(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1))).alias("pass"))
+        .withColumn("until", F.least("source_size", F.col("goal") - F.col("pass") * F.col("source_size")))
+        .filter("until > 0")
+        .withColumn("block", F.explode(F.expr(f"sequence(0L, (until - 1) DIV {block})")))
     )
-    pieces = schedule.join(cut, ["number", "block"]).select("slot", "number", "stretch", "row", "words")
+    place = (F.col("pass") * F.col("source_size") + F.col("block") * block) / F.col("goal") + F.col("number") * GOLDEN
+    by_passes = passes.select(F.floor(place % 1 * (slots or math.ceil(total / block))).alias("slot"), "number", "block", "until")
+
+    taken = F.least("end", "until") - F.col("begin")
+    pieces = by_points.unionByName(by_passes).join(cut, ["number", "block"]).select("slot", "number", "stretch", "row", taken.alias("words")).filter("words > 0")
     return Mixture(documents.select("number", "stretch", "row", "doc_id", "size"), pieces, sources)
 
 
