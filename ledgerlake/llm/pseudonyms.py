@@ -20,7 +20,7 @@ MAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]
 SECRET = r"(?<![0-9A-Za-z])[0-9a-f]{32,64}(?![0-9A-Za-z])"
 DATE = r"(?<![0-9])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9])"
 ADDRESS = rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9]|\.[0-9])"
-PHONE = r"(?<![0-9A-Za-z])(?:\+?1[ .-]?)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}(?![0-9])"
+PHONE = r"(?<![0-9A-Za-z])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
 CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
 ANY = "|".join([MAIL, SECRET, DATE, ADDRESS, PHONE, CARD])
 
@@ -69,15 +69,14 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """Area and exchange codes begin with 2 to 9 before and after."""
+    """The last ten digits are permuted; a country code stays."""
 
     def new(digits: Column) -> Column:
-        part = lambda at, n: F.substring(digits, F.length(digits) - 10 + at, F.lit(n)).cast("long")
-        number = (part(1, 3) - 200) * 8_000_000 + (part(4, 3) - 200) * 10_000 + part(7, 4)
-        parts = permute(F.floor(number / 80_000), number % 80_000, F.lit(80_000), F.lit(80_000), key, "phone")
-        joined = _with(parts, lambda p: p["x"] * 80_000 + p["y"])
-        text = lambda n: F.concat((F.floor(n / 8_000_000) + 200).cast("string"), (F.floor(n / 10_000) % 800 + 200).cast("string"), F.lpad((n % 10_000).cast("string"), 4, "0"))
-        return F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), _with(joined, text))
+        country = F.length(digits) - 10
+        half = lambda at: F.substring(digits, country + at, F.lit(5))
+        parts = permute(half(1), half(6), F.lit(100_000), F.lit(100_000), key, "phone")
+        number = _with(parts, lambda p: F.concat(*[F.lpad(p[h].cast("string"), 5, "0") for h in ("x", "y")]))
+        return F.concat(F.substring(digits, F.lit(1), country), number)
 
     return _fill(value, _with(_digits(value), new))
 

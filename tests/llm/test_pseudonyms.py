@@ -18,7 +18,7 @@ def replaced(spark, texts, key="k"):
 
 def test_pseudonyms_keep_format_and_validity(spark):
     # All values are made up for the test.
-    values = ["4111 1111 1111 1111", "4111111111111111", "5500-0000-0000-0004", "+1 (743) 555-3824", "310-555-4510", "152.143.123.131", "2024-02-29", "an.na@mail1.example.com", "0123456789abcdef" * 2 + "01234567"]
+    values = ["4111 1111 1111 1111", "4111111111111111", "5500-0000-0000-0004", "+1 (743) 555-3824", "310-555-4510", "+1 (017) 555-7713", "132.055.1352", "152.143.123.131", "2024-02-29", "an.na@mail1.example.com", "0123456789abcdef" * 2 + "01234567"]
     form = lambda v: re.sub("[0-9]", "0", v)
     first, second = replaced(spark, [f"é {v}, and {v}! {w}" for v, w in zip(values, values[::-1])], "a"), replaced(spark, values, "b")
     pseudonyms = {}
@@ -26,10 +26,10 @@ def test_pseudonyms_keep_format_and_validity(spark):
         new, again, last = re.fullmatch(r"é (.*), and (.*)! (.*)", text).groups()
         assert new == again != value and pseudonyms.setdefault(value, new) == new and pseudonyms.setdefault(other, last) == last
     assert re.sub("[^0-9]", "", pseudonyms[values[0]]) == pseudonyms[values[1]] and len(set(pseudonyms.values())) == len(values)
-    for value in values[:5] + values[6:7]:
+    for value in values[:7] + values[8:9]:
         assert form(pseudonyms[value]) == form(value)
     assert all(luhn(pseudonyms[v]) for v in values[:3]) and date.fromisoformat(pseudonyms["2024-02-29"])
-    assert all(int(x) < 256 for x in pseudonyms["152.143.123.131"].split(".")) and pseudonyms[values[3]].startswith("+1 (")
+    assert all(int(x) < 256 for x in pseudonyms["152.143.123.131"].split(".")) and all(pseudonyms[v].startswith("+1 (") for v in (values[3], values[5]))
     assert all(a != pseudonyms[v] for a, v in zip(second, values))
 
 
