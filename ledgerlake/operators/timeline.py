@@ -16,6 +16,22 @@ ALLOWED_ESTIMATE_MOVES = [
 ]
 
 
+def with_unlogged(changes: DataFrame, lines: DataFrame) -> DataFrame:
+    """The change log and, as their first version, those invoices and estimates of the snapshot ``lines``
+    (collection, raw) of which it has no readable one. Invoices date from their creation, estimates from
+    the day they bear."""
+    readable = F.col("collection").isin("invoices", "estimates") & F.try_parse_json("raw").isNotNull()
+    own = X.struct_of("raw", ["_id", "CreatedTime", "Date"])
+    at = F.when(F.col("collection") == "invoices", F.col("own.CreatedTime")).otherwise(F.col("own.Date"))
+    documents = lines.filter(readable).select("collection", "raw", own.alias("own")).select(
+        "collection", F.col("own._id").alias("doc_id"), F.lit(1).cast("bigint").alias("version"), X.bounded(X.timestamp(at)).alias("changed_at"), "raw"
+    )
+    logged = changes.filter(readable).select("collection", "doc_id")
+    unlogged = documents.filter(F.col("doc_id").isNotNull()).join(logged, ["collection", "doc_id"], "left_anti")
+    columns = ["collection", "doc_id", "version", "changed_at", "raw"]
+    return changes.select(*columns).unionByName(unlogged.select(*columns))
+
+
 def typed_versions(changes: DataFrame) -> DataFrame:
     """Each document version once, with the fields that the timeline compares, from a change log of
     (collection, doc_id, version, changed_at, raw). Versions whose text is cut off are left out, so the

@@ -87,5 +87,7 @@ def platform_link_periods(spark: SparkSession, root: str, day: str = "2024-07-01
 
 
 def document_timeline(spark: SparkSession, root: str) -> DataFrame:
-    """What happened to each invoice and estimate: created, status, mail and payment events, from its change log."""
-    return timeline.document_timeline(timeline.typed_versions(Inputs(spark, root).table("document_versions")))
+    """What happened to each invoice and estimate: created, status, mail and payment events, from its change log.
+    Those older than the log have their creation from the snapshot."""
+    i = Inputs(spark, root)
+    return timeline.document_timeline(timeline.typed_versions(timeline.with_unlogged(i.table("document_versions"), i.lines)))

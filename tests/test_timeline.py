@@ -1,6 +1,6 @@
 import datetime as dt
 
-from ledgerlake.operators.timeline import document_timeline, typed_versions
+from ledgerlake.operators.timeline import document_timeline, typed_versions, with_unlogged
 
 
 def test_events_between_versions(spark):
@@ -39,3 +39,20 @@ def test_versions_are_read_once_and_cut_off_ones_are_skipped(spark):
         ("i", "acc", "sent_method_changed", None, "Email"),
         ("i", "acc", "status_changed", "NotPaid", "PaidByCard"),
     ]
+
+
+def test_documents_missing_from_the_log_come_from_the_snapshot(spark):
+    t = dt.datetime(2024, 1, 1)
+    changes = [("invoices", "new", 1, t, '{"_id": "new", "Status": 0}'), ("invoices", "new", 2, t, '{"_id": "new", "Status": 1}'), ("estimates", "cut", 1, t, '{"_id": "cu')]
+    day = '{"$date": "2020-05-01T10:00:00Z"}'
+    lines = [
+        ("invoices", '{"_id": "new", "Status": 1}'), ("invoices", f'{{"_id": "old", "AccountId": "ACC", "Status": 1, "CreatedTime": {day}}}'),
+        ("estimates", f'{{"_id": "new", "Status": 1, "Date": {day}}}'), ("estimates", '{"_id": "cut", "Status": 1}'), ("invoices", '{"_id": "br'), ("clients", '{"_id": "c"}'),
+    ]
+    log = spark.createDataFrame(changes, "collection string, doc_id string, version long, changed_at timestamp, raw string")
+    versions = typed_versions(with_unlogged(log, spark.createDataFrame(lines, "collection string, raw string")))
+    got = sorted((r.doc_type, r.id, r.event, r.at and r.at.year) for r in document_timeline(versions).collect())
+    assert got == [
+        ("estimate", "cut", "created", None), ("estimate", "new", "created", 2020),
+        ("invoice", "new", "created", 2024), ("invoice", "new", "status_changed", 2024), ("invoice", "old", "created", 2020),
+    ]
