@@ -261,28 +261,29 @@ def link_documents(invoices: DataFrame, clients: DataFrame, estimates: DataFrame
 def lookup_subjects(
     keys: DataFrame, hub_accounts: DataFrame, hub_users: DataFrame, subs: DataFrame, events: DataFrame, as_of: str, n: int = 50, days: int = 90
 ) -> DataFrame:
-    """For a table of (kind, subject) keys — accounts or e-mails — the active subscriptions and the
-    latest ``n`` product events of the platform users they resolve to.
+    """For a table of (kind, subject) keys — accounts, platform users, masters or e-mails — the active
+    subscriptions and the latest ``n`` product events of the platform users they resolve to.
 
-    The key table is small (a support queue or an audit list) and broadcast; subscriptions and
-    events are scanned once and filtered by a semi-join, and the per-subject top-``n`` runs as a
-    group-limited window.
+    The key table may be of any size. Of several subscriptions with one transaction id the latest counts;
+    the per-subject top-``n`` runs as a group-limited window.
     """
     from ledgerlake.functions.time import in_window
 
-    by_account = keys.filter(F.col("kind") == "account").join(
-        hub_accounts.select(F.col("account_id").alias("subject"), "platform_user_id"), "subject"
+    by_user = F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.col(column).alias("subject"))
+        for kind, column in (("user", "platform_user_id"), ("master", "master_user_id"), ("email", "email"))
+    ])
+    subjects = hub_accounts.select(F.lit("account").alias("kind"), F.col("account_id").alias("subject"), "platform_user_id").unionByName(
+        hub_users.select(F.explode(by_user).alias("key"), "platform_user_id").select("key.*", "platform_user_id")
     )
-    by_email = keys.filter(F.col("kind") == "email").join(hub_users.select(F.col("email").alias("subject"), "platform_user_id"), "subject")
-    users = by_account.unionByName(by_email).filter(F.col("platform_user_id").isNotNull()).distinct()
-    users = F.broadcast(users)
-    sub_rows = subs.filter("is_active").join(users, "platform_user_id").select(
-        "kind", "subject", F.lit("sub").alias("item"), F.col("original_transaction_id").alias("ref"), F.col("expires_at").alias("at"),
-        F.concat_ws(" ", "app_name", "product_id", "status").alias("detail"),
+    users = subjects.filter(F.col("platform_user_id").isNotNull()).join(keys.select("kind", "subject"), ["kind", "subject"], "left_semi").distinct()
+    latest = F.max(F.struct(F.col("expires_at").alias("at"), F.concat_ws(" ", "app_name", "product_id", "status").alias("detail")))
+    sub_rows = subs.filter("is_active").join(users, "platform_user_id").groupBy("kind", "subject", F.col("original_transaction_id").alias("ref")).agg(latest.alias("s")).select(
+        "kind", "subject", F.lit("sub").alias("item"), "ref", "s.at", "s.detail"
     )
     ev = events.filter(in_window("event_time", as_of, days)).join(users, "platform_user_id")
     rk = F.row_number().over(Window.partitionBy("kind", "subject").orderBy(F.col("event_time").desc(), F.col("insert_id")))
     ev_rows = ev.withColumn("rk", rk).filter(F.col("rk") <= n).select(
         "kind", "subject", F.lit("event").alias("item"), F.col("insert_id").alias("ref"), F.col("event_time").alias("at"), F.col("event_type").alias("detail")
     )
-    return sub_rows.unionByName(ev_rows).dropDuplicates(["kind", "subject", "item", "ref"])
+    return sub_rows.unionByName(ev_rows)

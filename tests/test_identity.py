@@ -35,3 +35,24 @@ def test_canonical_link_prefers_first_link_then_earliest(spark):
     assert canon[("m1", "p-early")] == "p-late" and canon[("m2", "q1")] == "q0"
     owners = {r.platform_user_id: r for r in I.first_owner(links.unionByName(links.limit(0))).collect()}
     assert owners["q1"].owner_master_id == "m2" and owners["q1"].contested is False
+
+
+def test_subjects_of_every_kind_are_looked_up(spark):
+    t = dt.datetime(2024, 6, 1)
+    accounts = spark.createDataFrame([("a1", "u1"), ("a2", None)], "account_id string, platform_user_id string")
+    users = spark.createDataFrame([("u1", "m", "x@example.com"), ("u2", "m", None), ("u3", None, None)], "platform_user_id string, master_user_id string, email string")
+    subs = spark.createDataFrame(
+        [("u1", True, "t1", t, "app", "p", "active"), ("u2", True, "t1", t + dt.timedelta(days=9), "app", "p", "active"), ("u2", False, "t2", t, "app", "p", "expired")],
+        "platform_user_id string, is_active boolean, original_transaction_id string, expires_at timestamp, app_name string, product_id string, status string",
+    )
+    events = spark.createDataFrame([("u1", "e1", t, "open"), ("u2", "e2", t, "open"), ("u2", "e3", t, "send")], "platform_user_id string, insert_id string, event_time timestamp, event_type string")
+    kinds = [("account", "a1"), ("account", "a2"), ("user", "u1"), ("user", "u2"), ("user", "u3"), ("master", "m"), ("email", "x@example.com"), ("user", "m"), ("user", "u1")]
+    found = I.lookup_subjects(spark.createDataFrame(kinds, "kind string, subject string"), accounts, users, subs, events, "2024-07-01 00:00:00", n=2).collect()
+    got = {}
+    for r in found:
+        got.setdefault((r.kind, r.subject), []).append((r.ref, r["at"].day))
+    one = [("e1", 1), ("t1", 1)]
+    assert {k: sorted(v) for k, v in got.items()} == {
+        ("account", "a1"): one, ("user", "u1"): one, ("email", "x@example.com"): one,
+        ("user", "u2"): [("e2", 1), ("e3", 1), ("t1", 10)], ("master", "m"): [("e1", 1), ("e2", 1), ("t1", 10)],
+    }
