@@ -4,6 +4,9 @@ Documents are parsed once with string leaves: Spark's ``from_json`` then returns
 as its text and an object (such as ``{"$numberDecimal": "1.5"}``) as its JSON text. The helpers
 below turn such a leaf into a typed value. Anything unreadable becomes NULL; nothing raises
 under ANSI mode.
+
+Text that begins with a bracket would look like an object or array there, so ``marked`` puts a sign
+before it while the document is still whole, and ``string`` takes it away again.
 """
 
 from __future__ import annotations
@@ -23,6 +26,12 @@ _WRAPPER = T.StructType(
 )
 _LONG = T.StructType([T.StructField("$numberLong", T.StringType())])
 
+# Stands before text that begins with a bracket (a private-use character).
+_MARK = "\ue000"
+# A quote after a colon, comma or bracket opens a string: within one it would be escaped, and what closes
+# one isn't followed by an opening bracket.
+_BRACKETED_TEXT = r'([:\[,]\s*)"([\[{])'
+
 # Millisecond values beyond this bound (about year 5000) are junk and would overflow microseconds.
 _MAX_MILLIS = 100_000_000_000_000
 
@@ -35,6 +44,18 @@ def _is_object(c: Column) -> Column:
     return F.ltrim(c).startswith("{")
 
 
+def marked(raw) -> Column:
+    """A document's JSON text with a sign before each string in it that begins with a bracket."""
+    c = _c(raw)
+    return F.when(c.contains('"[') | c.contains('"{'), F.regexp_replace(c, _BRACKETED_TEXT, f'$1"{_MARK}$2')).otherwise(c)
+
+
+def unmarked(col) -> Column:
+    """A leaf of any kind without the sign."""
+    c = _c(col)
+    return F.when(c.startswith(_MARK), F.substring(c, 2, 2**31 - 1)).otherwise(c)
+
+
 def number_text(col) -> Column:
     """The numeric text of a leaf: the wrapped value of a $number* object, else the bare text."""
     c = _c(col)
@@ -92,9 +113,9 @@ def bounded(ts: Column, low: str = "2010-01-01", high_exclusive: str = "2031-01-
 
 
 def string(col) -> Column:
-    """A leaf that should be text; objects and arrays become NULL. Text that only begins like one stays."""
+    """A leaf that should be text; objects and arrays become NULL. Text that looks like one stays."""
     c = _c(col)
-    return F.when(~F.ltrim(c).rlike(r"^[\[{]") | F.try_parse_json(c).isNull(), c)
+    return F.when(~(c.startswith("{") | c.startswith("[")), unmarked(c))
 
 
 def struct_of(col, fields: list[str]) -> Column:
@@ -110,4 +131,5 @@ def array_of(col, fields: list[str] | None = None) -> Column:
     else:
         schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
     c = _c(col)
-    return F.when(F.ltrim(c).startswith("["), F.from_json(c, schema))
+    found = F.when(c.startswith("["), F.from_json(c, schema))
+    return F.transform(found, unmarked) if fields is None else found

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import functools
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
@@ -34,3 +36,16 @@ def seconds_between(later, earlier) -> Column:
     a = F.col(later) if isinstance(later, str) else later
     b = F.col(earlier) if isinstance(earlier, str) else earlier
     return (F.unix_micros(a) - F.unix_micros(b)) / F.lit(1_000_000.0)
+
+
+@functools.cache
+def zone_names() -> tuple[str, ...]:
+    """Names of all time zones that Spark's own functions accept."""
+    java = SparkSession.active().sparkContext._jvm.java
+    return tuple(sorted(java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds()).split(",")))
+
+
+def known_zone(col) -> Column:
+    """A time-zone name, UTC when it is absent or unknown."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.when(c.isin(*zone_names()), c).otherwise(F.lit("UTC"))

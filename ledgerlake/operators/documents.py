@@ -72,7 +72,7 @@ def invoice_documents(lines: DataFrame) -> DataFrame:
             ),
         ).alias("items"),
         X.string("Notes").alias("notes"),
-        F.coalesce(X.string("ClientId"), client["CatalogId"]).alias("client_id"),
+        F.coalesce(X.string("ClientId"), X.string(client["CatalogId"])).alias("client_id"),
         enums.decode(X.integer("Status"), enums.INVOICE_STATUS).alias("status"),
         X.string("CurrencyCode").alias("currency_code"),
         mail_status.alias("mail_status"),

@@ -38,48 +38,41 @@ def invoice_totals(details: DataFrame) -> DataFrame:
     Discount type 0 is a percentage of the subtotal, type 1 an absolute amount. Taxable lines are
     the flagged items, or all items when none is flagged; their amount is reduced in proportion to
     the discount. Exclusive tax (type 0) is added, inclusive tax (type 1) is contained; both round
-    half-up to cents.
+    half-up to cents. Amounts that are too large, or a tax without a defined base, are NULL in that invoice.
     """
     zero = F.lit(0).cast(WORK)
-    lines = F.transform(
-        "items",
-        lambda it: F.struct(
-            F.coalesce(
-                F.try_multiply(X.decimal(it["quantity_text"], 18, 6), X.decimal(it["unit_price_text"], 18, 6)).try_cast(WORK), zero
-            ).alias("amount"),
-            F.coalesce(it["is_tax_applied"], F.lit(False)).alias("taxed"),
-        ),
-    )
+
+    def amount(it):
+        quantity, price = X.decimal(it["quantity_text"], 18, 6), X.decimal(it["unit_price_text"], 18, 6)
+        return F.when(quantity.isNull() | price.isNull(), zero).otherwise(F.try_multiply(quantity, price).try_cast(WORK))
+
+    lines = F.transform("items", lambda it: F.struct(amount(it).alias("amount"), F.coalesce(it["is_tax_applied"], F.lit(False)).alias("taxed")))
     d = details.select(
         F.col("id").alias("invoice_id"), "account_id", "total_amount", "received_payments_text", "discount_leaf", "tax_leaf",
         lines.alias("lines"),
     )
-    subtotal = F.aggregate("lines", zero, lambda acc, l: (acc + l["amount"]).cast(WORK))
+    plus = lambda acc, line: F.try_add(acc, line["amount"]).try_cast(WORK)
     any_flag = F.exists("lines", lambda l: l["taxed"])
-    taxable = F.aggregate(
-        F.filter("lines", lambda l: l["taxed"] | ~any_flag), zero, lambda acc, l: (acc + l["amount"]).cast(WORK)
-    )
-    d = d.withColumns({"subtotal": subtotal, "taxable": taxable})
-    dval = X.decimal(F.col("discount_leaf.Value"), 28, 6).cast(WORK)
+    d = d.withColumns({"subtotal": F.aggregate("lines", zero, plus), "taxable": F.aggregate(F.filter("lines", lambda l: l["taxed"] | ~any_flag), zero, plus)})
+    dval = X.decimal(F.col("discount_leaf.Value"), 28, 6).try_cast(WORK)
     dtype = X.integer(F.col("discount_leaf.Type"))
-    discount = F.coalesce(
-        F.when(dtype == 0, F.col("subtotal") * dval / 100).when(dtype == 1, dval), zero
-    ).cast(WORK)
-    d = d.withColumn("discount", discount)
+    share = F.try_divide(F.try_multiply(F.col("subtotal"), dval), F.lit(100)).try_cast(WORK)
+    d = d.withColumn("discount", F.when((dtype == 0) & dval.isNotNull(), share).when((dtype == 1) & dval.isNotNull(), dval).otherwise(zero))
+    # Multiplied before it is divided: a quotient cut off too early can tip half a cent.
     base = F.when(F.col("subtotal") == 0, zero).otherwise(
-        # Multiplied before it is divided: a quotient cut off too early can tip half a cent.
-        F.try_multiply(F.col("taxable"), F.col("subtotal") - F.col("discount")) / F.col("subtotal")
-    ).cast(WORK)
-    rate = X.decimal(F.col("tax_leaf.PercentValue"), 28, 6).cast(WORK)
+        F.try_divide(F.try_multiply(F.col("taxable"), F.try_subtract("subtotal", F.col("discount"))), F.col("subtotal"))
+    ).try_cast(WORK)
+    rate = X.decimal(F.col("tax_leaf.PercentValue"), 28, 6).try_cast(WORK)
     ttype = X.integer(F.col("tax_leaf.Type"))
-    exclusive = F.round(base * rate / 100, 2)
-    inclusive = F.round(base - base / (F.lit(1).cast(WORK) + rate / 100), 2)
-    tax = F.coalesce(F.when(ttype == 0, exclusive).when(ttype == 1, inclusive), zero)
+    d = d.withColumns({"base": base, "rate": rate})
+    exclusive = F.round(F.try_divide(F.try_multiply(F.col("base"), F.col("rate")), F.lit(100)), 2)
+    inclusive = F.round(F.try_subtract("base", F.try_divide(F.col("base"), F.lit(1).cast(WORK) + F.col("rate") / 100)), 2)
+    tax = F.when((ttype == 0) & F.col("rate").isNotNull(), exclusive).when((ttype == 1) & F.col("rate").isNotNull(), inclusive).otherwise(zero)
     d = d.withColumn("tax", tax.try_cast("decimal(18,2)")).withColumn(
         "exclusive_tax", F.when(ttype == 0, F.col("tax")).otherwise(F.lit(0).cast("decimal(18,2)"))
     )
-    total = (F.col("subtotal") - F.col("discount") + F.col("exclusive_tax")).try_cast("decimal(18,2)")
-    d = d.withColumn("total", total).withColumn("received", received_total_decimal().cast("decimal(18,2)"))
+    total = F.try_add(F.try_subtract("subtotal", F.col("discount")), F.col("exclusive_tax")).try_cast("decimal(18,2)")
+    d = d.withColumn("total", total).withColumn("received", received_total_decimal().try_cast("decimal(18,2)"))
     return d.select(
         "invoice_id",
         "account_id",
@@ -88,8 +81,8 @@ def invoice_totals(details: DataFrame) -> DataFrame:
         "tax",
         "total",
         "received",
-        (F.col("total") - F.col("received")).cast("decimal(18,2)").alias("amount_due"),
-        (F.col("total") - F.col("total_amount").try_cast("decimal(18,2)")).cast("decimal(18,2)").alias("drift"),
+        (F.col("total") - F.col("received")).try_cast("decimal(18,2)").alias("amount_due"),
+        (F.col("total") - F.col("total_amount").try_cast("decimal(18,2)")).try_cast("decimal(18,2)").alias("drift"),
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.functions.extjson import marked, unmarked
 from ledgerlake.sources.tables import read_table
 
 CORRUPT = "_corrupt_line"
@@ -63,9 +64,9 @@ def parse_collection(lines: DataFrame, collection: str, fields: list[str]) -> Da
     names = ["_id"] + [f for f in fields if f != "_id"]
     parsed = (
         lines.filter((F.col("collection") == collection) & F.col("raw").startswith("{"))
-        .select(F.from_json("raw", _schema(names), {"columnNameOfCorruptRecord": CORRUPT}).alias("d"))
+        .select(F.from_json(marked("raw"), _schema(names), {"columnNameOfCorruptRecord": CORRUPT}).alias("d"))
         .filter(F.col("d").isNotNull() & F.col(f"d.{CORRUPT}").isNull())
-        .select(*[F.col(f"d.`{n}`").alias(n) for n in names])
+        .select(*[(unmarked(F.col(f"d.`{n}`")) if n == "_id" else F.col(f"d.`{n}`")).alias(n) for n in names])
     )
     return parsed
 

@@ -33,3 +33,10 @@ def test_trials_are_credited_to_the_first_and_the_last_touch(spark):
     }
     none = AD.campaign_trial_cost(daily, events.limit(0), objects, "2024-06-01", "2024-06-30").collect()
     assert {(r.touch, r.campaign_id, r.trial_users, r.matched) for r in none} == {(t, c, 0, None) for t in ("first", "last") for c in ("c1", "c3")}
+
+
+def test_unknown_time_zones_are_utc(spark):
+    from ledgerlake.functions.time import known_zone
+
+    rows = spark.createDataFrame([("Europe/Paris",), ("Mars/Base",), (None,), ("",)], "zone string")
+    assert [r[0] for r in rows.select(known_zone("zone")).collect()] == ["Europe/Paris", "UTC", "UTC", "UTC"]

@@ -47,3 +47,19 @@ def test_clients_keys_and_deleted(spark):
     ]
     rows = D.build_clients(snapshot(spark, docs)).collect()
     assert len(rows) == 1 and rows[0].client_key == "abcd" and rows[0].info[0].address == " 1 Main "
+
+
+def test_text_that_looks_like_json_stays(spark):
+    names = ["[2] Mowing", "[] box", "{} x", "[1, 2] fence panels", "[2]", "{}", '{"a": 1}', ' [x]', 'a, "[b]"']
+    invoice = json.dumps({"_id": "[i]", "AccountId": "a", "Notes": "[3]", "ClientId": {"x": 1}, "Items": [{"Name": n, "Quantity": 1, "UnitPrice": 2} for n in names] + [{"Name": ["x"]}]})
+    lines = snapshot(spark, [
+        ("invoices", invoice), ("clients", json.dumps({"_id": "a|[b]", "AccountId": "a", "Info": [{"Name": "[N]", "Address": "{home}"}], "Email": "[e]"})),
+        ("accounts", json.dumps({"_id": "a", "BusinessName": "{B}", "Onboarding": {"TeamSize": "[1-2]", "JobMix": ["[x]", "y"]}})),
+    ])
+    r = D.build_invoices(lines).collect()[0]
+    assert (r.id, r.notes, r.client_id, r.item_names, r.line_item_count) == ("[i]", "[3]", None, names, 10)
+    assert [x.item_name for x in D.build_line_items(lines).orderBy("position").collect()] == [*names, None]
+    c = D.build_clients(lines).collect()[0]
+    assert (c.client_key, c.info[0].name, c.info[0].address, c.email) == ("[b]", "[N]", "{home}", "[e]")
+    a = D.build_accounts(lines).collect()[0]
+    assert (a.business_name, a.team_size, a.job_mix) == ("{B}", "[1-2]", ["[x]", "y"])

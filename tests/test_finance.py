@@ -72,3 +72,19 @@ def test_job_status_and_amounts(spark):
     assert js["j2"].status == "awaiting_completion" and js["j2"].overdue is True and js["j2"].amount == Decimal("70.00")
     assert js["j3"].status == "scheduled" and js["j3"].overdue is False
     assert js["j4"].status == "unscheduled" and "j5" not in js
+
+
+def test_one_bad_invoice_stops_no_other(spark):
+    item = {"UnitPrice": 110, "Quantity": 1}
+    docs = [
+        {"_id": "undefined tax", "AccountId": "a", "Items": [item], "Tax": {"PercentValue": -100, "Type": 1}},
+        {"_id": "huge payments", "AccountId": "a", "Items": [item], "ReceivedPayments": [{"Amount": 9e15}, {"Amount": 9e15}]},
+        {"_id": "huge item", "AccountId": "a", "Items": [{"UnitPrice": 9e11, "Quantity": 9e11}]},
+        {"_id": "good", "AccountId": "a", "Items": [item, {"UnitPrice": "junk", "Quantity": 2}], "Tax": {"PercentValue": 10, "Type": 0}},
+    ]
+    details = D.invoice_documents(snapshot(spark, [("invoices", json.dumps(d)) for d in docs]))
+    got = {r.invoice_id: r for r in FN.invoice_totals(details).collect()}
+    assert got["undefined tax"].tax is None and got["undefined tax"].total == Decimal("110.00")
+    assert got["huge payments"].received is None and got["huge payments"].total == Decimal("110.00")
+    assert got["huge item"].subtotal is None and got["huge item"].total is None
+    assert got["good"].total == got["good"].amount_due == Decimal("121.00")
