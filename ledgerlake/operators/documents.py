@@ -89,8 +89,12 @@ def invoice_documents(lines: DataFrame) -> DataFrame:
 
 def build_invoices(lines: DataFrame) -> DataFrame:
     """The invoices table: one row per live invoice."""
-    inv = invoice_documents(lines)
-    return inv.select(
+    return invoices_of(invoice_documents(lines))
+
+
+def invoices_of(details: DataFrame) -> DataFrame:
+    """The invoices table from typed invoice documents."""
+    return details.select(
         "id", "account_id", "date", "created_time", "total_amount", "line_item_count",
         F.filter(F.transform("items", lambda it: it["name"]), lambda n: n.isNotNull() & (n != "")).alias("item_names"),
         "notes", "client_id", "status", "currency_code", "mail_status", "sent_method",
@@ -99,8 +103,12 @@ def build_invoices(lines: DataFrame) -> DataFrame:
 
 def build_line_items(lines: DataFrame) -> DataFrame:
     """One row per item of each live invoice, unnamed items included."""
-    inv = invoice_documents(lines).select("id", "account_id", "date", "items")
-    exploded = inv.select("id", "account_id", "date", F.posexplode("items").alias("position", "it"))
+    return line_items_of(invoice_documents(lines))
+
+
+def line_items_of(details: DataFrame) -> DataFrame:
+    """The line items table from typed invoice documents."""
+    exploded = details.select("id", "account_id", "date", F.posexplode("items").alias("position", "it"))
     quantity = X.number(F.col("it.quantity_text"))
     unit_price = X.number(F.col("it.unit_price_text"))
     return exploded.select(

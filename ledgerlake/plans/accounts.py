@@ -37,7 +37,10 @@ def top_item_names(spark: SparkSession, root: str) -> DataFrame:
 
 def metrics_frame(spark: SparkSession, root: str, as_of: str = AS_OF, require_recent_invoice: bool = False) -> DataFrame:
     """The metrics table as computed (not stored) at ``as_of``."""
-    i = Inputs(spark, root)
+    return metrics_of(Inputs(spark, root), as_of, require_recent_invoice)
+
+
+def metrics_of(i: Inputs, as_of: str = AS_OF, require_recent_invoice: bool = False) -> DataFrame:
     return M.account_metrics(
         i.accounts, i.invoices, i.estimates, i.clients, as_of, require_recent_invoice,
         invoices_30d=i.recent("invoices", as_of, 30), invoices_365d=i.recent("invoices", as_of, 365),

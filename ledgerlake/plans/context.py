@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.operators import documents as D
 from ledgerlake.session import prepare, shared_dir
@@ -31,11 +33,13 @@ def snapshot_tag(spark: SparkSession, path: str) -> str:
     return f"{path}:{summary.getLength()}:{summary.getFileCount()}:{fs.getFileStatus(p).getModificationTime()}"
 
 
-# Typed snapshot tables kept in the store: name -> (builder, column whose month partitions it).
+# Typed snapshot tables kept in the store: name -> (builder, column whose month partitions it). Invoice
+# documents are parsed once: the tables of DERIVED are built from the typed ones.
+DERIVED = {"invoices": "invoice_details", "line_items": "invoice_details"}
 TYPED = {
-    "invoices": (D.build_invoices, "date"),
-    "invoice_details": (D.invoice_documents, "date"),
-    "line_items": (D.build_line_items, "date"),
+    "invoices": (D.invoices_of, "date"),
+    "invoice_details": (D.invoice_documents, None),
+    "line_items": (D.line_items_of, "date"),
     "estimates": (D.build_estimates, "date"),
     "clients": (D.build_clients, None),
     "accounts": (D.build_accounts, None),
@@ -83,12 +87,10 @@ class Inputs:
         if cur is not None and cur.tag == self.tag:
             table = store.read_current(self.spark, path)
         else:
-            df = builder(self.lines)
+            df = builder(self.typed(DERIVED[name]) if name in DERIVED else self.lines)
             cols = df.columns
             part = None
             if month_of:
-                from pyspark.sql import functions as F
-
                 df = df.withColumn("month", F.date_format(F.col(month_of), "yyyy-MM"))
                 part = ["month"]
             table, _ = store.replace_table(df, path, tag=self.tag, partition_by=part)
@@ -100,19 +102,18 @@ class Inputs:
         """A month-partitioned typed table restricted to the months that can hold dates in
         ``[as_of - days, as_of)``: the month predicate prunes partitions at file listing, and the
         operator's exact date window then applies within them."""
-        import datetime as _dt
-
         from ledgerlake.sources import store
 
         self.typed(name)
         path = store.table_path(self.spark, warehouse_dir(self.spark, self.root), name)
-        end = _dt.datetime.fromisoformat(as_of)
-        start = end - _dt.timedelta(days=days)
-        from pyspark.sql import functions as F
-
-        t = store.read_current(self.spark, path)
-        t = t.filter((F.col("month") >= start.strftime("%Y-%m")) & (F.col("month") <= end.strftime("%Y-%m")))
-        return t.drop("month")
+        return self.months(store.read_current(self.spark, path), as_of, days)
+
+    @staticmethod
+    def months(table: DataFrame, as_of: str, days: int) -> DataFrame:
+        """The partitions of the months that can hold dates in ``[as_of - days, as_of)``."""
+        end = dt.datetime.fromisoformat(as_of)
+        start = end - dt.timedelta(days=days)
+        return table.filter((F.col("month") >= start.strftime("%Y-%m")) & (F.col("month") <= end.strftime("%Y-%m"))).drop("month")
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)

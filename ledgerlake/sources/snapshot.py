@@ -8,8 +8,6 @@ document per ``_id`` (identical repeated lines are one document).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +18,8 @@ from ledgerlake.sources.tables import read_table
 CORRUPT = "_corrupt_line"
 # Name of the snapshot table under an input folder.
 SNAPSHOT_TABLE = "doc_snapshot"
+# Text that one task parses.
+PART_BYTES = 256 << 20
 
 
 def snapshot_lines(spark: SparkSession, root: str, table: str = SNAPSHOT_TABLE) -> DataFrame:
@@ -27,28 +27,29 @@ def snapshot_lines(spark: SparkSession, root: str, table: str = SNAPSHOT_TABLE)
     return read_table(spark, root, table).select("collection", "raw")
 
 
-def read_snapshot_folder(spark: SparkSession, root: str, collection: str, snapshot: str | None = None) -> DataFrame:
-    """Read a dump laid out as ``root/<snapshot>/<collection>/*.json.gz``.
+def newest_dump(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> str:
+    """The last folder by name under ``root`` that holds the marker of a completed dump."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = [s.getPath().getName() for s in fs.listStatus(path(root)) if s.isDirectory() and fs.exists(path(s.getPath(), marker))]
+    if not done:
+        raise FileNotFoundError(f"no completed snapshot under {root}")
+    return f"{root.rstrip('/')}/{max(done)}"
+
 
-    Picks the newest snapshot folder by name that holds a ``_SUCCESS`` marker unless one is
-    named. Gzip files do not split, so the lines are spread over the cluster by a round-robin
-    repartition before parsing.
+def read_dump(spark: SparkSession, dump: str, collection: str) -> DataFrame:
+    """The lines of one collection of a dump laid out as ``<collection>/*.json.gz``; none if it lacks the folder.
+
+    Compressed files don't split, so their lines are dealt out before they are parsed: to as many tasks as the
+    text needs at about ten times its compressed size.
     """
-    if snapshot is None:
-        jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
-        fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        done = [
-            s.getPath().getName()
-            for s in fs.listStatus(jvm_path)
-            if s.isDirectory() and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))
-        ]
-        if not done:
-            raise FileNotFoundError(f"no completed snapshot under {root}")
-        snapshot = max(done)
-    lines = spark.read.text(os.path.join(root, snapshot, collection))
-    return lines.select(F.lit(collection).alias("collection"), F.col("value").alias("raw")).repartition(
-        spark.sparkContext.defaultParallelism
-    )
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{dump.rstrip('/')}/{collection}")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return spark.createDataFrame([], "collection string, raw string")
+    parts = max(spark.sparkContext.defaultParallelism, 10 * fs.getContentSummary(path).getLength() // PART_BYTES)
+    lines = spark.read.text(path.toString())
+    return lines.select(F.lit(collection).alias("collection"), F.col("value").alias("raw")).repartition(int(parts))
 
 
 def _schema(fields: list[str]) -> T.StructType:

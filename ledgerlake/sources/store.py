@@ -11,6 +11,7 @@ storage's lifecycle rules.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,48 +37,51 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def _pointer_dir(jvm, base):
-    return jvm.org.apache.hadoop.fs.Path(base, POINTERS)
-
-
-def current_version(spark: SparkSession, table_path: str) -> Version | None:
-    """The version named by the newest pointer file, or None for a table never written."""
-    fs, base, jvm = _fs(spark, table_path)
-    pdir = _pointer_dir(jvm, base)
-    if not fs.exists(pdir):
+def newest_note(spark: SparkSession, folder: str) -> str | None:
+    """The text of the highest-numbered file that ``add_note`` wrote to a folder, or None."""
+    fs, base, jvm = _fs(spark, folder)
+    if not fs.exists(base):
         return None
-    names = [st.getPath().getName() for st in fs.listStatus(pdir)]
-    names = [n for n in names if n.isdigit()]
+    names = [n for n in (st.getPath().getName() for st in fs.listStatus(base)) if n.isdigit()]
     if not names:
         return None
-    stream = fs.open(jvm.org.apache.hadoop.fs.Path(pdir, max(names)))
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(base, max(names)))
     try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine() or ""
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine() or ""
     finally:
         stream.close()
-    name, _, tag = line.partition("\t")
-    return Version(name, tag)
 
 
-def _switch(spark: SparkSession, table_path: str, version: Version) -> None:
-    """Point the table at a version by adding the next numbered pointer file. The file is written
-    under a temporary name and renamed into place, so readers see it whole; nothing is deleted."""
-    fs, base, jvm = _fs(spark, table_path)
-    pdir = _pointer_dir(jvm, base)
-    fs.mkdirs(pdir)
+def add_note(spark: SparkSession, folder: str, line: str) -> None:
+    """Add the next numbered file with one line of text. It is written under a temporary name and renamed
+    into place, so readers see it whole; nothing is deleted."""
+    fs, base, jvm = _fs(spark, folder)
+    fs.mkdirs(base)
     for _ in range(8):
-        names = [st.getPath().getName() for st in fs.listStatus(pdir)]
-        seq = max([int(n) for n in names if n.isdigit()] or [0]) + 1
-        tmp = jvm.org.apache.hadoop.fs.Path(pdir, f"{seq:010d}.{version.name}.tmp")
+        seq = max([int(n) for n in (st.getPath().getName() for st in fs.listStatus(base)) if n.isdigit()] or [0]) + 1
+        tmp = jvm.org.apache.hadoop.fs.Path(base, f"{seq:010d}.{uuid.uuid4().hex}.tmp")
         out = fs.create(tmp, False)
         try:
-            out.write(bytearray(f"{version.name}\t{version.tag}\n".encode("utf-8")))
+            out.write(bytearray(f"{line}\n".encode("utf-8")))
         finally:
             out.close()
-        if fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(pdir, f"{seq:010d}")):
+        if fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(base, f"{seq:010d}")):
             return
-    raise RuntimeError(f"could not switch {table_path} to {version.name}")
+    raise RuntimeError(f"could not add to {folder}")
+
+
+def current_version(spark: SparkSession, table_path: str) -> Version | None:
+    """The version named by the newest pointer file, or None for a table never written."""
+    line = newest_note(spark, f"{table_path.rstrip('/')}/{POINTERS}")
+    if line is None:
+        return None
+    name, _, tag = line.partition("\t")
+    return Version(name, tag)
+
+
+def _switch(spark: SparkSession, table_path: str, version: Version) -> None:
+    """Point the table at a version by adding the next numbered pointer file."""
+    add_note(spark, f"{table_path.rstrip('/')}/{POINTERS}", f"{version.name}\t{version.tag}")
 
 
 def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
