@@ -2,8 +2,8 @@
 
 ``scd2_apply`` folds one snapshot into the history: changed keys close their open version and open
 a new one, vanished keys close as deleted, untracked changes open nothing, and applying the same
-snapshot again changes nothing. It is one full outer join of the open versions with the snapshot
-on the key, so each day is a single shuffle and a single write.
+snapshot again changes nothing. Only open versions meet the snapshot, in one join on the key: closed
+ones are final.
 """
 
 from __future__ import annotations
@@ -19,43 +19,33 @@ def tracked_hash(tracked: list[str]) -> F.Column:
     return F.md5(F.to_json(F.struct(*[F.col(c) for c in tracked]), {"ignoreNullFields": "false"}))
 
 
-def empty_history(snapshot: DataFrame, key: list[str], tracked: list[str]) -> DataFrame:
-    cols = [F.col(c) for c in key + tracked]
-    return snapshot.select(*cols).limit(0).select(
-        *key, *tracked, F.lit(None).cast("date").alias("valid_from"), F.lit(None).cast("date").alias("valid_to"),
-        F.lit(None).cast("boolean").alias("is_current"), F.lit(None).cast("boolean").alias("is_deleted"), F.lit(None).cast("string").alias("row_hash"),
+def day_changes(open_: DataFrame | None, snapshot: DataFrame, key: list[str], tracked: list[str], day: str) -> tuple[DataFrame, DataFrame]:
+    """What ``snapshot``, the state of ``day`` with unique keys, makes of the open periods: those open after it,
+    one for each of its keys, and those that it closes."""
+    d, null_date = F.lit(day).cast("date"), F.lit(None).cast("date")
+    snap = snapshot.select(*key, *tracked).withColumn("row_hash", tracked_hash(tracked))
+    if open_ is None:
+        open_ = snap.limit(0).withColumn("valid_from", null_date)
+    kept = [*tracked, "valid_from", "row_hash"]
+    before = open_.select(*key, F.struct(*kept).alias("old"))
+    joined = before.join(snap.select(*key, F.struct(*tracked, d.alias("valid_from"), "row_hash").alias("new")), key, "full")
+    same = F.coalesce(F.col("old.row_hash") == F.col("new.row_hash"), F.lit(False))
+    now = joined.filter(F.col("new").isNotNull()).select(*key, F.when(same, F.col("old")).otherwise(F.col("new")).alias("row"))
+    # A period that began on this very day leaves no trace, unless its key vanished.
+    ended = joined.filter(F.col("old").isNotNull() & ~same & (F.col("new").isNull() | (F.col("old.valid_from") < d)))
+    closed = ended.select(*key, F.col("old").alias("row"), d.alias("valid_to"), F.col("new").isNull().alias("is_deleted"))
+    shaped = lambda df, valid_to, deleted: df.select(
+        *key, *[F.col(f"row.{c}").alias(c) for c in [*tracked, "valid_from"]],
+        valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"), deleted.alias("is_deleted"), F.col("row.row_hash").alias("row_hash"),
     )
+    return shaped(now, null_date, F.lit(False)), shaped(closed, F.col("valid_to"), F.col("is_deleted"))
 
 
 def scd2_apply(history: DataFrame | None, snapshot: DataFrame, key: list[str], tracked: list[str], day: str) -> DataFrame:
     """The history after applying ``snapshot`` as the state of ``day`` (snapshot keys must be unique)."""
-    d = F.lit(day).cast("date")
-    if history is None:
-        history = empty_history(snapshot, key, tracked)
-    snap = snapshot.select(*key, *tracked).withColumn("row_hash", tracked_hash(tracked))
-    open_ = history.filter(F.col("valid_to").isNull() & ~F.coalesce(F.col("is_deleted"), F.lit(False)))
-    closed = history.join(open_.select(*key, "valid_from"), [*key, "valid_from"], "left_anti")
-    o = open_.select(*key, *[F.col(c).alias(f"o_{c}") for c in tracked + ["valid_from", "row_hash"]], F.lit(True).alias("_o"))
-    s = snap.select(*key, *[F.col(c).alias(f"s_{c}") for c in tracked + ["row_hash"]], F.lit(True).alias("_s"))
-    j = o.join(s, key, "full")
-    has_o, has_s = F.col("_o").isNotNull(), F.col("_s").isNotNull()
-    same = has_o & has_s & (F.col("o_row_hash") == F.col("s_row_hash"))
-    keep_open = j.filter(same).select(
-        *key, *[F.col(f"o_{c}").alias(c) for c in tracked], F.col("o_valid_from").alias("valid_from"),
-        F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("is_current"), F.lit(False).alias("is_deleted"), F.col("o_row_hash").alias("row_hash"),
-    )
-    close = j.filter(has_o & ~same).select(
-        *key, *[F.col(f"o_{c}").alias(c) for c in tracked], F.col("o_valid_from").alias("valid_from"), d.alias("valid_to"),
-        F.lit(False).alias("is_current"), (~has_s).alias("is_deleted"), F.col("o_row_hash").alias("row_hash"),
-    )
-    open_new = j.filter(has_s & ~same).select(
-        *key, *[F.col(f"s_{c}").alias(c) for c in tracked], d.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"),
-        F.lit(True).alias("is_current"), F.lit(False).alias("is_deleted"), F.col("s_row_hash").alias("row_hash"),
-    )
-    cols = key + tracked + PERIOD_COLUMNS
-    # A key that changes twice on one day would leave an empty [d, d) version; it is dropped.
-    out = closed.select(*cols).unionByName(keep_open.select(*cols)).unionByName(close.select(*cols)).unionByName(open_new.select(*cols))
-    return out.filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")) | F.col("is_deleted"))
+    now, closed = day_changes(None if history is None else history.filter("valid_to IS NULL"), snapshot, key, tracked, day)
+    out = closed.unionByName(now)
+    return out if history is None else history.filter("valid_to IS NOT NULL").select(*out.columns).unionByName(out)
 
 
 def as_of(history: DataFrame, dates: list[str], key: list[str], tracked: list[str]) -> DataFrame:

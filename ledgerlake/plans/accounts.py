@@ -8,6 +8,7 @@ from ledgerlake.operators import metrics as M
 from ledgerlake.plans.context import AS_OF, Inputs, warehouse_dir
 from ledgerlake.plans.documents import SNAPSHOT_INVOICES_SQL
 from ledgerlake.sources import store
+from ledgerlake.sources.keyed import merge
 
 
 def eligible_accounts(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +57,7 @@ def account_metrics_refresh(spark: SparkSession, root: str) -> DataFrame:
     """
     fresh = metrics_frame(spark, root)
     path = store.table_path(spark, warehouse_dir(spark, root), "account_metrics")
-    table, _ = store.upsert(fresh, path, key=["account_id"], order_by="updated_at", complete=True)
+    table, _ = merge(fresh, path, ["account_id"], order_by="updated_at", complete=True)
     return table.select(*M.METRIC_COLUMNS)
 
 

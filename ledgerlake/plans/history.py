@@ -13,6 +13,7 @@ from ledgerlake.plans.context import Inputs, warehouse_dir
 from ledgerlake.plans.identity import IdentityGraph
 from ledgerlake.plans.subscriptions import Billing
 from ledgerlake.sources import store
+from ledgerlake.sources.keyed import merge, read_final, read_keyed, state_of
 
 SUB_KEY = ["app_name", "account_id", "original_transaction_id"]
 SUB_TRACKED = ["product_id", "status", "is_active", "expires_at", "auto_renew_enabled"]
@@ -20,16 +21,21 @@ LINK_KEY = ["master_user_id", "platform_user_id"]
 LINK_TRACKED = ["public_id", "platform", "product", "is_first_link", "user_deleted"]
 
 
+def stored_periods(spark: SparkSession, path: str) -> DataFrame:
+    """The whole history at ``path``: closed periods and open ones."""
+    now, closed = read_keyed(spark, path), read_final(spark, path)
+    return now if closed is None else closed.unionByName(now)
+
+
 def apply_day(spark: SparkSession, path: str, snapshot: DataFrame, key: list[str], tracked: list[str], day: str) -> DataFrame:
-    """Apply one day's snapshot to the stored history in one write. Days must come in order; a day
-    already applied is skipped, so a rerun or a restart resumes after the last applied day."""
-    cur = store.current_version(spark, path)
-    if cur is not None and cur.tag and cur.tag >= day:
-        return store.read_current(spark, path)
-    history = store.read_current(spark, path)
-    nxt = H.scd2_apply(history, snapshot, key, tracked, day)
-    table, _ = store.replace_table(nxt, path, tag=day)
-    return table
+    """Apply one day's snapshot to the stored history in one step: periods that it closes are appended and never
+    written again, the open ones are merged by key. Days must come in order; a day already applied is skipped,
+    so a rerun or a restart resumes after the last applied day."""
+    state = state_of(spark, path)
+    if state is None or state.tag < day:
+        now, closed = H.day_changes(read_keyed(spark, path), snapshot, key, tracked, day)
+        merge(now, path, key, complete=True, final=closed, tag=day)
+    return stored_periods(spark, path)
 
 
 def subscription_periods(spark: SparkSession, root: str, start: str = "2024-06-01", end: str = "2024-07-01") -> DataFrame:
@@ -46,9 +52,9 @@ def subscription_periods(spark: SparkSession, root: str, start: str = "2024-06-0
     shared_dir(spark)
     i = Inputs(spark, root)
     path = store.table_path(spark, warehouse_dir(spark, root), "subscription_periods")
-    cur = store.current_version(spark, path)
-    if cur is not None and cur.tag >= end:
-        return store.read_current(spark, path).select(*SUB_KEY, *SUB_TRACKED, *H.PERIOD_COLUMNS)
+    state = state_of(spark, path)
+    if state is not None and state.tag >= end:
+        return stored_periods(spark, path).select(*SUB_KEY, *SUB_TRACKED, *H.PERIOD_COLUMNS)
     b = Billing(i)
     g = b.graph
     norm = b.norm
@@ -60,7 +66,6 @@ def subscription_periods(spark: SparkSession, root: str, start: str = "2024-06-0
     states = S.daily_subscription_states(norm, resolve, b.tiers, start, end).select("day", *SUB_KEY, *SUB_TRACKED).checkpoint(eager=True)
     d = dt.date.fromisoformat(start)
     last = dt.date.fromisoformat(end)
-    table = store.read_current(spark, path)
     while d <= last:
         day = d.isoformat()
         snap = states.filter(states["day"] == dt.date.fromisoformat(day)).drop("day")

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.operators import metrics as M
 from ledgerlake.operators import scoring as SC
+from ledgerlake.functions.time import days_before, ts
 from ledgerlake.operators.privacy import redact_notes as redact
-from ledgerlake.plans.accounts import metrics_frame
-from ledgerlake.plans.context import AS_OF, Inputs
+from ledgerlake.operators.verdicts import refresh_verdicts
+from ledgerlake.plans.accounts import account_metrics_refresh, metrics_frame
+from ledgerlake.plans.context import AS_OF, Inputs, warehouse_dir
 
 PROMPT_VERSION = "v3"
 MODEL_ID = "model-a"
+RULE_VERSION = "r4"
 
 
 def _scored(spark: SparkSession, root: str):
@@ -98,3 +102,17 @@ def keyword_audit(spark: SparkSession, root: str) -> DataFrame:
 def top_items_by_industry(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     return SC.top_items_by_segment(i.line_items, M.account_dimension(i.accounts, i.table("fit_labels")), 10)
+
+
+def account_fit_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The whole scoring run: accounts without a recent verdict or field job are classified, scored and routed to
+    an offer. The answers are those that the outside classifier sent back, read from ``classifier_replies``."""
+    i = Inputs(spark, root)
+    metrics = account_metrics_refresh(spark, root)
+    audience = SC.scoring_audience(metrics, i.accounts, i.table("fit_labels"), AS_OF)
+    recent = F.col("completion_time").between(days_before(AS_OF, 90), ts(AS_OF)) & ~F.col("is_deleted")
+    audience = audience.join(i.jobs.filter(recent).select("account_id"), "account_id", "left_anti")
+    payloads = SC.build_payloads(metrics, audience, PROMPT_VERSION, MODEL_ID)
+    replies = i.table("classifier_replies").select(F.lower("account_id").alias("account_id"), "reply")
+    base = warehouse_dir(spark, root)
+    return refresh_verdicts(payloads, metrics, lambda asked: replies.join(asked, "account_id", "left_semi"), f"{base}/classifier_answers", f"{base}/account_fit", RULE_VERSION, AS_OF)

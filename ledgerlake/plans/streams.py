@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.operators.ingest import type_payment_orders
 from ledgerlake.plans.context import Inputs, warehouse_dir
 from ledgerlake.session import shared_dir
-from ledgerlake.sources import store
+from ledgerlake.sources.keyed import read_keyed
 from ledgerlake.streaming.bus import run_event_stream, run_routing_stream, running_route_totals, stream_events
 from ledgerlake.streaming.requests import run_histogram_stream, stored_histograms
 from ledgerlake.streaming.upsert import run_stream_upsert
@@ -48,7 +48,7 @@ def payment_orders_stream(spark: SparkSession, root: str) -> DataFrame:
     changes = type_payment_orders(_stream(spark, root, "payment_orders"))
     q = run_stream_upsert(changes, f"{base}/mirror", ["id"], "updated_at", f"{base}/_checkpoint")
     q.awaitTermination()
-    return store.read_current(spark, f"{base}/mirror")
+    return read_keyed(spark, f"{base}/mirror")
 
 
 def event_routing_stream(spark: SparkSession, root: str) -> DataFrame:

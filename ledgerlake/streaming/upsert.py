@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ledgerlake.sources import store
+from ledgerlake.sources.keyed import merge
 
 
 def run_stream_upsert(changes: DataFrame, table_path: str, key: list[str], cursor: str, checkpoint: str):
@@ -12,6 +12,6 @@ def run_stream_upsert(changes: DataFrame, table_path: str, key: list[str], curso
     The merge writes nothing for rows already present, so replaying a batch is harmless."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(batch, table_path, key, order_by=cursor)
+        merge(batch, table_path, key, order_by=cursor)
 
     return changes.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -38,3 +38,18 @@ def test_null_counts_as_a_value(spark):
     h1 = H.scd2_apply(None, _snap(spark, [("a", None, "x")]), KEY, TRACKED, "2024-06-01")
     h2 = H.scd2_apply(h1, _snap(spark, [("a", "1", "x")]), KEY, TRACKED, "2024-06-02")
     assert len(h2.collect()) == 2
+
+
+def test_stored_days_equal_the_whole_history(spark, scratch):
+    import random
+
+    from ledgerlake.plans.history import apply_day
+
+    rng, whole = random.Random(4), None
+    for day in range(1, 7):
+        snap = _snap(spark, [(k, rng.choice("12"), "x") for k in "abcdefgh" if rng.random() < 0.8])
+        date = f"2024-06-0{day}"
+        whole = H.scd2_apply(whole, snap, KEY, TRACKED, date)
+        stored = apply_day(spark, f"{scratch}/periods", snap, KEY, TRACKED, date)
+    assert _rows(stored) == _rows(whole)
+    assert _rows(apply_day(spark, f"{scratch}/periods", snap.limit(0), KEY, TRACKED, "2024-06-06")) == _rows(whole)

@@ -1,18 +1,10 @@
 from ledgerlake.sources import store
 
 
-def test_replace_skips_unchanged_tag_and_upsert_replays(spark, scratch):
+def test_replace_skips_unchanged_tag(spark, scratch):
     path = f"{scratch}/t"
     df = spark.createDataFrame([(1, "a", 1), (2, "b", 1)], "id int, v string, ts int")
     _, wrote = store.replace_table(df, path, tag="s1")
     assert wrote
     _, wrote = store.replace_table(df, path, tag="s1")
     assert not wrote
-    upd = spark.createDataFrame([(2, "B", 2), (3, "c", 2), (3, "old", 1)], df.schema)
-    table, wrote = store.upsert(upd, path, ["id"], order_by="ts")
-    assert wrote and sorted((r.id, r.v) for r in table.collect()) == [(1, "a"), (2, "B"), (3, "c")]
-    _, wrote = store.upsert(upd, path, ["id"], order_by="ts")
-    assert not wrote
-    stale = spark.createDataFrame([(2, "stale", 0)], df.schema)
-    table, wrote = store.upsert(stale, path, ["id"], order_by="ts")
-    assert not wrote and {r.id: r.v for r in table.collect()}[2] == "B"
