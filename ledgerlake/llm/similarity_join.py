@@ -16,6 +16,7 @@ hang together, not every pair.
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -121,6 +122,27 @@ def _link_block(table: pa.Table, size: int, percent: int) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
+def _places_by_size(chosen: DataFrame, percent: int) -> DataFrame:
+    """The blocks of sets in large groups, and those that each must meet.
+
+    A group is cut by the sets' sizes, so finely that similar ones lie in the same band or in two that adjoin, and
+    each band into blocks. ``own`` and ``others`` name blocks by band and number.
+    """
+    # A little wider than the bound, so that rounding can't put similar sets two bands apart.
+    width = 1.001 * math.log(100 / percent) if percent < 100 else 1.0
+    chosen = chosen.withColumn("band", F.floor(F.log("n") / width).cast("long"))
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).cast("long")
+    bands = written(chosen.groupBy("group", "band").agg(parts.alias("parts")), "bands")
+    beside = lambda step, name: bands.select("group", (F.col("band") - step).alias("band"), F.col("parts").alias(name))
+    sized = chosen.join(bands.join(beside(1, "above"), ["group", "band"], "left").join(beside(-1, "below"), ["group", "band"], "left"), ["group", "band"])
+    block = "(({band}) * 1048576 + {part})"
+    listed = "IF({count} > 0, transform(sequence(0L, {count} - 1), b -> " + block.format(band="{band}", part="b") + "), CAST(array() AS array<bigint>))"
+    sized = sized.withColumn("own", F.expr(block.format(band="band", part="pmod(xxhash64(key), parts)")))
+    others = ", ".join(listed.format(count=f"coalesce({count}, 0L)", band=band) for count, band in (("parts", "band"), ("above", "band + 1"), ("below", "band - 1")))
+    others = F.array_remove(F.expr(f"concat({others})"), F.col("own"))
+    return sized.select("doc_id", "key", "own", F.col("group").alias("pack"), F.when(F.size(others) > 0, others).otherwise(F.array("own")).alias("others"))
+
+
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of ``docs`` (doc_id, text).
 
@@ -156,24 +178,16 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     groups = components(rare.join(hubs, "shingle").select("key", "hub"))
     members = written(groups.select(F.col("a").alias("key"), F.col("b").alias("group")).union(groups.select("b", "b").distinct()), "groups")
 
-    # Small groups share a block; large ones are cut, and each two of their blocks meet once.
+    # Small groups share a block; large ones are cut, and each two of their blocks that can have links meet once.
     chosen = sets.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n")).join(members, "key")
     chosen = written(chosen, "members")
     total = chosen.agg(F.count("*").alias("sets"), F.sum("n").alias("shingles")).first()
     packs = 1 + max(total.sets * 2 // BLOCK_SETS, (total.shingles or 0) * 2 // BLOCK_SHINGLES)
     blocks = chosen.groupBy("group").agg(F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    places = (
-        chosen.join(blocks, "group")
-        .withColumn("own", own)
-        .select(
-            "doc_id",
-            "key",
-            "own",
-            F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("group"), F.lit(packs))).otherwise(F.col("group")).alias("pack"),
-            F.when(F.col("blocks") == 1, F.array(F.lit(-1))).otherwise(F.expr("filter(sequence(0, blocks - 1), b -> b <> own)")).alias("others"),
-        )
+    small = chosen.join(blocks.filter("blocks = 1"), "group").select(
+        "doc_id", "key", F.lit(0).cast("long").alias("own"), F.pmod(F.xxhash64("group"), F.lit(packs)).alias("pack"), F.array(F.lit(-1).cast("long")).alias("others")
     )
+    places = small.unionByName(_places_by_size(chosen.join(blocks.filter("blocks > 1").select("group"), "group"), percent))
     # Texts travel, not their shingles: they take a third of the bytes.
     placed = (
         docs.join(places, "doc_id")
