@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -36,42 +36,57 @@ def earliest_non_null(value: str, order: str) -> Column:
     return F.min_by(v, F.when(v.isNotNull(), F.struct(F.col(order), v)))
 
 
-def order_statistics(df, col: str, ks: list[int], slack: float = 0.001, accuracy: int = 100000) -> list:
-    """The exact ``k``-th smallest (1-based) non-null values of ``col`` for each ``k`` in ``ks``,
-    without gathering the column.
+def order_statistics(df: DataFrame, col: str, ks: list[int], bins: int = 1024) -> list:
+    """The exact ``k``-th smallest (1-based) values of ``col`` for each ``k`` in ``ks``; None for ranks out of range.
 
-    Pass 1 counts the rows and finds approximate quantile bounds around the requested ranks; pass 2
-    counts the rows below the lower bound and ranks only the rows between the bounds (a slice of
-    about ``2·slack`` of the rows plus the spread of the ranks). If the bounds miss a rank they are
-    widened to the column's ends. Ranks out of range give None.
+    ``col`` holds finite numbers; nulls don't count. Each step counts the values in equal parts of a range and
+    goes on with the parts that hold the ranks, between the values that occur there, until one value is left. A
+    step returns at most ``bins`` + 1 rows, and no task ever orders the column, however many values are equal.
     """
-    from pyspark.sql import Window
-
-    vals = df.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
-    head = vals.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    n = head["n"]
-    wanted = [k for k in ks if 1 <= k <= n]
-    if not wanted:
-        return [None for _ in ks]
-    lo_q = max(0.0, min(wanted) / n - slack)
-    hi_q = min(1.0, max(wanted) / n + slack)
-    lo, hi = vals.agg(F.percentile_approx("v", [lo_q, hi_q], accuracy).alias("b")).first()["b"]
-    for bounds in ((lo, hi), (head["lo"], head["hi"])):
-        lo, hi = bounds
-        below = vals.filter(F.col("v") < lo).count()
-        inside = vals.filter((F.col("v") >= lo) & (F.col("v") <= hi))
-        m = inside.count()
-        if all(below < k <= below + m for k in wanted):
-            ranks = [k - below for k in wanted]
-            picked = inside.withColumn("r", F.row_number().over(Window.orderBy("v"))).filter(F.col("r").isin(ranks)).collect()
-            by_rank = {r["r"]: r["v"] for r in picked}
-            return [by_rank.get(k - below) if k in wanted else None for k in ks]
-    return [None for _ in ks]
-
-
-def order_statistic(df, col: str, k: int, slack: float = 0.001, accuracy: int = 100000):
+    values = df.select(F.col(col).alias("v")).filter("v IS NOT NULL")
+    n, low, high = values.agg(F.count("*"), F.min("v"), F.max("v")).first()
+    found, open_ = {}, [(low, high, 0, sorted({k for k in ks if 1 <= k <= n}))]
+    while open_:
+        low, high, below, wanted = open_.pop()
+        if not wanted or low == high:
+            found |= dict.fromkeys(wanted, low)
+            continue
+        part = F.floor((F.col("v") - F.lit(low)).cast("double") / F.lit(float(high - low)) * bins)
+        inside = values.filter((F.col("v") >= F.lit(low)) & (F.col("v") <= F.lit(high)))
+        for row in sorted(inside.groupBy(part.alias("part")).agg(F.count("*").alias("n"), F.min("v").alias("low"), F.max("v").alias("high")).collect()):
+            own = [k for k in wanted if below < k <= below + row.n]
+            open_.append((row.low, row.high, below, own))
+            below += row.n
+    return [found.get(k) for k in ks]
+
+
+def order_statistic(df: DataFrame, col: str, k: int):
     """The exact ``k``-th smallest (1-based) non-null value of ``col``."""
-    return order_statistics(df, col, [k], slack, accuracy)[0]
+    return order_statistics(df, col, [k])[0]
+
+
+def average_ranks(df: DataFrame, col: str, ranges: int = 200) -> DataFrame:
+    """(``col``, rank) for each distinct value: its place among all rows, equal ones sharing the mean of theirs.
+
+    Values are counted, then ranked within ranges of about equal size, whose totals shift the later ones.
+    """
+    counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("n"))
+    bounds = counts.agg(F.percentile_approx(col, [k / ranges for k in range(1, ranges)])).first()[0] or []
+    part = F.size(F.filter(F.array(*[F.lit(b) for b in sorted(set(bounds))]), lambda b: b <= F.col(col))) if bounds else F.lit(0)
+    counts = counts.withColumn("part", part)
+    before, total = {}, 0
+    for row in sorted(counts.groupBy("part").agg(F.sum("n").alias("n")).collect()):
+        before[row.part], total = total, total + row.n
+    shift = F.create_map(*[F.lit(x) for pair in before.items() for x in pair])[F.col("part")] if before else F.lit(0)
+    up_to = F.sum("n").over(Window.partitionBy("part").orderBy(col))
+    return counts.select(col, (shift + up_to - (F.col("n") - 1) / 2).alias("rank"))
+
+
+def rank_correlation(df: DataFrame, a: str, b: str) -> float | None:
+    """Spearman's rank correlation of two columns over the rows that have both, with shared ranks for ties."""
+    both = df.select(F.col(a).alias("a"), F.col(b).alias("b")).filter("a IS NOT NULL AND b IS NOT NULL")
+    ranked = both.join(average_ranks(both, "a").withColumnRenamed("rank", "x"), "a").join(average_ranks(both, "b").withColumnRenamed("rank", "y"), "b")
+    return ranked.agg(F.corr("x", "y")).first()[0]
 
 
 def exact_median(df, col: str):
