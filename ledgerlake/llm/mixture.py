@@ -5,8 +5,8 @@ cumulative shares, say which source fills each slot, so every stretch of the sch
 to their shares. Each source's documents are shuffled, laid end to end and cut into blocks of equal words;
 its slots take these blocks in turn and start again when they run out.
 
-Points can miss a source by a few blocks, which is much for a small one. Small sources get exactly their
-target instead, in whole passes over their blocks that are spread evenly over the schedule.
+Points can miss a source by a few slots, which is much for a small one. So slots beyond a source's target are
+left out, and those that it still lacks are added, spread evenly over the schedule.
 """
 
 from __future__ import annotations
@@ -25,12 +25,12 @@ from ledgerlake.llm.words import PLAIN, batches
 
 #: Weights that sources take in turn, words of the mix for each word of the input, and repeats of a source at most.
 WEIGHTS, SHARE, MOST_REPEATS = (5, 2, 1), 1.5, 2
-#: Words of a block, and blocks from which on a source is dealt by points.
-BLOCK, DEALT_BLOCKS = 512, 512
+#: Words of a block.
+BLOCK = 512
 #: Slots that are dealt at a time.
 RUN = 1 << 16
-#: Stretches into which each source's shuffled documents are cut for adding up.
-STRETCHES = 4096
+#: Stretches into which each source's shuffled documents are cut for adding up, at least, and rows from which on there are more.
+STRETCHES, STRETCH_ROWS = 4096, 100_000
 GOLDEN = (math.sqrt(5) - 1) / 2
 #: The same in units of 2**-64, so that points stay exact however many slots there are.
 GOLDEN_STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -91,17 +91,17 @@ def mix(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = S
     more than MOST_REPEATS times. The same input gives the same mix.
     """
     spark = sizes.sparkSession
-    known = sizes.groupBy("source").agg(F.sum("size").alias("n")).orderBy(F.col("source").asc_nulls_last()).collect()
+    known = sizes.groupBy("source").agg(F.sum("size").alias("n"), F.count("*").alias("documents")).orderBy(F.col("source").asc_nulls_last()).collect()
     total = share * sum(r.n for r in known)
     goals = targets([r.n for r in known], [weights[i % len(weights)] for i in range(len(known))], total)
     sources = spark.createDataFrame([(i, r.source, r.n, goals[i]) for i, r in enumerate(known)], "number int, source string, source_size long, target double")
 
     documents = sizes.join(sources, sizes.source.eqNullSafe(sources.source)).select("number", "doc_id", "size", F.xxhash64("doc_id", F.lit("order")).alias("key"))
-    documents = documents.withColumn("stretch", F.pmod("key", F.lit(STRETCHES)))
+    documents = documents.withColumn("stretch", F.pmod("key", F.lit(max(STRETCHES, max((r.documents for r in known), default=0) // STRETCH_ROWS))))
     within = Window.partitionBy("number", "stretch").orderBy("key", "doc_id", "size")
     documents = documents.withColumns({"row": F.row_number().over(within), "up_to": F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))})
     before = Window.partitionBy("number").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    starts = documents.groupBy("number", "stretch").agg(F.sum("size").alias("n")).select("number", "stretch", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    starts = documents.groupBy("number", "stretch").agg(F.sum("size").alias("n"), F.count("*").alias("documents")).select("number", "stretch", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     cut = (
         documents.filter("size > 0")
         .join(starts, ["number", "stretch"])
@@ -110,35 +110,35 @@ def mix(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = S
         .select("number", "stretch", "row", "block", F.greatest("begin", F.col("block") * block).alias("begin"), F.least("end", (F.col("block") + 1) * block).alias("end"))
     )
 
-    dealt = [i for i, r in enumerate(known) if r.n >= DEALT_BLOCKS * block]
+    dealt = [i for i, goal in enumerate(goals) if goal > 0]
     shares = [goals[i] for i in dealt]
     slots = math.ceil(sum(shares) / block)
     runs = spark.range(math.ceil(slots / RUN)).withColumnRenamed("id", "run")
     filled = runs.mapInArrow(lambda stream: _fill(stream, slots, dealt, shares), "run long, slot long, number int, nth long")
     earlier = Window.partitionBy("number").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    turns = filled.groupBy("number", "run").agg(F.count("*").alias("n")).select("number", "run", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier"))
-    blocks = sources.select("number", F.ceil(F.col("source_size") / block).cast("long").alias("blocks"), F.col("source_size").alias("until"))
-    by_points = (
-        filled.join(turns, ["number", "run"])
-        .withColumn("turn", F.col("earlier") + F.col("nth"))
-        .join(blocks, "number")
-        .filter(F.col("turn") < MOST_REPEATS * F.col("blocks"))
-        .select("slot", "number", (F.col("turn") % F.col("blocks")).alias("block"), "until")
+    turns = filled.groupBy("number", "run").agg(F.count("*").alias("n")).select("number", "run", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier"))
+    by_points = filled.join(turns.drop("n"), ["number", "run"]).select("slot", "number", (F.col("earlier") + F.col("nth")).alias("turn"))
+
+    # A turn takes a block. Passes over a source follow each other, the last one up to what its target leaves.
+    goal = F.round("target").cast("long")
+    in_pass = [F.greatest(F.lit(0), F.least("source_size", goal - k * F.col("source_size"))) for k in range(MOST_REPEATS)]
+    needed = sum((F.ceil(words / block) for words in in_pass), F.lit(0)).cast("long")
+    lengths = sources.filter("target > 0").select("number", "source_size", goal.alias("goal"), F.ceil(F.col("source_size") / block).cast("long").alias("blocks"), needed.alias("needed"))
+    given = turns.groupBy("number").agg(F.sum("n").alias("given"))
+    lacking = lengths.join(given, "number", "left").withColumn("given", F.coalesce("given", F.lit(0))).filter("given < needed")
+    lacking = lacking.select("number", "needed", F.explode(F.expr("sequence(given, needed - 1)")).alias("turn"))
+    place = (F.col("turn") - F.col("needed")) * GOLDEN + F.col("number") * GOLDEN**2
+    added = lacking.select(F.floor((place - F.floor(place)) * slots).alias("slot"), "number", "turn")
+    chosen = (
+        by_points.unionByName(added)
+        .join(lengths, "number")
+        .filter("turn < needed")
+        .withColumn("pass", F.expr("turn DIV blocks"))
+        .select("slot", "number", (F.col("turn") % F.col("blocks")).alias("block"), F.least("source_size", F.col("goal") - F.col("pass") * F.col("source_size")).alias("until"))
     )
 
-    # A pass takes the words before ``until``: all of the source, or in the last pass what its target leaves.
-    passes = (
-        sources.filter((F.col("source_size") > 0) & (F.col("source_size") < DEALT_BLOCKS * block))
-        .select("number", "source_size", F.round("target").cast("long").alias("goal"), F.explode(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1))).alias("pass"))
-        .withColumn("until", F.least("source_size", F.col("goal") - F.col("pass") * F.col("source_size")))
-        .filter("until > 0")
-        .withColumn("block", F.explode(F.expr(f"sequence(0L, (until - 1) DIV {block})")))
-    )
-    place = (F.col("pass") * F.col("source_size") + F.col("block") * block) / F.col("goal") + F.col("number") * GOLDEN
-    by_passes = passes.select(F.floor(place % 1 * (slots or math.ceil(total / block))).alias("slot"), "number", "block", "until")
-
     taken = F.least("end", "until") - F.col("begin")
-    pieces = by_points.unionByName(by_passes).join(cut, ["number", "block"]).select("slot", "number", "stretch", "row", taken.alias("words")).filter("words > 0")
+    pieces = chosen.join(cut, ["number", "block"]).select("slot", "number", "stretch", "row", taken.alias("words")).filter("words > 0")
     return Mixture(documents.select("number", "stretch", "row", "doc_id", "size"), pieces, sources)
 
 
