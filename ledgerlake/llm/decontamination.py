@@ -134,19 +134,21 @@ def build_automaton(benchmark: DataFrame, window: int = WINDOW) -> SuffixAutomat
     return SuffixAutomaton([x for x in items if x[1]], window)
 
 
-def _report(stream: Iterator[pa.RecordBatch], automaton) -> Iterator[pa.RecordBatch]:
+def _report(stream: Iterator[pa.RecordBatch], automaton, kind: pa.DataType) -> Iterator[pa.RecordBatch]:
     for rows, found in batches(stream, ALPHANUMERIC):
         hits = find_hits(found, automaton.value)
         n_hit = np.diff(np.append(0, np.cumsum(hits.hit))[found.first])
-        matched = [sorted(hits.items.get(i, ())) for i in range(rows.num_rows)]
-        yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(found.first)), pa.array(n_hit), pa.array(matched, pa.list_(pa.int64()))], ["doc_id", "n_words", "n_hit", "items"])
+        matched = [sorted(x for x in hits.items.get(i, ()) if x is not None) for i in range(rows.num_rows)]
+        yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(np.diff(found.first)), pa.array(n_hit), pa.array(matched, pa.list_(kind))], ["doc_id", "n_words", "n_hit", "items"])
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """(doc_id, n_words, n_hit, items) of every row: how many words lie in copies of ``window`` item words
-    (or of a whole shorter item), and the items they come from. Null and empty texts have no words."""
-    automaton = docs.sparkSession.sparkContext.broadcast(build_automaton(benchmark, window))
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(functools.partial(_report, automaton=automaton), "doc_id long, n_words long, n_hit long, items array<long>")
+    (or of a whole shorter item), and the ids of the items they come from, as texts if the benchmark has such.
+    Null and empty texts have no words, repeated rows each have a row, no rows give none. Items without an id
+    count for the words alone."""
+    automaton, named = docs.sparkSession.sparkContext.broadcast(build_automaton(benchmark, window)), dict(benchmark.dtypes)["item_id"] == "string"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(functools.partial(_report, automaton=automaton, kind=pa.string() if named else pa.int64()), f"doc_id long, n_words long, n_hit long, items array<{'string' if named else 'long'}>")
 
 
 def _cut(stream: Iterator[pa.RecordBatch], automaton, most_hit: float) -> Iterator[pa.RecordBatch]:

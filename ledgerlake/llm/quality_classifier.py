@@ -8,18 +8,22 @@ the words. A small logistic regression turns the normalised size differences int
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-#: Labelled texts of each class that are used at most, and characters of each: the fit is bounded, scoring is not.
-FIT_TEXTS, FIT_CHARS = 3000, 20_000
-#: A dictionary's bytes, and those that one example adds to it.
-DICTIONARY_BYTES, EXAMPLE_BYTES = 1 << 18, 1500
+from ledgerlake.llm.scratch import written
+
+#: Labelled texts of each class that are used at most: the fit is bounded, scoring is not.
+FIT_TEXTS = 3000
+#: A dictionary's bytes, shared by its examples, the least and the most that one adds, and the places these are taken from.
+DICTIONARY_BYTES, EXAMPLE_BYTES, PLACES = 1 << 18, (256, 1500), 4
 #: Texts are compressed in pieces, so that the dictionary matters all the way through.
 PIECE_BYTES, LEVEL = 2000, 3
 KEEP = 0.3
@@ -87,30 +91,44 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     return weights
 
 
-def fit(examples: list[tuple[str | None, int]]) -> Classifier:
-    """Fit on (text, label 0 or 1): every other example fills the dictionaries, the rest calibrate the score."""
-    y = np.array([label for _, label in examples], int)
-    share = (y.sum() + 1) / (len(y) + 2)
-    turn = np.zeros(len(y), int)
-    for label in (0, 1):
-        turn[y == label] = np.arange((y == label).sum()) % 2
+def _excerpt(data: bytes, size: int) -> bytes:
+    """Pieces from all over a text, ``size`` bytes together."""
+    width = size // PLACES
+    return data if len(data) <= size else b"".join(data[i : i + width] for i in ((len(data) - width) * k // (PLACES - 1) for k in range(PLACES)))
+
+
+def _excerpts(stream: Iterator[pa.RecordBatch], sizes: list[int]) -> Iterator[pa.RecordBatch]:
+    for batch in stream:
+        labels = batch.column("label").to_pylist()
+        parts = [[_excerpt(view, sizes[y]) for view in views(t.as_py())] for t, y in zip(batch.column("text"), labels, strict=True)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), pa.array([p[0] for p in parts], pa.binary()), pa.array([p[1] for p in parts], pa.binary())], ["doc_id", "label", "text", "shape"])
+
+
+def fit(examples: DataFrame) -> Classifier:
+    """Fit on (doc_id, text, label 0 or 1, learns), whole texts: those that ``learns`` marks fill the dictionaries,
+    the rest calibrate the score. Texts are read by tasks; short excerpts and measures come to the driver."""
+    learns = F.col("learns")
+    counts = {(r.label, r.learns): r["count"] for r in examples.groupBy("label", "learns").count().collect()}
+    share = (sum(n for (y, _), n in counts.items() if y) + 1) / (sum(counts.values()) + 2)
     none = Classifier([(b"", b"")] * 2, np.zeros(5), np.ones(5), np.empty(0), float(share))
-    if min(np.bincount(y[turn == 1], minlength=2)) == 0:
+    if len(counts) < 4:
         return none
-    cut = [[views(t)[v][:EXAMPLE_BYTES] for (t, _), part in zip(examples, turn, strict=True) if part == 0] for v in (0, 1)]
-    labels = y[turn == 0]
-    dictionaries = [tuple(b"".join(x for x, own in zip(view, labels, strict=True) if own == label)[-DICTIONARY_BYTES:].ljust(8) for label in (0, 1)) for view in cut]
+    least, most = EXAMPLE_BYTES
+    sizes = [min(most, max(least, DICTIONARY_BYTES // counts[y, True])) for y in (0, 1)]
+    rows = examples.filter(learns).mapInArrow(functools.partial(_excerpts, sizes=sizes), "doc_id long, label int, text binary, shape binary").collect()
+    rows.sort()
+    dictionaries = [tuple(b"".join(r[view] for r in rows if r.label == y).ljust(8) for y in (0, 1)) for view in ("text", "shape")]
     out = Classifier(dictionaries, none.mean, none.spread, none.weights, none.share)
-    compressors = out.compressors()
-    features = np.array([measure(t, compressors) for (t, _), part in zip(examples, turn, strict=True) if part == 1])
+    measured = sorted(_measured(examples.filter(~learns), out).select("row.doc_id", "row.label", "measures").collect())
+    features, y = np.array([r.measures for r in measured]), np.array([r.label for r in measured])
     out.mean, out.spread = features.mean(0), features.std(0) + 1e-6
     terms = _terms((features - out.mean) / out.spread)
-    out.weights = _logistic(terms, y[turn == 1])
+    out.weights = _logistic(terms, y)
     # Likeness to good examples may not count against a text: few examples can suggest that by chance.
     against = [i for i in (1, 3) if out.weights[i] < 0]
     if against:
         terms[:, against] = 0
-        out.weights = _logistic(terms, y[turn == 1])
+        out.weights = _logistic(terms, y)
     return out
 
 
@@ -124,12 +142,27 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame) -> Classifier:
     out. Labels other than 0 and 1 don't count."""
     examples = []
     for label in (0, 1):
-        chosen = labels.filter((F.col("quality") == label) & F.col("doc_id").isNotNull() & ~held_out()).select("doc_id").distinct()
+        chosen = labels.filter((F.col("quality") == label) & F.col("doc_id").isNotNull() & ~held_out()).select(F.col("doc_id").cast("long")).distinct()
         chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(FIT_TEXTS)
-        found = docs.select("doc_id", F.substring("text", 1, FIT_CHARS).alias("text")).join(F.broadcast(chosen), "doc_id")
-        found = found.orderBy(F.xxhash64("doc_id"), "text").limit(FIT_TEXTS)
-        examples += [(r.text, label) for r in found.collect()]
-    return fit(examples)
+        found = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+        # Of rows that repeat an id one is an example.
+        examples.append(found.groupBy("doc_id").agg(F.min("text").alias("text")).withColumn("label", F.lit(label)))
+    # Every other example of a label, in a fixed order.
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id")))
+    return fit(written(examples[0].unionByName(examples[1]).withColumn("learns", place % 2 == 1), "quality-examples"))
+
+
+def _measured(docs: DataFrame, classifier: Classifier) -> DataFrame:
+    """The rows of ``docs`` as ``row``, with their ``measures``."""
+    model = docs.sparkSession.sparkContext.broadcast(classifier)
+
+    def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressors = model.value.compressors()
+        for batch in stream:
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array([measure(t.as_py(), compressors) for t in batch.column(0)], pa.list_(pa.float64()))], ["row", "measures"])
+
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    return docs.select(F.col("text").cast("string"), whole).mapInArrow(run, docs.select(whole).schema.add("measures", T.ArrayType(T.DoubleType())))
 
 
 def score_documents(docs: DataFrame, classifier: Classifier) -> DataFrame:

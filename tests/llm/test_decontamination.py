@@ -48,3 +48,12 @@ def test_no_items_and_no_documents(spark):
     none, docs = spark.createDataFrame([], "item_id long, text string"), spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert [r.n_hit for r in find_contamination(docs, none).collect()] == [0]
     assert find_contamination(docs.limit(0), none).count() == 0
+
+
+def test_items_without_an_id_and_with_text_ids(spark):
+    shared = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, f"before {shared} after"), (1, f"before {shared} after"), (2, None)], "doc_id long, text string")
+    for kind, ids, want in (("long", (None, 7), [7]), ("string", (None, "b"), ["b"])):
+        items = spark.createDataFrame([(i, shared) for i in ids], f"item_id {kind}, text string")
+        got = sorted(tuple(r) for r in find_contamination(docs, items).collect())
+        assert got == [(1, 14, 12, want), (1, 14, 12, want), (2, 0, 0, [])]
