@@ -2,12 +2,14 @@
 
 Patterns (e-mail, IBAN, card, phone, other long digit runs) are replaced with entity tokens, and
 so are the account's own client names and addresses, matched as literal text ignoring case. The
-known terms of an account are gathered once per account and applied as one quoted alternation,
-longest first, so a term that contains another is replaced whole.
+terms that occur in a note are found by a join and applied as one quoted alternation, longest
+first, so a term that contains another is replaced whole.
 """
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
 PHONE = r"(?<![0-9+])\+?\(?[0-9](?:[ .()-]*[0-9]){9,10}(?![0-9])"
 BANK = r"(?<![0-9])[0-9]{8,17}(?![0-9])"
 
+#: Characters that a client term is looked up by; shorter terms than SHORT are not replaced.
+SHORT, LONG = 3, 8
+
 # All kinds are looked for in one pass, so replaced text is never searched again. Where several begin at
 # the same place, e-mails come first, then known terms, then digit patterns from the most specific on.
 PATTERNS = [("IBAN", IBAN), ("CARD", CARD), ("PHONE", PHONE), ("BANK", BANK)]
@@ -34,23 +39,47 @@ def _quoted_alternation(terms: Column) -> Column:
     return F.when(F.size(ordered) > 0, F.concat(F.lit("(?i:"), F.array_join(quoted, "|"), F.lit(")")))
 
 
-def known_terms(clients: DataFrame, min_len: int = 3) -> DataFrame:
-    """Per account, regexes of its live clients' names and addresses (trimmed, at least ``min_len`` characters)."""
+def client_terms(clients: DataFrame, min_len: int = SHORT) -> DataFrame:
+    """(account_id, term, is_name): names and addresses of each account's live clients, trimmed, at least
+    ``min_len`` characters."""
     e = clients.select("account_id", F.explode("info").alias("e"))
-    name = F.regexp_replace("e.name", r"^\s+|\s+$", "")
-    addr = F.regexp_replace("e.address", r"^\s+|\s+$", "")
-    g = e.groupBy("account_id").agg(
-        F.collect_set(F.when(F.length(name) >= min_len, name)).alias("names"),
-        F.collect_set(F.when(F.length(addr) >= min_len, addr)).alias("addresses"),
-    )
-    return g.select("account_id", _quoted_alternation(F.col("names")).alias("name_re"), _quoted_alternation(F.col("addresses")).alias("addr_re"))
+    both = F.array(F.struct(F.col("e.name").alias("term"), F.lit(True).alias("is_name")), F.struct(F.col("e.address").alias("term"), F.lit(False).alias("is_name")))
+    terms = e.select("account_id", F.explode(both).alias("t")).select("account_id", F.regexp_replace("t.term", r"^\s+|\s+$", "").alias("term"), "t.is_name")
+    return terms.filter(F.length("term") >= min_len).distinct()
+
+
+def _folded(text: str | Column) -> Column:
+    """A-Z in lower case, as the patterns ignore case."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def terms_in_notes(notes: DataFrame, terms: DataFrame) -> DataFrame:
+    """(invoice_id, account_id, terms): for each note the terms that may occur in it.
+
+    A term is looked up by its first LONG characters, or SHORT ones if it has no more, among all stretches of
+    that length in the account's notes. So a note meets only terms that begin like a part of it, however many
+    clients the account has.
+    """
+    text = _folded("notes")
+
+    def stretches(size: int) -> Column:
+        places = F.sequence(F.lit(1), F.greatest(F.length(text) - size + 1, F.lit(1)))
+        return F.transform(places, lambda i: F.substring(text, i, F.lit(size)))
+
+    pieces = F.array_distinct(F.concat(stretches(SHORT), stretches(LONG)))
+    start = F.substring(_folded("term"), F.lit(1), F.when(F.length("term") < LONG, SHORT).otherwise(LONG))
+    found = notes.select("invoice_id", "account_id", F.explode(pieces).alias("start")).join(terms.withColumn("start", start), ["account_id", "start"])
+    return found.groupBy("invoice_id", "account_id").agg(F.collect_set(F.struct("term", "is_name")).alias("terms"))
 
 
 def redact_notes(invoices: DataFrame, clients: DataFrame) -> DataFrame:
     """One row per live invoice with a non-blank note: the note with entities replaced, the number
     of replacements, and ``failed`` (the note is withheld) when it could not be processed."""
     notes = invoices.filter(F.col("notes").rlike(r"\S")).select(F.col("id").alias("invoice_id"), "account_id", "notes")
-    j = notes.join(known_terms(clients), "account_id", "left")
+    known = terms_in_notes(notes, client_terms(clients)).select(F.col("invoice_id").alias("of_invoice"), F.col("account_id").alias("of_account"), "terms")
+    j = notes.join(known, F.col("invoice_id").eqNullSafe(F.col("of_invoice")) & (F.col("account_id") == F.col("of_account")), "left")
+    occurring = lambda names: F.transform(F.filter("terms", lambda t: (t.is_name == names) & F.contains(_folded("notes"), _folded(t.term))), lambda t: t.term)
+    j = j.withColumn("name_re", _quoted_alternation(occurring(True))).withColumn("addr_re", _quoted_alternation(occurring(False)))
     kinds = [("EMAIL", F.lit(EMAIL)), ("LOCATION", F.col("addr_re")), ("PERSON", F.col("name_re")), *((token, F.lit(p)) for token, p in PATTERNS)]
     j = j.withColumn("any", F.concat_ws("|", *[F.concat(F.lit("(?:"), p, F.lit(")")) for _, p in kinds]))
 

@@ -1,8 +1,8 @@
 """Append-only side outputs of micro-batches.
 
-A micro-batch may run again after a failure. Its outputs are appended with the batch id and an
+A micro-batch may run again after a failure. Its outputs are appended to a folder for each batch id and
 attempt stamp, and readers keep, per batch, only the rows of its latest attempt; nothing written
-before is deleted or overwritten.
+before is deleted or overwritten. Which attempt is the latest is known from the folders alone.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 def append_attempt(df: DataFrame, path: str, batch_id: int, partition_by: tuple = ()) -> None:
     stamped = df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn("attempt", F.lit(time.time_ns()).cast("bigint"))
-    stamped.write.mode("append").partitionBy("batch_id", *partition_by).parquet(path)
+    stamped.write.mode("append").partitionBy("batch_id", "attempt", *partition_by).parquet(path)
 
 
 def latest_attempts(spark: SparkSession, path: str) -> DataFrame:

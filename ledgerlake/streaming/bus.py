@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.sources.keyed import merge, read_keyed, state_of
 from ledgerlake.streaming.attempts import append_attempt, latest_attempts, other_batches
 
 PAYLOAD = T.StructType(
@@ -149,10 +150,19 @@ def running_counts(spark, counts_path: str) -> DataFrame:
     return latest_attempts(spark, counts_path).groupBy("event_type").agg(F.sum("events").alias("events"))
 
 
+def add_to_totals(changes: DataFrame, path: str, batch_id: int) -> None:
+    """Add the totals of one micro-batch to the stored ones. The table names the last batch it holds, so a
+    batch that runs again adds nothing."""
+    state = state_of(changes.sparkSession, path)
+    if state is None or state.tag != str(batch_id):
+        add = lambda old, new: old + new
+        merge(changes, path, ["destination", "user_id"], tag=str(batch_id), combine={"events": add, "total_value": add, "last_occurred_at": F.greatest})
+
+
 def run_routing_stream(source: DataFrame, base: str, checkpoint: str, routes: dict = DEFAULT_ROUTES):
     """Start the routing stream: each new production event is appended to the table of every
-    destination it matches (``base/routed/<destination>``), and per-batch totals per (destination,
-    user) go to ``base/totals``; running totals are a sum over batches. Events routed by earlier
+    destination it matches (``base/routed/<destination>``), and the running totals in ``base/totals``
+    are updated for the (destination, user) pairs of the batch. Events routed by earlier
     batches (by ``message_id``) are skipped; a batch that runs again replaces its own rows for
     readers (append per attempt, nothing deleted).
     """
@@ -162,7 +172,7 @@ def run_routing_stream(source: DataFrame, base: str, checkpoint: str, routes: di
         routed = route_events(events, routes)
         for name in routes:
             append_attempt(routed.filter(F.col("destination") == name).drop("destination"), f"{base}/routed/{name}", batch_id)
-        append_attempt(route_totals(routed), f"{base}/totals", batch_id)
+        add_to_totals(route_totals(routed), f"{base}/totals", batch_id)
         append_attempt(events.select("message_id", publish_day().alias("publish_day")), f"{base}/seen", batch_id, ("publish_day",))
 
     return parse_envelopes(source).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -170,7 +180,7 @@ def run_routing_stream(source: DataFrame, base: str, checkpoint: str, routes: di
 
 def running_route_totals(spark, base: str) -> DataFrame:
     """Cumulative routed count, value and latest time per (destination, user) over all batches."""
-    t = latest_attempts(spark, f"{base}/totals")
-    return t.groupBy("destination", "user_id").agg(
-        F.sum("events").alias("events"), F.sum("total_value").alias("total_value"), F.max("last_occurred_at").alias("last_occurred_at")
-    )
+    totals = read_keyed(spark, f"{base}/totals")
+    if totals is None:
+        return spark.createDataFrame([], "destination string, user_id string, events bigint, total_value double, last_occurred_at timestamp")
+    return totals

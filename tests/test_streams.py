@@ -2,7 +2,7 @@ import datetime as dt
 import os
 
 from ledgerlake.streaming.attempts import append_attempt
-from ledgerlake.streaming.bus import bus_events, run_event_stream, run_routing_stream, running_counts, running_route_totals, stream_events
+from ledgerlake.streaming.bus import add_to_totals, bus_events, run_event_stream, run_routing_stream, running_counts, running_route_totals, stream_events
 from ledgerlake.streaming.requests import stored_histograms
 
 SCHEMA = "subscription_name string, message_id string, publish_time timestamp, data string, attributes map<string,string>"
@@ -60,3 +60,14 @@ def test_histogram_windows_are_appended_and_read_as_last_changed(spark, scratch)
         append_attempt(spark.createDataFrame([(at, "/a", "GET", "2xx", n, 5.0 * n, [n])], rows), table, batch)
     got = stored_histograms(spark, table).collect()
     assert [(r.requests, r.sum_ms, r.buckets) for r in got] == [(3, 15.0, [3])]
+
+
+def test_running_totals_hold_each_batch_once(spark, scratch):
+    at, columns = dt.datetime(2024, 1, 1), "destination string, user_id string, events long, total_value double, last_occurred_at timestamp"
+    batches = [[("a", "u", 2, 1.5, at), ("a", None, 1, 0.0, None)], [("a", "u", 1, 2.0, None), ("b", "u", 1, 3.0, at)], [("a", None, 4, 1.0, at)]]
+    for number, rows in enumerate(batches):
+        for _ in range(2):  # every batch runs again, as after a failure
+            add_to_totals(spark.createDataFrame(rows, columns), f"{scratch}/totals", number)
+    got = {(r.destination, r.user_id): tuple(r)[2:] for r in running_route_totals(spark, scratch).collect()}
+    assert got == {("a", "u"): (3, 3.5, at), ("a", None): (5, 1.0, at), ("b", "u"): (1, 3.0, at)}
+    assert running_route_totals(spark, f"{scratch}/none").count() == 0
