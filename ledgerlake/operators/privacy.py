@@ -58,7 +58,8 @@ def terms_in_notes(notes: DataFrame, terms: DataFrame) -> DataFrame:
 
     A term is looked up by its first LONG characters, or SHORT ones if it has no more, among all stretches of
     that length in the account's notes. So a note meets only terms that begin like a part of it, however many
-    clients the account has.
+    clients the account has. Both sides are shuffled: the stretches take a hundred times the notes' own size,
+    which is what a choice of the join by size would go by.
     """
     text = _folded("notes")
 
@@ -68,7 +69,7 @@ def terms_in_notes(notes: DataFrame, terms: DataFrame) -> DataFrame:
 
     pieces = F.array_distinct(F.concat(stretches(SHORT), stretches(LONG)))
     start = F.substring(_folded("term"), F.lit(1), F.when(F.length("term") < LONG, SHORT).otherwise(LONG))
-    found = notes.select("invoice_id", "account_id", F.explode(pieces).alias("start")).join(terms.withColumn("start", start), ["account_id", "start"])
+    found = notes.select("invoice_id", "account_id", F.explode(pieces).alias("start")).join(terms.withColumn("start", start).hint("merge"), ["account_id", "start"])
     return found.groupBy("invoice_id", "account_id").agg(F.collect_set(F.struct("term", "is_name")).alias("terms"))
 
 
@@ -77,7 +78,7 @@ def redact_notes(invoices: DataFrame, clients: DataFrame) -> DataFrame:
     of replacements, and ``failed`` (the note is withheld) when it could not be processed."""
     notes = invoices.filter(F.col("notes").rlike(r"\S")).select(F.col("id").alias("invoice_id"), "account_id", "notes")
     known = terms_in_notes(notes, client_terms(clients)).select(F.col("invoice_id").alias("of_invoice"), F.col("account_id").alias("of_account"), "terms")
-    j = notes.join(known, F.col("invoice_id").eqNullSafe(F.col("of_invoice")) & (F.col("account_id") == F.col("of_account")), "left")
+    j = notes.join(known.hint("merge"), F.col("invoice_id").eqNullSafe(F.col("of_invoice")) & (F.col("account_id") == F.col("of_account")), "left")
     occurring = lambda names: F.transform(F.filter("terms", lambda t: (t.is_name == names) & F.contains(_folded("notes"), _folded(t.term))), lambda t: t.term)
     j = j.withColumn("name_re", _quoted_alternation(occurring(True))).withColumn("addr_re", _quoted_alternation(occurring(False)))
     kinds = [("EMAIL", F.lit(EMAIL)), ("LOCATION", F.col("addr_re")), ("PERSON", F.col("name_re")), *((token, F.lit(p)) for token, p in PATTERNS)]

@@ -44,3 +44,12 @@ def test_terms_of_large_accounts_equal_one_pattern_of_all(spark):
     want = [re.subn(ignoring_case, "[PERSON]", n) for n in notes]
     assert [(got[str(i)].redacted_notes, got[str(i)].entity_count) for i in range(len(notes))] == want
     assert sum(n for _, n in want) > 100
+
+
+def test_stretches_of_notes_are_not_broadcast(spark):
+    # Made-up note and client for the test.
+    inv = spark.createDataFrame([("i1", "a", "Vera Lind called")], "id string, account_id string, notes string")
+    clients = spark.createDataFrame([("c1", "a", "k", [("Vera Lind", None)], None)], "id string, account_id string, client_key string, info array<struct<name:string,address:string>>, email string")
+    redacted = redact_notes(inv, clients)
+    assert redacted.first().redacted_notes == "[PERSON] called"
+    assert "Broadcast" not in redacted._jdf.queryExecution().executedPlan().toString()
