@@ -41,6 +41,34 @@ def day_changes(open_: DataFrame | None, snapshot: DataFrame, key: list[str], tr
     return shaped(now, null_date, F.lit(False)), shaped(closed, F.col("valid_to"), F.col("is_deleted"))
 
 
+def changes_by_day(open_: DataFrame | None, states: DataFrame, key: list[str], tracked: list[str], start: str) -> DataFrame:
+    """What the states of many days make of the open periods: for each ``day``, the periods that begin on it, still
+    open, and those that end on it.
+
+    ``states`` (day, key, tracked columns) says what holds for a key from a day on, ``start`` at the earliest, until
+    its next row. Open periods of keys that it lacks end on ``start``.
+    """
+    key_by_day = Window.partitionBy(*key).orderBy("valid_from")
+    rows = states.select(*key, *tracked, F.col("day").alias("valid_from"), tracked_hash(tracked).alias("row_hash"), F.lit(False).alias("stored"))
+    if open_ is not None:
+        rows = rows.unionByName(open_.select(*key, *tracked, "valid_from", "row_hash", F.lit(True).alias("stored")))
+    rows = rows.withColumn("gone", F.min("stored").over(Window.partitionBy(*key))).withColumn("before", F.lag("row_hash").over(key_by_day))
+    rows = rows.filter(~F.col("row_hash").eqNullSafe(F.col("before"))).withColumn("next", F.lead("valid_from").over(key_by_day))
+    ends = F.when(F.col("gone"), F.lit(start).cast("date")).otherwise(F.col("next"))
+    no_date = F.lit(None).cast("date")
+    moment = lambda day, valid_to, deleted: F.struct(day.alias("day"), valid_to.alias("valid_to"), deleted.alias("is_deleted"))
+    moments = F.array(F.when(~F.col("stored"), moment(F.col("valid_from"), no_date, F.lit(False))), F.when(ends.isNotNull(), moment(ends, ends, F.col("gone"))))
+    rows = rows.withColumn("at", F.explode(F.array_compact(moments)))
+    return rows.select("at.day", *key, *tracked, "valid_from", "at.valid_to", F.col("at.valid_to").isNull().alias("is_current"), "at.is_deleted", "row_hash")
+
+
+def periods(log: DataFrame, key: list[str]) -> DataFrame:
+    """The history that a log of begun and ended periods makes: a period is in it once, as ended if it did."""
+    rest = [c for c in log.columns if c not in (*key, "valid_from")]
+    last = log.groupBy(*key, "valid_from").agg(F.max_by(F.struct(*rest), F.col("valid_to").isNotNull()).alias("row"))
+    return last.select(*key, "valid_from", "row.*").select(*log.columns)
+
+
 def scd2_apply(history: DataFrame | None, snapshot: DataFrame, key: list[str], tracked: list[str], day: str) -> DataFrame:
     """The history after applying ``snapshot`` as the state of ``day`` (snapshot keys must be unique)."""
     now, closed = day_changes(None if history is None else history.filter("valid_to IS NULL"), snapshot, key, tracked, day)

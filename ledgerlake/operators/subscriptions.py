@@ -8,7 +8,7 @@ in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.durations import duration_days
@@ -232,26 +232,28 @@ SUBSCRIPTION_COLUMNS = [
 ]
 
 
+def _base_expiry(trial_days: Column, default_trial_days: int) -> Column:
+    """The last payment plus the length, else trial start plus trial days (0 or unknown: the default)."""
+    return F.coalesce(
+        F.timestamp_add("DAY", F.col("sub_length_days"), F.col("last_paid_at")),
+        F.timestamp_add("DAY", F.coalesce(F.when(trial_days > 0, trial_days), F.lit(default_trial_days)), F.col("trial_started_at")),
+    )
+
+
 def subscription_status(
-    subs: DataFrame, skus: DataFrame, tiers: DataFrame, as_of: str | None, default_trial_days: int = 7, as_of_col: str | None = None
+    subs: DataFrame, skus: DataFrame | None, tiers: DataFrame, as_of: str | None, default_trial_days: int = 7, as_of_col: str | None = None
 ) -> DataFrame:
     """Expiry, status and tier of resolved subscriptions at ``as_of``.
 
     Base expiry is the last payment plus the length, else trial start plus the catalogue's trial
     days (0 or unknown means ``default_trial_days``). A refund, then an expiry event, overrides
     it. Status order: refunded, expired, trial, active. With ``as_of_col`` each row is evaluated at its own
-    instant and the catalogue is matched on that column too (one catalogue state per instant).
+    instant. Without ``skus``, the rows have their catalogue's ``trial_days`` already.
     """
-    sku_keys = ["app_name", "product_id"] + ([as_of_col] if as_of_col else [])
-    sku = skus.select(*sku_keys, "trial_days")
-    j = subs.join(sku, sku_keys, "left").join(tiers.select("app_name", "product_id", "tier"), ["app_name", "product_id"], "left")
-    trial_days = F.coalesce(F.when(F.col("trial_days") > 0, F.col("trial_days")), F.lit(default_trial_days))
-    base = F.coalesce(
-        F.timestamp_add("DAY", F.col("sub_length_days"), F.col("last_paid_at")),
-        F.timestamp_add("DAY", trial_days, F.col("trial_started_at")),
-    )
+    j = subs if skus is None else subs.join(skus.select("app_name", "product_id", "trial_days"), ["app_name", "product_id"], "left")
+    j = j.join(tiers.select("app_name", "product_id", "tier"), ["app_name", "product_id"], "left")
     now = F.col(as_of_col) if as_of_col else ts(as_of)
-    j = j.withColumn("_base", base)
+    j = j.withColumn("_base", _base_expiry(F.col("trial_days"), default_trial_days))
     status = (
         F.when(F.col("refunded_at").isNotNull(), "refunded")
         .when(F.col("expired_at").isNotNull() | F.col("_base").isNull() | (F.col("_base") < now), "expired")
@@ -274,13 +276,14 @@ def subscription_status(
 
 
 def daily_subscription_states(norm: DataFrame, resolve, tiers: DataFrame, start: str, end: str, default_trial_days: int = 7) -> DataFrame:
-    """The subscriptions table as of each day ``d`` in ``[start, end]`` over the events before ``d``,
-    for all days in one job.
+    """The subscriptions table as of each day ``d`` in ``[start, end]`` over the events before ``d``, for all days
+    in one job. A subscription has a row for each ``day`` on which its state may differ from the day before: after
+    an event, when it runs out, or when the catalogue's trial days for its product change. It holds until the next.
 
     Each event falls in the first day after it (earlier events in ``start``); the fold's parts are
     aggregated per (subscription, day) and combined cumulatively over days with running windows,
     which gives for every day exactly the fold over the events before it. ``resolve`` maps the
-    distinct subscription keys to their resolved identities once, outside the day grid.
+    distinct subscription keys to their resolved identities once.
     """
     d0, d1 = F.lit(start).cast("date"), F.lit(end).cast("date")
     day = F.greatest(d0, F.date_add(F.to_date("event_time"), 1))
@@ -306,45 +309,45 @@ def daily_subscription_states(norm: DataFrame, resolve, tiers: DataFrame, start:
         F.max(t).alias("last_event_at"),
         F.count_if(paid).alias("paid_count"),
     )
-    first = parts.groupBy(*SUB_KEY).agg(F.min("day").alias("first_day"))
-    grid = first.select(*SUB_KEY, F.explode(F.sequence("first_day", d1)).alias("day"))
-    g = grid.join(parts, [*SUB_KEY, "day"], "left")
-    w = Window.partitionBy(*SUB_KEY).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_day = Window.partitionBy(*SUB_KEY).orderBy("day")
+    w = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     maxes = ["paid_product", "trial_product", "store_country", "firebase_id", "appsflyer_id", "idfa", "renew", "sub_length_days", "last_paid_at", "expired_at", "refunded_at", "last_event_at"]
     mins = ["started_at", "trial_started_at"]
-    g = g.select(
-        *SUB_KEY, "day",
+    g = parts.select(
+        *SUB_KEY, "day", F.coalesce(F.lead("day").over(by_day), F.date_add(d1, 1)).alias("until"),
         *[F.max(c).over(w).alias(c) for c in maxes],
         *[F.min(c).over(w).alias(c) for c in mins],
-        F.coalesce(F.sum("paid_count").over(w), F.lit(0)).cast("bigint").alias("paid_count"),
+        F.sum("paid_count").over(w).cast("bigint").alias("paid_count"),
     )
     rolled = g.select(
-        *SUB_KEY, "day",
+        *SUB_KEY, "day", "until",
         F.coalesce(F.col("paid_product.v"), F.col("trial_product.v")).alias("product_id"),
         *[F.col(f"{c}.v").alias(c) for c in ["store_country", "firebase_id", "appsflyer_id", "idfa"]],
         F.when(F.col("renew").isNotNull(), F.col("renew.v") == 1).alias("auto_renew_enabled"),
         "sub_length_days", "started_at", "trial_started_at", "last_paid_at", "expired_at", "refunded_at", "last_event_at", "paid_count",
     )
-    identities = resolve(first.select(*SUB_KEY))
-    rolled = rolled.join(identities, SUB_KEY, "left")
+    rolled = rolled.join(resolve(norm.filter(F.to_date("event_time") < d1).select(*SUB_KEY).distinct()), SUB_KEY, "left")
     cat = ev.filter(paid | trial).filter(F.col("product_id").isNotNull()).groupBy("app_name", "product_id", "day").agg(
         F.max(duration_days("trial_duration")).alias("td"),
         F.max(F.when(F.coalesce(F.col("in_intro"), F.lit(0)) == 0, F.col("user_price"))).alias("full_price"),
     )
-    cat_first = cat.groupBy("app_name", "product_id").agg(F.min("day").alias("first_day"))
-    cat_grid = cat_first.select("app_name", "product_id", F.explode(F.sequence("first_day", d1)).alias("day")).join(
-        cat, ["app_name", "product_id", "day"], "left"
-    )
     cw = Window.partitionBy("app_name", "product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    skus = cat_grid.select(
+    skus = cat.select(
         "app_name", "product_id", "day",
         F.coalesce(F.max("td").over(cw), F.lit(0)).cast("bigint").alias("trial_days"), F.max("full_price").over(cw).alias("full_price"),
     )
-    # The catalogue lists a web product from its first full price on.
-    skus = skus.filter((F.col("app_name") != WEB_APP) | F.col("full_price").isNotNull()).drop("full_price")
-    rolled = rolled.withColumn("as_of_ts", F.to_timestamp("day"))
-    skus = skus.withColumn("as_of_ts", F.to_timestamp("day")).drop("day")
-    out = subscription_status(rolled, skus, tiers, None, default_trial_days, as_of_col="as_of_ts")
+    # The catalogue lists a web product from its first full price on. A product has an entry a day at most.
+    skus = skus.filter((F.col("app_name") != WEB_APP) | F.col("full_price").isNotNull())
+    skus = skus.groupBy("app_name", "product_id").agg(F.sort_array(F.collect_list(F.struct("day", "trial_days"))).alias("catalogue"))
+    rolled = rolled.join(skus, ["app_name", "product_id"], "left").withColumn("catalogue", F.coalesce("catalogue", F.expr("CAST(array() AS array<struct<day: date, trial_days: bigint>>)")))
+    known = F.concat(F.array(F.lit(0).cast("bigint")), F.transform("catalogue", lambda c: c.trial_days))
+    runs_out = F.transform(known, lambda trial_days: F.date_add(F.to_date(_base_expiry(trial_days, default_trial_days)), 1))
+    days = F.concat(F.array("day"), F.transform("catalogue", lambda c: c.day), runs_out)
+    days = F.array_distinct(F.filter(days, lambda d: (d >= F.col("day")) & (d < F.col("until"))))
+    rolled = rolled.withColumn("day", F.explode(days))
+    listed = F.filter("catalogue", lambda c: c.day <= F.col("day"))
+    rolled = rolled.withColumn("trial_days", F.get(listed, F.size(listed) - 1)["trial_days"]).withColumn("as_of_ts", F.to_timestamp("day"))
+    out = subscription_status(rolled.drop("day", "until", "catalogue"), None, tiers, None, default_trial_days, as_of_col="as_of_ts")
     return out.withColumn("day", F.to_date("as_of_ts")).drop("as_of_ts")
 
 

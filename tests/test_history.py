@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from ledgerlake.operators import history as H
 
 KEY, TRACKED = ["k"], ["v"]
@@ -53,3 +55,26 @@ def test_stored_days_equal_the_whole_history(spark, scratch):
         stored = apply_day(spark, f"{scratch}/periods", snap, KEY, TRACKED, date)
     assert _rows(stored) == _rows(whole)
     assert _rows(apply_day(spark, f"{scratch}/periods", snap.limit(0), KEY, TRACKED, "2024-06-06")) == _rows(whole)
+
+
+def test_changes_of_many_days_equal_daily_snapshots(spark):
+    import random
+
+    rng, whole, log, state = random.Random(5), None, None, {}
+    schema = ", ".join(f"{c} string" for c in [*KEY, *TRACKED])
+    for first in (1, 4):
+        states = []
+        if first == 4:
+            state.pop("a")  # a key that is missing when the second batch of days begins
+        for day in range(first, first + 3):
+            state |= {k: (rng.choice("12"), "x") for k in "abcdefgh"[first > 1 :] if rng.random() < 0.6}
+            snap = spark.createDataFrame([(k, *v)[: len(KEY) + len(TRACKED)] for k, v in state.items()], schema)
+            whole = H.scd2_apply(whole, snap, KEY, TRACKED, f"2024-06-0{day}")
+            states.append(snap.withColumn("day", F.lit(f"2024-06-0{day}").cast("date")))
+        open_ = None if log is None else H.periods(log, KEY).filter("valid_to IS NULL")
+        changes = H.changes_by_day(open_, states[0].union(states[1]).union(states[2]), KEY, TRACKED, f"2024-06-0{first}").localCheckpoint()
+        assert changes.filter("day <> coalesce(valid_to, valid_from)").isEmpty()
+        log = changes.drop("day") if log is None else log.unionByName(changes.drop("day"))
+    assert _rows(H.periods(log, KEY)) == _rows(whole.select(*log.columns))
+    # Only what begins or ends is written: unchanged periods aren't.
+    assert log.count() == whole.count() + whole.filter("valid_to IS NOT NULL").count()
