@@ -90,14 +90,9 @@ def transitions(history: DataFrame, key: list[str], columns: list[str]) -> DataF
     """Before/after pairs each time a column's value changed between consecutive versions of a key
     (null-safe), the first version included with a NULL before-value."""
     w = Window.partitionBy(*key).orderBy("valid_from")
-    parts = []
-    for c in columns:
-        prev = F.lag(F.col(c).cast("string")).over(w)
-        first = F.row_number().over(w) == 1
-        rows = history.select(*key, "valid_from", F.col(c).cast("string").alias("to_value"), prev.alias("from_value"), first.alias("_first"))
-        rows = rows.filter(F.col("_first") | ~F.col("to_value").eqNullSafe(F.col("from_value")))
-        parts.append(rows.select(*key, F.lit(c).alias("column_name"), F.col("valid_from").alias("changed_on"), "from_value", "to_value"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    text = lambda c: F.col(c).cast("string")
+    # All columns in one pass over the history.
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.lag(text(c)).over(w).alias("from_value"), text(c).alias("to_value")) for c in columns]
+    rows = history.select(*key, F.col("valid_from").alias("changed_on"), (F.row_number().over(w) == 1).alias("first"), F.array(*pairs).alias("pairs"))
+    rows = rows.select(*key, "changed_on", "first", F.explode("pairs").alias("pair")).filter(F.col("first") | ~F.col("pair.from_value").eqNullSafe(F.col("pair.to_value")))
+    return rows.select(*key, "pair.column_name", "changed_on", "pair.from_value", "pair.to_value")

@@ -78,3 +78,15 @@ def test_changes_of_many_days_equal_daily_snapshots(spark):
     assert _rows(H.periods(log, KEY)) == _rows(whole.select(*log.columns))
     # Only what begins or ends is written: unchanged periods aren't.
     assert log.count() == whole.count() + whole.filter("valid_to IS NOT NULL").count()
+
+
+def test_transitions_read_the_history_once(spark):
+    history = H.scd2_apply(None, _snap(spark, [("a", "1", "x"), ("b", None, "y")]), KEY, ["v", "extra"], "2024-06-01")
+    history = H.scd2_apply(history, _snap(spark, [("a", "2", "x"), ("b", None, "z")]), KEY, ["v", "extra"], "2024-06-02").localCheckpoint()
+    found = H.transitions(history, KEY, ["v", "extra"])
+    got = {(r.k, r.column_name, r.changed_on.day): (r.from_value, r.to_value) for r in found.collect()}
+    assert got == {
+        ("a", "v", 1): (None, "1"), ("a", "v", 2): ("1", "2"), ("a", "extra", 1): (None, "x"),
+        ("b", "v", 1): (None, None), ("b", "extra", 1): (None, "y"), ("b", "extra", 2): ("y", "z"),
+    }
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
