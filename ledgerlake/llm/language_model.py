@@ -37,8 +37,8 @@ WORD_CHUNK = 1 << 14
 #: Levels of how much a context has seen; the word before and both words together choose the gate.
 LEVELS = (0, 3, 30)
 GATES = (len(LEVELS) + 1) ** 2
-#: Words that are decided at a time, and words of running text that the few mixing weights are learned from.
-STRETCH, MIXED = 1 << 12, 1 << 21
+#: Words that are decided at a time.
+STRETCH = 1 << 12
 #: Decisions between two changes of the mixing weights.
 STEP = 1 << 11
 #: Classes of words that have no code of their own, as a power of two.
@@ -317,11 +317,15 @@ class WordMixer(Packed):
         no, yes = np.moveaxis(self.counts[np.arange(WORD_CONTEXTS)[:, None], slots], 2, 0)
         inputs, level = _prediction(np.maximum(no - (1 - bits), 0), np.maximum(yes - bits, 0))
         gate = _gate(level[[1, 3]])
-        p = 1 / (1 + np.exp(-np.clip((self.weights[gate].T * inputs).sum(0), -15, 15)))
-        slope = np.stack([np.bincount(gate, (bits - p) * x, GATES) for x in inputs], 1)
-        for i in range(WORD_CONTEXTS):
-            for j in range(WORD_CONTEXTS):
-                curve[:, i, j] += np.bincount(gate, p * (1 - p) * inputs[i] * inputs[j], GATES)
+        slope = np.zeros((GATES, WORD_CONTEXTS))
+        order = np.argsort(gate.astype(np.uint8), kind="stable")
+        inputs, bits, ends = inputs[:, order], bits[order], np.cumsum(np.bincount(gate, minlength=GATES))
+        for g, (a, b) in enumerate(zip(np.append(0, ends[:-1]), ends, strict=True)):
+            if a < b:
+                own = inputs[:, a:b]
+                p = 1 / (1 + np.exp(-np.clip(self.weights[g].astype(np.float32) @ own, -15, 15)))
+                slope[g] = own @ (bits[a:b] - p)
+                curve[g] += (own * (p * (1 - p))) @ own.T
         self.weights += np.linalg.solve(curve, slope[..., None])[..., 0]
 
 
@@ -355,19 +359,19 @@ def _learn_mixing(stream: Iterator[pa.RecordBatch], codes, model) -> Iterator[pa
     yield pa.RecordBatch.from_arrays([pa.array([curve.tobytes()], pa.binary()), pa.array([own.weights.tobytes()], pa.binary())], ["curve", "weights"])
 
 
-def train_word_mixer(texts: DataFrame, codes, tokens: int) -> WordMixer:
-    """Count the decisions of all ``texts``, then learn the mixing weights from running text: whole texts with
-    about MIXED words. Each task has tables of fixed size, so there are no more tasks than cores."""
+def train_word_mixer(texts: DataFrame, codes) -> WordMixer:
+    """Count the decisions of all ``texts``, then learn the mixing weights from all of them again. Each task has
+    tables of fixed size, so there are no more tasks than cores."""
     context = texts.sparkSession.sparkContext
-    counted = texts.select("text").coalesce(context.defaultParallelism).mapInArrow(functools.partial(_count_decisions, codes=codes), "chunk long, counts binary")
+    texts = texts.select("text").coalesce(context.defaultParallelism)
+    counted = texts.mapInArrow(functools.partial(_count_decisions, codes=codes), "chunk long, counts binary")
     counts = np.zeros(2 * WORD_CONTEXTS << WORD_BITS, np.float32)
     for r in counted.groupBy("chunk").applyInArrow(_add_counts, "chunk long, counts binary").toLocalIterator():
         counts[r.chunk : r.chunk + WORD_CHUNK] = np.frombuffer(r.counts, np.float32)
     model = WordMixer(counts.reshape(WORD_CONTEXTS, -1, 2))
-    some = texts.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) * max(tokens, 1) < MIXED << 20).select("text").coalesce(context.defaultParallelism)
     shared = context.broadcast(model)
     learn = functools.partial(_learn_mixing, codes=codes, model=shared)
-    parts = [(np.frombuffer(r.curve).reshape(GATES, WORD_CONTEXTS, -1), np.frombuffer(r.weights).reshape(GATES, -1, 1)) for r in some.mapInArrow(learn, "curve binary, weights binary").collect()]
+    parts = [(np.frombuffer(r.curve).reshape(GATES, WORD_CONTEXTS, -1), np.frombuffer(r.weights).reshape(GATES, -1, 1)) for r in texts.mapInArrow(learn, "curve binary, weights binary").collect()]
     shared.destroy()
     if parts:
         model.weights = np.linalg.solve(sum(c for c, _ in parts), sum(c @ w for c, w in parts))[..., 0]
@@ -432,7 +436,7 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     often = words.filter(coded).select("word", "n").orderBy("word").toPandas()
     others = tokens - int(often.n.sum())
     codes = spark.sparkContext.broadcast(word_codes(often.word.to_numpy(np.int64), often.n.to_numpy(np.int64), others))
-    mixer = spark.sparkContext.broadcast(train_word_mixer(docs.filter("learned"), codes, tokens).predictor())
+    mixer = spark.sparkContext.broadcast(train_word_mixer(docs.filter("learned"), codes).predictor())
 
     speller = spark.sparkContext.broadcast(train_speller(words.filter("n > 0").select("spelled")))
     # Each known word without a code gives up a part of one occurrence for new words.

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.llm import language_model
 from ledgerlake.llm.language_model import CONTEXTS, SLOTS, WORD_BITS, WORD_CONTEXTS, Speller, WordMixer, decisions, score_texts, word_codes
 
 
@@ -74,3 +75,22 @@ def test_nothing_to_learn_from_or_to_score(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     assert all(r.score < 0 and r.train_tokens == 0 and r.n_known == 0 for r in score_texts(docs, F.lit(False)).collect())
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_mixing_weights_are_learned_from_every_text(spark, monkeypatch):
+    learned, real = spark.sparkContext.accumulator(0), language_model._learn_mixing
+
+    def counting(stream, codes, model):
+        def counted():
+            for batch in stream:
+                learned.add(batch.num_rows)
+                yield batch
+
+        return real(counted(), codes, model)
+
+    monkeypatch.setattr(language_model, "_learn_mixing", counting)
+    texts = spark.range(1500).selectExpr("id AS doc_id", "repeat(concat('word', id % 7, ' follows '), 1000) AS text")
+    name = np.array([1], np.int64)
+    codes = spark.sparkContext.broadcast(language_model.word_codes(name, np.array([5]), 3))
+    language_model.train_word_mixer(texts, codes)
+    assert learned.value == 1500
