@@ -338,6 +338,9 @@ def daily_subscription_states(norm: DataFrame, resolve, tiers: DataFrame, start:
     )
     # The catalogue lists a web product from its first full price on. A product has an entry a day at most.
     skus = skus.filter((F.col("app_name") != WEB_APP) | F.col("full_price").isNotNull())
+    # Only days on which its trial days change matter: a busy product has events every day, but few such changes.
+    changed = ~F.col("trial_days").eqNullSafe(F.lag("trial_days").over(Window.partitionBy("app_name", "product_id").orderBy("day")))
+    skus = skus.withColumn("changed", changed).filter("changed")
     skus = skus.groupBy("app_name", "product_id").agg(F.sort_array(F.collect_list(F.struct("day", "trial_days"))).alias("catalogue"))
     rolled = rolled.join(skus, ["app_name", "product_id"], "left").withColumn("catalogue", F.coalesce("catalogue", F.expr("CAST(array() AS array<struct<day: date, trial_days: bigint>>)")))
     known = F.concat(F.array(F.lit(0).cast("bigint")), F.transform("catalogue", lambda c: c.trial_days))

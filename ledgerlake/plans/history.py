@@ -67,6 +67,8 @@ def subscription_periods(spark: SparkSession, root: str, start: str = "2024-06-0
         states = S.daily_subscription_states(b.norm, resolve, b.tiers, day.isoformat(), end).select("day", *SUB_KEY, *SUB_TRACKED)
         stored = stored_periods(spark, path, SUB_KEY)
         changes = H.changes_by_day(None if stored is None else stored.filter("valid_to IS NULL"), states, SUB_KEY, SUB_TRACKED, day.isoformat())
+        # Computed once: dealing rows out by day reads them twice.
+        changes, _ = store.replace_table(changes, f"{path}_found")
         changes, _ = store.replace_table(changes, f"{path}_changes", partition_by=["day"])
     while day <= last:
         append(changes.filter(F.col("day") == F.lit(day)).drop("day"), path, tag=day.isoformat())

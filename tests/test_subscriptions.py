@@ -100,3 +100,17 @@ def test_active_trend_and_duplicates(spark):
     dup = S.duplicate_subscriptions(subs).collect()
     assert len(dup) == 1 and dup[0].platform_user_id == "u1" and dup[0].active_renewing == 2
     assert dup[0].products == ["p1", "p2"] and dup[0].apps == ["ios_app", "web_app"]
+
+
+def test_daily_states_have_rows_only_where_something_may_change(spark):
+    web, product = "web_app", "price_a"
+    paid = lambda day, account: (dt.datetime(2024, 6, day, 9), web, "subscription_paid", account, _p(product_id=product, original_transaction_id=account, user_price=Decimal("9")))
+    # The product has events every day, its trial days change once.
+    rows = [paid(day, f"other{day}") for day in range(1, 21)] + [paid(2, "a")]
+    rows.append((dt.datetime(2024, 6, 10, 9), web, "trial_started", "b", _p(product_id=product, original_transaction_id="b", trial_duration="14d")))
+    norm = S.normalize_billing_events(_events(spark, rows))
+    tiers = S.product_tiers(norm, spark.createDataFrame([], "app_name string, product_id string, tier string"))
+    resolve = lambda keys: keys.selectExpr("*", *[f"CAST(NULL AS string) AS {c}" for c in ("tenant_account_id", "resolved_via", "platform_user_id", "master_user_id")])
+    states = S.daily_subscription_states(norm, resolve, tiers, "2024-06-01", "2024-06-30").filter("account_id = 'a'")
+    days = sorted(str(r.day) for r in states.collect())
+    assert days[0] == "2024-06-03" and "2024-06-11" in days and len(days) <= 4
