@@ -12,7 +12,6 @@ from __future__ import annotations
 import functools
 import heapq
 import math
-import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -41,12 +40,17 @@ GATES = (len(LEVELS) + 1) ** 2
 STRETCH = 1 << 12
 #: Decisions between two changes of the mixing weights.
 STEP = 1 << 11
+#: The upper half of a symmetric matrix of contexts, and where each cell of the whole one is in it.
+ROW, COLUMN = np.triu_indices(WORD_CONTEXTS)
+SQUARE = np.array([[int(np.flatnonzero((ROW == min(i, j)) & (COLUMN == max(i, j)))[0]) for j in range(WORD_CONTEXTS)] for i in range(WORD_CONTEXTS)])
 #: Classes of words that have no code of their own, as a power of two.
 CLASS_BITS = 8
 #: Words that make up at least this part of the training text have a code of their own: at most so many.
 FREQUENT = 1 << 14
 #: Words that make up at least this part of it are looked up in a table that every task holds: at most so many.
 LISTED = 1 << 18
+#: Bytes of texts that a task gets at a time; Spark's own limit is high next to the tables that tasks hold.
+BATCH_BYTES = 4 << 20
 #: Words that are spelled at a time.
 SPELLED = 2000
 RATE = 0.02
@@ -81,13 +85,18 @@ def _pack(data: bytes) -> bytes:
 
 
 class Packed:
-    """Tables of counts are mostly small numbers, so they travel and lie on disk packed."""
+    """Tables of counts are mostly small numbers, so they travel and lie on disk packed. They are unpacked row by
+    row, so that a task never holds a table twice."""
 
-    def __getstate__(self) -> bytes:
-        return _pack(pickle.dumps({k: v for k, v in self.__dict__.items() if k != "tables"}, 5))
+    def __getstate__(self) -> dict[str, tuple]:
+        return {k: (v.dtype.str, v.shape, [_pack(row.tobytes()) for row in v]) for k, v in self.__dict__.items() if k != "tables"}
 
-    def __setstate__(self, state: bytes) -> None:
-        self.__dict__.update(pickle.loads(zstandard.decompress(state)))
+    def __setstate__(self, state: dict[str, tuple]) -> None:
+        for name, (dtype, shape, rows) in state.items():
+            table = np.empty(shape, dtype)
+            for i, row in enumerate(rows):
+                table[i] = np.frombuffer(zstandard.decompress(row), dtype).reshape(shape[1:])
+            self.__dict__[name] = table
 
 
 @dataclass
@@ -308,29 +317,38 @@ class WordMixer(Packed):
     weights: np.ndarray = field(default_factory=lambda: np.full((GATES, WORD_CONTEXTS), 0.3))
 
     def predictor(self) -> Predictor:
-        parts = [_prediction(no, yes) for no, yes in np.moveaxis(self.counts, 2, 1)]
-        return Predictor(np.stack([logits.astype(np.float16) for logits, _ in parts]), np.stack([parts[1][1], parts[3][1]]), self.weights.astype(np.float32))
+        parts = [_prediction(no[None], yes[None], (0,)) for no, yes in np.moveaxis(self.counts, 2, 1)]
+        return Predictor(np.concatenate([logits.astype(np.float16) for logits, _ in parts]), np.concatenate([parts[1][1], parts[3][1]]), self.weights.astype(np.float32))
 
     def learn(self, slots: np.ndarray, bits: np.ndarray, curve: np.ndarray) -> None:
-        """One Newton step for each gate; ``curve`` adds up the second derivatives. The decisions were counted:
-        their own share is taken out again."""
-        no, yes = np.moveaxis(self.counts[np.arange(WORD_CONTEXTS)[:, None], slots], 2, 0)
-        inputs, level = _prediction(np.maximum(no - (1 - bits), 0), np.maximum(yes - bits, 0))
-        gate = _gate(level[[1, 3]])
-        slope = np.zeros((GATES, WORD_CONTEXTS))
-        order = np.argsort(gate.astype(np.uint8), kind="stable")
-        inputs, bits, ends = inputs[:, order], bits[order], np.cumsum(np.bincount(gate, minlength=GATES))
-        for g, (a, b) in enumerate(zip(np.append(0, ends[:-1]), ends, strict=True)):
-            if a < b:
-                own = inputs[:, a:b]
-                p = 1 / (1 + np.exp(-np.clip(self.weights[g].astype(np.float32) @ own, -15, 15)))
-                slope[g] = own @ (bits[a:b] - p)
-                curve[g] += (own * (p * (1 - p))) @ own.T
-        self.weights += np.linalg.solve(curve, slope[..., None])[..., 0]
-
-
-def _prediction(no: np.ndarray, yes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    seen = no + yes
+        """One Newton step for each gate after every ``STEP`` decisions; ``curve`` adds up the second derivatives.
+        The decisions were counted: their own share is taken out again."""
+        pairs = self.counts.view(np.int64)[..., 0]
+        no, yes = np.moveaxis(_look_up(pairs, slots).view(np.float32).reshape(*slots.shape, 2), 2, 0)
+        bits = bits.astype(np.float32)
+        inputs, level = _prediction(np.maximum(no - (1 - bits), 0), np.maximum(yes - bits, 0), (1, 3))
+        gate = _gate(level)
+        # Decisions of one step and gate lie side by side.
+        cell = np.arange(len(bits)) // STEP * GATES + gate
+        order = np.argsort(cell.astype(np.min_scalar_type(len(bits) // STEP * GATES + GATES)), kind="stable")
+        inputs, bits = inputs.take(order, axis=1), bits[order]
+        size = np.bincount(cell, minlength=-(-len(bits) // STEP) * GATES).reshape(-1, GATES)
+        products = inputs[ROW] * inputs[COLUMN]
+        for step, own in enumerate(size):
+            here, some = slice(step * STEP, (step + 1) * STEP), np.flatnonzero(own)
+            start = (np.cumsum(own) - own)[some]
+            x = inputs[:, here]
+            logit = (np.repeat(self.weights.T.astype(np.float32), own, axis=1) * x).sum(0)
+            p = 1 / (1 + np.exp(-np.clip(logit, -15, 15)))
+            slope = np.add.reduceat(x * (bits[here] - p), start, axis=1)
+            bend = np.add.reduceat(products[:, here] * (p * (1 - p)), start, axis=1)
+            curve[some] += bend.T[:, SQUARE]
+            self.weights[some] += np.linalg.solve(curve[some], slope.T[..., None])[..., 0]
+
+
+def _prediction(no: np.ndarray, yes: np.ndarray, levels: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Logits of all contexts, and how much those in ``levels`` have seen."""
+    seen = np.stack([no[k] + yes[k] for k in levels])
     return np.log((yes + np.float32(0.1)) / (no + np.float32(0.1))), sum((seen > n).astype(np.uint8) for n in LEVELS)
 
 
@@ -354,8 +372,7 @@ def _learn_mixing(stream: Iterator[pa.RecordBatch], codes, model) -> Iterator[pa
     own, curve = WordMixer(model.value.counts), np.tile(10 * np.eye(WORD_CONTEXTS), (GATES, 1, 1))
     for _, found in batches(stream, LOWER):
         for _, slots, bits, _, _ in decisions(codes.value, *running_words(found)):
-            for a in range(0, len(bits), STEP):
-                own.learn(slots[:, a : a + STEP], bits[a : a + STEP], curve)
+            own.learn(slots, bits, curve)
     yield pa.RecordBatch.from_arrays([pa.array([curve.tobytes()], pa.binary()), pa.array([own.weights.tobytes()], pa.binary())], ["curve", "weights"])
 
 
@@ -425,6 +442,7 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     model has counted them. Without any text to learn from, every word is spelled by an untrained model.
     """
     spark = docs.sparkSession
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.coalesce(learned, F.lit(False)).alias("learned"))
     words = docs.mapInArrow(_distinct_words, "word long, spelled binary, n long").groupBy("word").agg(F.first("spelled").alias("spelled"), F.sum("n").alias("n"))
     words = written(words, "words")

@@ -109,7 +109,7 @@ def _segments(inside: np.ndarray, borders: np.ndarray) -> Iterator[tuple[int, in
 
 def words(data: np.ndarray, offsets: np.ndarray, values: np.ndarray) -> Words:
     """Hash every word of the texts that lie in ``data`` between consecutive ``offsets``."""
-    inside = values[data] != 0
+    inside = (values != 0)[data]
     before = np.zeros(len(data), bool)
     before[1:] = inside[:-1]
     borders = offsets[offsets < len(data)]

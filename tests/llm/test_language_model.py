@@ -1,7 +1,9 @@
 import itertools
 import math
+import pickle
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -94,3 +96,14 @@ def test_mixing_weights_are_learned_from_every_text(spark, monkeypatch):
     codes = spark.sparkContext.broadcast(language_model.word_codes(name, np.array([5]), 3))
     language_model.train_word_mixer(texts, codes)
     assert learned.value == 1500
+
+
+def test_unpacking_a_table_takes_little_more_than_the_table():
+    counts = np.random.default_rng(2).integers(0, 3, (WORD_CONTEXTS, 1 << WORD_BITS, 2)).astype(np.float32)
+    packed = pickle.dumps(WordMixer(counts), 5)
+    tracemalloc.start()
+    found = pickle.loads(packed)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(found.counts, counts) and np.array_equal(found.weights, WordMixer(counts).weights)
+    assert most < 1.5 * counts.nbytes + len(packed)
