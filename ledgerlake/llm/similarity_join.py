@@ -3,10 +3,11 @@
 The matrix has a row for each distinct set of shingles and a column for each shingle. Its product with
 itself counts the shingles that two sets share. Most of it is never computed:
 
-- Two sets that are similar enough share some of the shingles that come first in any fixed order. Only those
-  entries are shuffled, as hashes. A set that shares too few of them with anyone has no partner and drops out;
-  the others meet through their rarest shared entries.
-- Sets that can meet form groups. Groups are cut into blocks of bounded size, and each pair of blocks is
+- Each set is cut into more parts than there are shingles in which it can differ from a similar one, so some parts
+  are alike in both. Only names of parts are shuffled. A set that shares too few of them with anyone has no partner
+  and drops out; the others meet through their rarest shared parts. Texts that only quote the same phrases don't.
+- Sets that can meet form groups. Large ones are split by the shingles that come first in a fixed order, of which
+  similar sets share some too. Groups are cut into blocks of bounded size, and each pair of blocks is
   multiplied in a task of its own, which adds up overlaps and drops pairs below the bound that their sizes set.
 
 Nothing is sampled or capped: every link between different texts is found. A block reports which of its sets
@@ -17,7 +18,7 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ from ledgerlake.llm.words import LOWER, batches, mix, windows
 BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 19
 #: Columns with more entries than this are multiplied as dense ones, so many at a time.
 DENSE, DENSE_COLUMNS = 12, 4096
+#: Numbers of ranges that sets are cut into.
+RANGES = np.unique(np.ceil(2 ** (np.arange(80) / 2)).astype(np.int64))
 
 
 def shingle_set(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -49,25 +52,55 @@ def least_overlap(n: int, percent: int) -> int:
     return -(-n * percent // 100)
 
 
-def spare(n: int, percent: int) -> int:
-    """How many of its first shingles a set must at least share; the more, the longer the stretch.
-    Never falls as ``n`` grows."""
-    return max(1, (n - least_overlap(n, percent)) // 2)
+def most_changes(n: int, percent: int) -> int:
+    """Shingles that only one of two similar sets has, the smaller one having ``n``: at most so many."""
+    return n * (100 - percent) // percent
 
 
-def _sets(stream: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _common_parts(n: int, percent: int) -> int:
+    """Parts that are at least alike in two similar sets, the smaller one having ``n`` shingles. Never falls as ``n`` grows."""
+    return 1 + (most_changes(n, percent) + 2) // 4
+
+
+def part_names(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Names of the parts that a sorted set is cut into by ranges of hashes, and how many of them any similar set has too.
+
+    A shingle that only one of two sets has changes one part, and there are more parts than such shingles. The number of
+    ranges follows the size of the smaller set, so a set is cut once for each number that a partner may ask for.
+    """
+    n = len(shingles)
+    smallest = least_overlap(n, percent)
+    least, most = (most_changes(m, percent) + _common_parts(m, percent) for m in (smallest, n))
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(mix(shingles), out=sums[1:])
+    names = []
+    for ranges in RANGES[np.searchsorted(RANGES, least) : np.searchsorted(RANGES, most) + 1].tolist():
+        border = np.arange(min(most, ranges) + 1, dtype=np.uint64) * np.uint64((1 << 64) // ranges - 1)
+        part = sums[np.searchsorted(shingles, border)]
+        names.append(mix(part[1:] - part[:-1] + mix(border[1:])))
+    return np.concatenate(names), _common_parts(smallest, percent)
+
+
+def first_shingles(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The first shingles of a sorted set, and how many of them any similar set has too among its own."""
+    common = lambda n: max(1, (n - least_overlap(n, percent)) // 2)
+    n = len(shingles)
+    return shingles[: n - least_overlap(n, percent) + common(n)], common(least_overlap(n, percent))
+
+
+def _sets(stream: Iterator[pa.RecordBatch], size: int, percent: int, naming: Callable[[np.ndarray, int], tuple[np.ndarray, int]]) -> Iterator[pa.RecordBatch]:
     for rows, found in batches(stream, LOWER):
-        n, key, first = [], [], []
+        n, key, common, names = [], [], [], [np.empty(0, np.uint64)]
         for a, b in zip(found.first[:-1], found.first[1:], strict=True):
             shingles = shingle_set(found.hash[a:b], size)
+            own, least = naming(shingles, percent) if len(shingles) else (names[0], 0)
             n.append(len(shingles))
             key.append(_key(shingles))
-            first.append(shingles[: len(shingles) - least_overlap(len(shingles), percent) + spare(len(shingles), percent)].view(np.int64))
-        ends = np.cumsum([0] + [len(x) for x in first], dtype=np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [rows.column("doc_id"), pa.array(n, pa.int64()), pa.array(key, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(first) if first else [], pa.int64()))],
-            ["doc_id", "n", "key", "first"],
-        )
+            common.append(least)
+            names.append(own)
+        ends = np.cumsum([len(x) for x in names], dtype=np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(names).view(np.int64)))
+        yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *(pa.array(x, pa.int64()) for x in (n, key, common)), lists], ["doc_id", "n", "key", "common", "names"])
 
 
 def overlaps(row: np.ndarray, column: np.ndarray, rows: int) -> np.ndarray:
@@ -140,7 +173,35 @@ def _places_by_size(chosen: DataFrame, percent: int) -> DataFrame:
     sized = sized.withColumn("own", F.expr(block.format(band="band", part="pmod(xxhash64(key), parts)")))
     others = ", ".join(listed.format(count=f"coalesce({count}, 0L)", band=band) for count, band in (("parts", "band"), ("above", "band + 1"), ("below", "band - 1")))
     others = F.array_remove(F.expr(f"concat({others})"), F.col("own"))
-    return sized.select("doc_id", "key", "own", F.col("group").alias("pack"), F.when(F.size(others) > 0, others).otherwise(F.array("own")).alias("others"))
+    return sized.select("key", "own", F.col("group").alias("pack"), F.when(F.size(others) > 0, others).otherwise(F.array("own")).alias("others"))
+
+
+def _groups(named: DataFrame) -> DataFrame:
+    """(key, group) of the sets that can have a partner: similar ones are in the same group."""
+    # One row for each distinct set; its names that other sets have too, the rarest first.
+    distinct = named.filter("n > 0").dropDuplicates(["key"]).select("key", "common", "names")
+    names = distinct.select("key", "common", F.explode("names").alias("name"))
+    # Counting ``common`` keeps the columns of both uses of the distinct sets alike, so that they are shuffled once.
+    shared = names.groupBy("name").agg(F.count("common").alias("sets")).filter("sets > 1")
+    rare = (
+        names.join(shared, "name")
+        .groupBy("key", "common")
+        .agg(F.sort_array(F.collect_list(F.struct("sets", "name"))).alias("names"))
+        .withColumn("take", F.size("names") - F.col("common") + 1)
+        .filter("take > 0")
+        .select("key", F.explode(F.expr("slice(names, 1, CAST(take AS INT))")).alias("entry"))
+        .select("key", "entry.name")
+    )
+    rare = written(rare, "names")
+    hubs = rare.groupBy("name").agg(F.min("key").alias("hub"), F.max("key").alias("last")).filter("hub < last")
+    groups = components(rare.join(hubs, "name").select("key", "hub"))
+    return written(groups.select(F.col("a").alias("key"), F.col("b").alias("group")).union(groups.select("b", "b").distinct()), "groups")
+
+
+def _in_blocks(chosen: DataFrame, blocks: str) -> DataFrame:
+    """The sets of groups that fill so many blocks."""
+    sizes = chosen.groupBy("group").agg(F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    return chosen.join(sizes.filter(blocks).select("group"), "group")
 
 
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -152,46 +213,28 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     of their own. Rows without an id are linked only to equal sets and name no component.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signed = docs.mapInArrow(functools.partial(_sets, size=size, percent=percent), "doc_id long, n long, key long, first array<long>")
-    sets = written(signed.drop("first"), "sets")
-
-    # One row for each distinct set; its entries that other sets share too, the rarest first.
-    distinct = signed.filter("n > 0").dropDuplicates(["key"]).select("key", "n", "first")
-    entries = distinct.select("key", "n", F.explode("first").alias("shingle"))
-    # Counting ``n`` keeps the columns of both uses of the distinct sets alike, so that they are shuffled once.
-    shared = entries.groupBy("shingle").agg(F.count("n").alias("sets")).filter("sets > 1")
-    # ``m`` is the smallest size of a partner, which sets how many entries are shared at least.
-    smallest = F.expr(f"(n * {percent} + 99) DIV 100")
-    needed = F.greatest(F.lit(1), F.expr(f"(m - (m * {percent} + 99) DIV 100) DIV 2"))
-    rare = (
-        entries.join(shared, "shingle")
-        .groupBy("key", "n")
-        .agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("entries"))
-        .withColumn("m", smallest)
-        .withColumn("take", F.size("entries") - needed + 1)
-        .filter("take > 0")
-        .select("key", F.explode(F.expr("slice(entries, 1, CAST(take AS INT))")).alias("entry"))
-        .select("key", "entry.shingle")
-    )
-    rare = written(rare, "entries")
-    hubs = rare.groupBy("shingle").agg(F.min("key").alias("hub"), F.max("key").alias("last")).filter("hub < last")
-    groups = components(rare.join(hubs, "shingle").select("key", "hub"))
-    members = written(groups.select(F.col("a").alias("key"), F.col("b").alias("group")).union(groups.select("b", "b").distinct()), "groups")
+    named = lambda texts, naming: texts.mapInArrow(functools.partial(_sets, size=size, percent=percent, naming=naming), "doc_id long, n long, key long, common long, names array<long>")
+    unnamed = lambda *_: (np.empty(0, np.uint64), 0)
+    sets = written(named(docs, unnamed).select("doc_id", "n", "key"), "sets")
+    chosen = sets.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n")).join(_groups(named(docs, part_names)), "key")
+    chosen = written(chosen, "members")
+    # Texts travel, not their shingles: they take a third of the bytes. Only those of sets in groups do.
+    texts = written(docs.join(chosen.select("doc_id", "key"), "doc_id").dropDuplicates(), "texts")
+    large = _in_blocks(chosen, "blocks > 1")
+    if not large.isEmpty():
+        # Parts of small sets can be alike by chance and tie many of them together; few of these share single shingles too.
+        again = _groups(named(texts.join(large.select("key"), "key", "left_semi").select("doc_id", "text"), first_shingles))
+        chosen = written(_in_blocks(chosen, "blocks = 1").unionByName(large.drop("group").join(again, "key")), "members")
 
     # Small groups share a block; large ones are cut, and each two of their blocks that can have links meet once.
-    chosen = sets.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n")).join(members, "key")
-    chosen = written(chosen, "members")
     total = chosen.agg(F.count("*").alias("sets"), F.sum("n").alias("shingles")).first()
     packs = 1 + max(total.sets * 2 // BLOCK_SETS, (total.shingles or 0) * 2 // BLOCK_SHINGLES)
-    blocks = chosen.groupBy("group").agg(F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    small = chosen.join(blocks.filter("blocks = 1"), "group").select(
-        "doc_id", "key", F.lit(0).cast("long").alias("own"), F.pmod(F.xxhash64("group"), F.lit(packs)).alias("pack"), F.array(F.lit(-1).cast("long")).alias("others")
+    small = _in_blocks(chosen, "blocks = 1").select(
+        "key", F.lit(0).cast("long").alias("own"), F.pmod(F.xxhash64("group"), F.lit(packs)).alias("pack"), F.array(F.lit(-1).cast("long")).alias("others")
     )
-    places = small.unionByName(_places_by_size(chosen.join(blocks.filter("blocks > 1").select("group"), "group"), percent))
-    # Texts travel, not their shingles: they take a third of the bytes.
+    places = small.unionByName(_places_by_size(_in_blocks(chosen, "blocks > 1"), percent))
     placed = (
-        docs.join(places, "doc_id")
-        .dropDuplicates()
+        texts.join(places, "key")
         .withColumn("other", F.explode("others"))
         .select("key", "text", "pack", F.when(F.col("other") < 0, -1).otherwise(F.least("own", "other")).alias("i"), F.greatest("own", "other").alias("j"))
     )

@@ -76,3 +76,21 @@ def test_components_of_a_chain_a_star_and_a_ring(spark):
     got = dict(tuple(r) for r in components(spark.createDataFrame(chain + star + ring, "x long, y long")).collect())
     assert all(got[i] == 100 for i in range(101, 161)) and all(got[i] == 3 for i in range(500, 540))
     assert 7 not in got and len(got) == 60 + 40 + 6
+
+
+def test_texts_that_quote_the_same_phrases_do_not_travel_together(spark, monkeypatch):
+    monkeypatch.setattr(S, "BLOCK_SETS", 20)
+    sent, real = spark.sparkContext.accumulator(0), S._link_block
+
+    def counting(table, size, percent):
+        sent.add(table.num_rows)
+        return real(table, size, percent)
+
+    monkeypatch.setattr(S, "_link_block", counting)
+    rng = random.Random(4)
+    phrases = [" ".join(f"p{i}x{j}" for j in range(12)) for i in range(60)]
+    docs = [(i, " ".join(rng.choice(phrases) if rng.random() < 0.6 else " ".join(f"w{i}x{j}x{k}" for k in range(12)) for j in range(25))) for i in range(400)]
+    docs += [(1000 + i, docs[i][1] + " more") for i in range(30)]
+    got = {r.doc_id: r.component_id for r in S.link_documents(spark.createDataFrame(docs, "doc_id long, text string"), 3, 90).collect()}
+    assert got == {d: d % 1000 for d, _ in docs}
+    assert sent.value < len(docs)
