@@ -33,6 +33,8 @@ from ledgerlake.llm.words import LOWER, batches, mix, windows
 BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 19
 #: Columns with more entries than this are multiplied as dense ones, so many at a time.
 DENSE, DENSE_COLUMNS = 12, 4096
+#: Bits in a bitmap of Spark's, and bits for each id that is looked up in one.
+BITMAP, BITS_PER_ID = 1 << 15, 16
 #: Numbers of ranges that sets are cut into.
 RANGES = np.unique(np.ceil(2 ** (np.arange(80) / 2)).astype(np.int64))
 
@@ -204,6 +206,19 @@ def _in_blocks(chosen: DataFrame, blocks: str) -> DataFrame:
     return chosen.join(sizes.filter(blocks).select("group"), "group")
 
 
+def _likely_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """All rows of ``docs`` whose doc_id is in ``ids``, and a few others.
+
+    A bit for each hash says which ids occur: about two bytes for an id, so that rows are told apart where they
+    are, however many ids there are, and don't have to be shuffled for it.
+    """
+    hashed = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAP * (1 + ids.count() * BITS_PER_ID // BITMAP)))
+    place = lambda rows: rows.withColumn("hash", hashed).withColumn("bitmap", F.expr(f"hash DIV {BITMAP}")).withColumn("bit", F.col("hash") % BITMAP)
+    bits = place(ids).select("bitmap", "bit").repartition("bitmap").groupBy("bitmap").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = "CAST(conv(hex(substring(bits, CAST(bit DIV 8 AS INT) + 1, 1)), 16, 10) AS BIGINT)"
+    return place(docs).join(F.broadcast(bits), "bitmap").filter(F.expr(f"getbit({byte}, CAST(bit % 8 AS INT)) = 1")).select(docs.columns)
+
+
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of ``docs`` (doc_id, text).
 
@@ -219,7 +234,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     chosen = sets.groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n")).join(_groups(named(docs, part_names)), "key")
     chosen = written(chosen, "members")
     # Texts travel, not their shingles: they take a third of the bytes. Only those of sets in groups do.
-    texts = written(docs.join(chosen.select("doc_id", "key"), "doc_id").dropDuplicates(), "texts")
+    texts = written(_likely_rows(docs, chosen.select("doc_id")).join(chosen.select("doc_id", "key"), "doc_id").dropDuplicates(), "texts")
     large = _in_blocks(chosen, "blocks > 1")
     if not large.isEmpty():
         # Parts of small sets can be alike by chance and tie many of them together; few of these share single shingles too.

@@ -94,3 +94,20 @@ def test_texts_that_quote_the_same_phrases_do_not_travel_together(spark, monkeyp
     got = {r.doc_id: r.component_id for r in S.link_documents(spark.createDataFrame(docs, "doc_id long, text string"), 3, 90).collect()}
     assert got == {d: d % 1000 for d, _ in docs}
     assert sent.value < len(docs)
+
+
+def test_texts_without_near_copies_are_not_shuffled(spark, monkeypatch):
+    sent, likely = [], S._likely_rows
+    monkeypatch.setattr(S, "_likely_rows", lambda docs, ids: sent.append(likely(docs, ids)) or sent[-1])
+    docs = [(i, " ".join(f"w{i}x{j}" for j in range(30))) for i in range(2000)]
+    docs += [(5000 + i, docs[i][1]) for i in range(3)] + [(6000 + i, docs[9][1] + " more") for i in range(2)] + [(None, docs[9][1])]
+    got = {r.doc_id: r.component_id for r in S.link_documents(spark.createDataFrame(docs, "doc_id long, text string"), 3, 90).collect()}
+    assert [got[d] for d in (5000, 5001, 5002, 6000, 6001, 9, 10)] == [0, 1, 2, 9, 9, 9, 10]
+    assert sum(rows.count() for rows in sent) < 400
+
+
+def test_rows_are_looked_up_by_bits_without_losing_one(spark):
+    docs = spark.range(-5000, 5000).selectExpr("id AS doc_id", "'text' AS text")
+    found = {r.doc_id for r in S._likely_rows(docs, docs.select("doc_id").filter("doc_id % 2 = 0")).collect()}
+    assert {d for d in range(-5000, 5000) if d % 2 == 0} <= found and len(found) < 6500
+    assert S._likely_rows(docs, docs.select("doc_id").limit(0)).count() == 0
