@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.scratch import written
-from ledgerlake.llm.words import LOWER, Words, batches, mix, sequence_keys
+from ledgerlake.llm.words import LOWER, Words, batches, mix, sequence_keys, texts
 
 #: Contexts, and slots (a power of two) for the bits that each predicts.
 CONTEXTS, SLOTS = 5, 1 << 19
@@ -51,6 +51,8 @@ FREQUENT = 1 << 14
 LISTED = 1 << 18
 #: Bytes of texts that a task gets at a time; Spark's own limit is high next to the tables that tasks hold.
 BATCH_BYTES = 4 << 20
+#: Bytes of texts that are cut into words at a time, next to those tables.
+RUN_BYTES = 1 << 19
 #: Words that are spelled at a time.
 SPELLED = 2000
 RATE = 0.02
@@ -356,11 +358,26 @@ def _gate(level: np.ndarray) -> np.ndarray:
     return level[0].astype(np.int64) * (len(LEVELS) + 1) + level[1]
 
 
+def _running_words(stream: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``running_words`` of long runs of texts, which are cut into words in short ones. They come in whole stretches, the
+    last of each long run aside."""
+    for batch in stream:
+        for row, end, _, _ in texts(batch.column("text")):
+            word, context = np.empty(0, np.uint64), np.empty((WORD_CONTEXTS, 0), np.uint64)
+            for _, found in batches(iter([batch.slice(row, end - row)]), LOWER, most_bytes=RUN_BYTES):
+                more = running_words(found)
+                word, context = np.append(word, more[0]), np.append(context, more[1], axis=1)
+                whole = len(word) // STRETCH * STRETCH
+                yield word[:whole], context[:, :whole]
+                word, context = word[whole:], context[:, whole:]
+            yield word, context
+
+
 def _count_decisions(stream: Iterator[pa.RecordBatch], codes) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(2 * WORD_CONTEXTS << WORD_BITS, np.int32)
     offset = (np.arange(WORD_CONTEXTS) << WORD_BITS)[:, None]
-    for _, found in batches(stream, LOWER):
-        for _, slots, bits, _, _ in decisions(codes.value, *running_words(found)):
+    for word, context in _running_words(stream):
+        for _, slots, bits, _, _ in decisions(codes.value, word, context):
             np.add.at(counts, ((slots + offset) * 2 + bits).ravel(), np.int32(1))
     for chunk in range(0, len(counts), WORD_CHUNK):
         own = counts[chunk : chunk + WORD_CHUNK]
@@ -370,8 +387,8 @@ def _count_decisions(stream: Iterator[pa.RecordBatch], codes) -> Iterator[pa.Rec
 
 def _learn_mixing(stream: Iterator[pa.RecordBatch], codes, model) -> Iterator[pa.RecordBatch]:
     own, curve = WordMixer(model.value.counts), np.tile(10 * np.eye(WORD_CONTEXTS), (GATES, 1, 1))
-    for _, found in batches(stream, LOWER):
-        for _, slots, bits, _, _ in decisions(codes.value, *running_words(found)):
+    for word, context in _running_words(stream):
+        for _, slots, bits, _, _ in decisions(codes.value, word, context):
             own.learn(slots, bits, curve)
     yield pa.RecordBatch.from_arrays([pa.array([curve.tobytes()], pa.binary()), pa.array([own.weights.tobytes()], pa.binary())], ["curve", "weights"])
 
@@ -400,7 +417,7 @@ def _terms(stream: Iterator[pa.RecordBatch], codes, model, listed) -> Iterator[p
     others (``times`` 0), and one for each other word of it with the decisions on its class. ``listed`` has
     sorted words, their base scores and their scores within their classes."""
     name, base, share = listed.value
-    for rows, found in batches(stream, LOWER):
+    for rows, found in batches(stream, LOWER, most_bytes=RUN_BYTES):
         word, context = running_words(found)
         path, inner = np.zeros((2, len(word)))
         for where, slots, bits, of, split in decisions(codes.value, word, context):

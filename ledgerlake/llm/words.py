@@ -152,8 +152,9 @@ def windows(hashes: np.ndarray, length: int) -> np.ndarray:
     return mix(out)
 
 
-def batches(column_batches: Iterator[pa.RecordBatch], values: np.ndarray, text: str = "text") -> Iterator[tuple[pa.RecordBatch, Words]]:
-    """The words of each run of texts in a stream of record batches, with the rows they belong to."""
+def batches(column_batches: Iterator[pa.RecordBatch], values: np.ndarray, text: str = "text", most_bytes: int = 4 * SEGMENT_BYTES) -> Iterator[tuple[pa.RecordBatch, Words]]:
+    """The words of each run of texts (about ``most_bytes``) in a stream of record batches, with the rows they belong to.
+    They take some thirty times the memory of the texts."""
     for batch in column_batches:
-        for row, end, data, offsets in texts(batch.column(text)):
+        for row, end, data, offsets in texts(batch.column(text), most_bytes):
             yield batch.slice(row, end - row), words(data, offsets, values)

@@ -4,9 +4,11 @@ import pickle
 import random
 import re
 import tracemalloc
+from types import SimpleNamespace
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -107,3 +109,14 @@ def test_unpacking_a_table_takes_little_more_than_the_table():
     tracemalloc.stop()
     assert np.array_equal(found.counts, counts) and np.array_equal(found.weights, WordMixer(counts).weights)
     assert most < 1.5 * counts.nbytes + len(packed)
+
+
+def test_a_task_needs_little_more_memory_than_its_table():
+    rng = random.Random(5)
+    texts = pa.RecordBatch.from_arrays([pa.array([" ".join(rng.choices(["the", "of", "a", "word"], k=1000)) for _ in range(1200)])], ["text"])
+    codes = SimpleNamespace(value=word_codes(np.array([1, 2]), np.array([5, 6]), 3))
+    tracemalloc.start()
+    chunks = sum(1 for _ in language_model._count_decisions(iter([texts]), codes))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert chunks and most < (2 * WORD_CONTEXTS << WORD_BITS) * 4 + (60 << 20)
